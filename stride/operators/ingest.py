@@ -78,7 +78,7 @@ def label_violations(batch: DataFrame, activities: DataFrame,
     ]
     labels = F.filter(F.array(*[F.when(c, F.lit(name)) for name, c in zip(VIOLATIONS, checks)]),
                       lambda x: x.isNotNull())
-    return flagged.withColumn("violations", labels).drop("_repeated", "_exists")
+    return flagged.withColumn("violations", labels).select(*batch.columns, "violations")
 
 
 def contract_summary(labelled: DataFrame) -> DataFrame:

@@ -113,3 +113,85 @@ def activities_monthly_layout(spark: SparkSession, folder: str) -> DataFrame:
     write_activities_by_month(spark, folder, out_path)
     schema = read_table(spark, folder, "activities").schema.add("month", "string")
     return spark.read.schema(schema).parquet(out_path).select(*ops.ACTIVITY_COLUMNS, "month")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+MONTHLY_ACTIVITY_COUNTS_SQL = """
+SELECT employee_id, date_trunc('month', started_at)::DATE AS month, count(*)::BIGINT AS activity_count
+FROM activities GROUP BY ALL
+"""
+
+WEEKLY_ACTIVE_EMPLOYEES_SQL = """
+SELECT date_trunc('week', started_at)::DATE AS week_start, count(DISTINCT employee_id)::BIGINT AS active_employees,
+       count(*)::BIGINT AS activities
+FROM activities GROUP BY ALL
+"""
+
+SPORT_MIX_BY_BUSINESS_UNIT_SQL = """
+WITH unit AS (SELECT employee_id, arg_max({'u': business_unit}, (source_file, source_row)).u AS business_unit
+              FROM employees GROUP BY employee_id)
+SELECT u.business_unit, a.sport, count(*)::BIGINT AS activities
+FROM activities a JOIN unit u ON u.employee_id = a.employee_id GROUP BY ALL
+"""
+
+ACTIVITY_END_TIMES_SQL = """
+SELECT activity_id, started_at + to_seconds(duration_s) AS ended_at FROM activities
+"""
+
+ACTIVITY_DISPLAY_METRICS_SQL = """
+SELECT activity_id, CASE WHEN distance_m IS NOT NULL THEN printf('%.1f', distance_m / 1000.0) END AS distance_km,
+       round_even(duration_s / 60.0, 0)::BIGINT AS duration_min
+FROM activities
+"""
+
+ORPHAN_ACTIVITIES_SQL = """
+SELECT activity_id, employee_id, started_at, sport, distance_m, duration_s, comment FROM activities a
+WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.employee_id = a.employee_id)
+"""
+
+INACTIVE_EMPLOYEES_SQL = """
+SELECT DISTINCT employee_id FROM employees e
+WHERE NOT EXISTS (SELECT 1 FROM activities a WHERE a.employee_id = e.employee_id)
+"""
+
+DECLARED_ATHLETES_SQL = """
+SELECT source_file, source_row, employee_id, declared_sport FROM sport_declarations WHERE declared_sport IS NOT NULL
+"""
+
+ATHLETES_WITHOUT_ACTIVITIES_SQL = """
+SELECT DISTINCT employee_id FROM sport_declarations d
+WHERE declared_sport IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM activities a WHERE a.employee_id = d.employee_id)
+"""
+
+REPEATED_ACTIVITY_ROWS_SQL = """
+SELECT min(activity_id) AS first_activity_id, employee_id, count(*)::BIGINT AS copies
+FROM activities GROUP BY employee_id, started_at, sport, distance_m, duration_s, comment HAVING count(*) >= 2
+"""
+
+DEDUPLICATED_ACTIVITY_COUNTS_SQL = """
+WITH d AS (SELECT DISTINCT employee_id, started_at, sport, distance_m, duration_s, comment FROM activities)
+SELECT employee_id, count(*)::BIGINT AS activity_count,
+       (CASE WHEN count(*) >= 15 THEN 5 ELSE 0 END)::INTEGER AS wellness_days
+FROM d GROUP BY employee_id
+"""
+
+DUPLICATE_HR_IDS_SQL = """
+SELECT employee_id, count(*)::BIGINT AS hr_rows,
+       count(DISTINCT (last_name, first_name, business_unit, contract_type, commute_mode, gross_salary,
+                       home_address, hire_date, contract_end)) > 1 AS differing
+FROM employees GROUP BY employee_id HAVING count(*) >= 2
+"""
+
+HR_DATES_AS_TEXT_SQL = """
+SELECT source_file, source_row, strftime(hire_date, '%Y-%m-%d %H:%M:%S') AS hire_date,
+       strftime(contract_end, '%Y-%m-%d %H:%M:%S') AS contract_end
+FROM employees
+"""
+
+ACTIVITIES_MONTHLY_LAYOUT_SQL = """
+SELECT activity_id, employee_id, started_at, sport, distance_m, duration_s, comment,
+       strftime(started_at, '%Y-%m') AS month
+FROM activities
+"""

@@ -76,3 +76,148 @@ def pending_deliveries(spark: SparkSession, folder: str, rules: SchemeRules = DE
 def delivery_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Logged attempts per attempt number and status code."""
     return notes.delivery_outcome_summary(read_table(spark, folder, "delivery_attempts"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+INTEGER_TYPES_SQL = "('BIGINT', 'UBIGINT')"
+
+DECODED_CHANGES_CTE_SQL = f"""
+raw AS (
+  SELECT topic, partition, "offset", "timestamp", key, value,
+         CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS txt
+  FROM change_messages WHERE topic = 'wellbeing_cdc.public.activites_sportives'),
+valid AS (
+  SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN txt END AS js FROM raw),
+obj AS (
+  SELECT *, coalesce(json_type(js) = 'OBJECT', false) AS is_obj FROM valid),
+docs AS (
+  SELECT *, CASE WHEN is_obj THEN js END AS doc FROM obj),
+typed AS (
+  SELECT *,
+    json_type(doc, '$.payload') AS payload_type,
+    json_extract_string(doc, '$.payload.op') AS op_raw,
+    json_type(doc, '$.payload.after') AS after_type,
+    json_type(doc, '$.payload.after.id_salarie') AS id_type,
+    json_type(doc, '$.payload.after.sport_type') AS sport_type_t,
+    json_type(doc, '$.payload.after.distance_m') AS dist_type,
+    json_type(doc, '$.payload.after.temps_ecoule_s') AS dur_type
+  FROM docs),
+fields AS (
+  SELECT *,
+    CASE WHEN id_type IN {INTEGER_TYPES_SQL} THEN json_extract(doc, '$.payload.after.id_salarie')::BIGINT END AS emp,
+    CASE WHEN sport_type_t IS NOT NULL AND sport_type_t <> 'NULL'
+         THEN json_extract_string(doc, '$.payload.after.sport_type') END AS sport_v,
+    CASE WHEN dist_type IN {INTEGER_TYPES_SQL} THEN json_extract(doc, '$.payload.after.distance_m')::INTEGER END AS dist_v,
+    CASE WHEN dur_type IN {INTEGER_TYPES_SQL} THEN json_extract(doc, '$.payload.after.temps_ecoule_s')::INTEGER END AS dur_v,
+    json_extract_string(doc, '$.payload.after.commentaire') AS comment_v,
+    CASE WHEN json_type(doc, '$.payload.after.date_debut') IN {INTEGER_TYPES_SQL}
+         THEN json_extract(doc, '$.payload.after.date_debut')::BIGINT END AS date_debut_v
+  FROM typed),
+decoded AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'tombstone'
+         WHEN NOT is_obj THEN 'malformed'
+         WHEN id_type IS NOT NULL AND id_type <> 'NULL' AND id_type NOT IN {INTEGER_TYPES_SQL} THEN 'malformed'
+         WHEN payload_type IS DISTINCT FROM 'OBJECT' OR op_raw IS DISTINCT FROM 'c' THEN 'ignored'
+         WHEN after_type IS DISTINCT FROM 'OBJECT' OR emp IS NULL OR sport_v IS NULL
+              OR (coalesce(dist_v, 0) <> 0 AND dur_v IS NULL) THEN 'incomplete'
+         ELSE 'created' END AS status,
+    CASE WHEN payload_type = 'OBJECT' THEN op_raw END AS op
+  FROM fields)
+"""
+
+DECODED_CHANGE_EVENTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL}
+SELECT partition, "offset", status, op,
+       CASE WHEN status = 'created' THEN emp END AS employee_id,
+       CASE WHEN status = 'created' THEN sport_v END AS sport,
+       CASE WHEN status = 'created' THEN dist_v END AS distance_m,
+       CASE WHEN status = 'created' THEN dur_v END AS duration_s,
+       CASE WHEN status = 'created' THEN comment_v END AS comment
+FROM decoded
+"""
+
+CREATED_ACTIVITY_EVENTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL}
+SELECT partition, "offset", emp AS employee_id, sport_v AS sport, dist_v AS distance_m, dur_v AS duration_s,
+       comment_v AS comment
+FROM decoded WHERE status = 'created'
+"""
+
+CHANGE_DEAD_LETTERS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL}
+SELECT partition, "offset", value, status AS reason FROM decoded
+WHERE status IN ('tombstone', 'malformed', 'incomplete')
+"""
+
+CHANGE_EVENT_STATUS_COUNTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL}
+SELECT status, count(*)::BIGINT AS records FROM decoded GROUP BY status
+"""
+
+DIRECTORY_CTE_SQL = """
+latest_hr AS (
+  SELECT employee_id, arg_max({'f': first_name, 'l': last_name}, (source_file, source_row)) AS n
+  FROM employees GROUP BY employee_id),
+directory AS (
+  SELECT employee_id, nullif(concat_ws(' ', nullif(n.f, ''), nullif(n.l, '')), '') AS full_name FROM latest_hr)
+"""
+
+NAMED_CHANGE_EVENTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL}, {DIRECTORY_CTE_SQL}
+SELECT d.partition, d."offset", d.emp AS employee_id,
+       coalesce(r.full_name, 'Salarié Inconnu (' || d.emp::VARCHAR || ')') AS display_name
+FROM decoded d LEFT JOIN directory r ON r.employee_id = d.emp WHERE d.status = 'created'
+"""
+
+LATE_CHANGE_EVENTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL},
+l AS (SELECT partition, "offset", make_timestamp(date_debut_v) AS started_at,
+             (epoch_us("timestamp") - date_debut_v) / 3.6e9 AS lag_hours
+      FROM decoded WHERE status = 'created' AND date_debut_v IS NOT NULL)
+SELECT * FROM l WHERE lag_hours > 24
+"""
+
+DEDUPLICATED_CHANGE_EVENTS_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL},
+c AS (SELECT *, CASE WHEN json_type(doc, '$.payload.after.id') IN {INTEGER_TYPES_SQL}
+                     THEN json_extract(doc, '$.payload.after.id')::BIGINT END AS aid
+      FROM decoded WHERE status = 'created'),
+r AS (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", partition, "offset") AS rn FROM c)
+SELECT partition, "offset", aid AS activity_id, emp AS employee_id FROM r WHERE rn = 1
+"""
+
+EMPLOYEE_DIRECTORY_SQL = f"""
+WITH {DIRECTORY_CTE_SQL}
+SELECT employee_id, full_name FROM directory
+"""
+
+NOTIFICATION_TEXT_SQL = """
+'Bravo ' || name || CASE WHEN distance_m IS NOT NULL AND distance_m <> 0
+    THEN '! Tu viens de faire ' || printf('%.1f', distance_m / 1000.0) || ' km en '
+         || round_even(duration_s / 60.0, 0)::BIGINT::VARCHAR || ' min de ' || sport || ' ! Quelle énergie !'
+    ELSE '! Tu as fait du ' || sport || ' ! Quelle énergie !' END
+|| CASE WHEN comment IS NOT NULL AND comment <> '' THEN chr(10) || '> "' || comment || '"' ELSE '' END
+"""
+
+ACTIVITY_NOTIFICATION_TEXTS_SQL = f"""
+WITH {DIRECTORY_CTE_SQL},
+n AS (SELECT a.*, coalesce(d.full_name, 'Salarié Inconnu (' || a.employee_id::VARCHAR || ')') AS name
+      FROM activities a LEFT JOIN directory d ON d.employee_id = a.employee_id)
+SELECT activity_id, employee_id, {NOTIFICATION_TEXT_SQL} AS text FROM n
+"""
+
+PENDING_DELIVERIES_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL},
+s AS (SELECT topic, partition, "offset", count(DISTINCT attempt_id) AS attempts,
+             bool_or(coalesce(status_code = 200, false)) AS delivered
+      FROM delivery_attempts GROUP BY ALL)
+SELECT d.partition, d."offset", coalesce(s.attempts, 0)::BIGINT AS attempts
+FROM decoded d LEFT JOIN s ON s.topic = d.topic AND s.partition = d.partition AND s."offset" = d."offset"
+WHERE d.status = 'created' AND NOT coalesce(s.delivered, false)
+"""
+
+DELIVERY_OUTCOME_SUMMARY_SQL = """
+SELECT attempt, status_code, count(DISTINCT attempt_id)::BIGINT AS attempts FROM delivery_attempts GROUP BY ALL
+"""

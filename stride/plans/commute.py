@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stride.operators import commute as ops
+from stride.plans.benefits import BONUS_EXPR_SQL, REWARDED_MODES_SQL, ROUTED_COMMUTERS_CTE_SQL
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sources.tables import read_table
 
@@ -85,3 +86,76 @@ def approx_commute_distance_percentiles_by_mode(spark: SparkSession, folder: str
                                                 rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Approximate median and 90th percentile of route distance per rewarded mode."""
     return ops.commute_distance_percentiles(_routed(spark, folder, rules))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+ACTIVE_COMMUTERS_SQL = f"""
+SELECT employee_id, last_name, first_name, business_unit, contract_type, commute_mode, gross_salary,
+       home_address, hire_date, contract_end, source_file, source_row
+FROM employees WHERE commute_mode IN {REWARDED_MODES_SQL}
+"""
+
+ROUTE_DISTANCES_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT home_address, distance_km FROM routes
+"""
+
+COMMUTER_ROUTES_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT source_file, source_row, employee_id, commute_mode, home_address, distance_km FROM routed
+"""
+
+COMMUTE_ANOMALIES_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT source_file, source_row, employee_id, commute_mode, distance_km, limit_km FROM routed WHERE anomaly
+"""
+
+COMMUTE_AUDIT_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT source_file, source_row, employee_id,
+       'Anomalie : ' || concat_ws(' ', nullif(last_name, ''), nullif(first_name, '')) || ' - '
+       || (CASE commute_mode WHEN 'Marche/running' THEN 'Marche' ELSE 'Vélo' END)
+       || ' (' || distance_km::VARCHAR || ' km > ' || limit_km::VARCHAR || ' km)' AS message
+FROM routed WHERE anomaly
+"""
+
+UNRESOLVED_COMMUTES_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT source_file, source_row, employee_id, home_address,
+       CASE WHEN home_address IS NULL THEN 'no_address' WHEN NOT looked_up THEN 'no_lookup'
+            ELSE 'unusable_response' END AS reason
+FROM routed WHERE unresolved
+"""
+
+AUDIT_SUMMARY_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT count(*)::BIGINT AS active_commuters, count(*) FILTER (WHERE anomaly)::BIGINT AS anomalies,
+       count(*) FILTER (WHERE unresolved)::BIGINT AS unresolved,
+       count(*) FILTER (WHERE anomaly) = 0 AS all_clear
+FROM routed
+"""
+
+MISSING_ROUTE_LOOKUPS_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT home_address, count(*)::BIGINT AS commuters FROM routed
+WHERE unresolved AND home_address IS NOT NULL GROUP BY home_address
+"""
+
+COMMUTE_AUDIT_BY_BUSINESS_UNIT_SQL = f"""
+WITH {ROUTED_COMMUTERS_CTE_SQL}
+SELECT business_unit, count(*)::BIGINT AS active_commuters,
+       count(*) FILTER (WHERE anomaly)::BIGINT AS anomalies,
+       count(*) FILTER (WHERE unresolved)::BIGINT AS unresolved,
+       coalesce(sum(CASE WHEN anomaly THEN {BONUS_EXPR_SQL} END), 0)::DECIMAL(22,2) AS bonus_at_risk
+FROM routed GROUP BY business_unit
+"""
+
+COMMUTE_LABEL_MISMATCHES_SQL = f"""
+WITH f AS (
+  SELECT *, lower(regexp_replace(nfc_normalize(commute_mode), '^\\s+|\\s+$', '', 'g')) AS folded FROM employees
+  WHERE commute_mode IS NOT NULL AND commute_mode NOT IN {REWARDED_MODES_SQL})
+SELECT source_file, source_row, employee_id, commute_mode,
+       CASE folded WHEN 'marche/running' THEN 'Marche/running' ELSE 'Vélo/Trottinette/Autres' END AS intended_mode
+FROM f WHERE folded IN ('marche/running', 'vélo/trottinette/autres')
+"""

@@ -123,3 +123,58 @@ def merge_batch_into_counts(spark: SparkSession, counts_path: str, batch: DataFr
 
 
 __all__ = ["AppendFailed"]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names).
+
+LABELLED_BATCH_CTE_SQL = """
+rep AS (SELECT activity_id FROM activity_inserts WHERE activity_id IS NOT NULL
+        GROUP BY activity_id HAVING count(*) > 1),
+labelled AS (
+  SELECT b.*, list_filter([
+      CASE WHEN b.employee_id IS NULL THEN 'employee_id_null' END,
+      CASE WHEN b.started_at IS NULL THEN 'started_at_null' END,
+      CASE WHEN b.sport IS NULL THEN 'sport_null' END,
+      CASE WHEN b.duration_s IS NULL THEN 'duration_s_null' END,
+      CASE WHEN length(b.sport) > 50 THEN 'sport_too_long' END,
+      CASE WHEN b.distance_m NOT BETWEEN -2147483648 AND 2147483647 THEN 'distance_m_out_of_range' END,
+      CASE WHEN b.duration_s NOT BETWEEN -2147483648 AND 2147483647 THEN 'duration_s_out_of_range' END,
+      CASE WHEN b.activity_id IN (SELECT activity_id FROM rep) THEN 'activity_id_repeated' END,
+      CASE WHEN b.activity_id IN (SELECT activity_id FROM activities) THEN 'activity_id_exists' END
+    ], lambda x: x IS NOT NULL) AS violations
+  FROM activity_inserts b)
+"""
+
+ACTIVITY_CONTRACT_VIOLATIONS_SQL = f"""
+WITH {LABELLED_BATCH_CTE_SQL}
+SELECT upload_file, activity_id, employee_id, started_at, sport, distance_m, duration_s, comment, received_at,
+       violations
+FROM labelled
+"""
+
+ACTIVITY_CONTRACT_SUMMARY_SQL = f"""
+WITH {LABELLED_BATCH_CTE_SQL}
+SELECT violation, count(*)::BIGINT AS rows FROM (SELECT unnest(violations) AS violation FROM labelled) GROUP BY ALL
+UNION ALL
+SELECT 'valid', count(*) FILTER (WHERE len(violations) = 0)::BIGINT FROM labelled
+"""
+
+ASSIGN_ACTIVITY_IDS_SQL = """
+SELECT (SELECT max(activity_id) FROM activities)
+       + row_number() OVER (ORDER BY received_at NULLS LAST, upload_file NULLS LAST, started_at NULLS LAST,
+                                     employee_id NULLS LAST, sport NULLS LAST, distance_m NULLS LAST,
+                                     duration_s NULLS LAST, comment NULLS LAST) AS activity_id,
+       upload_file, employee_id, started_at, sport, distance_m, duration_s, comment, received_at
+FROM activity_inserts WHERE activity_id IS NULL
+"""
+
+INCREMENTAL_ACTIVITY_COUNTS_SQL = f"""
+WITH {LABELLED_BATCH_CTE_SQL},
+s AS (SELECT employee_id, count(*) AS n FROM activities GROUP BY employee_id),
+a AS (SELECT employee_id, count(*) AS n FROM labelled WHERE len(violations) = 0 GROUP BY employee_id)
+SELECT coalesce(s.employee_id, a.employee_id) AS employee_id,
+       (coalesce(s.n, 0) + coalesce(a.n, 0))::BIGINT AS activity_count,
+       (CASE WHEN coalesce(s.n, 0) + coalesce(a.n, 0) >= 15 THEN 5 ELSE 0 END)::INTEGER AS wellness_days,
+       coalesce(a.n, 0) > 0 AS changed
+FROM s FULL OUTER JOIN a ON a.employee_id = s.employee_id
+"""
