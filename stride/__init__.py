@@ -16,6 +16,26 @@ Layout:
 * ``streaming``  Structured Streaming jobs over the change stream
 """
 
+import sys
+
 from stride.rules import DEFAULT_RULES, SchemeRules
 
 __all__ = ["DEFAULT_RULES", "SchemeRules"]
+
+
+def _ship_code_with_tasks() -> None:
+    """Pickle this package's functions by value inside Python UDFs.
+
+    Executors then run the pandas UDFs and stateful functions defined here
+    without having the package installed. Installing it on the executors
+    (or passing it with ``--py-files``) works as well and is preferred for
+    large deployments.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

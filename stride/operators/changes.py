@@ -62,6 +62,14 @@ def change_notifications(raw: DataFrame, employees: DataFrame,
                         webhook_payload(F.col("text")).alias("payload"))
 
 
+def change_notifications_outbox(raw: DataFrame, employees: DataFrame,
+                                rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Outbox rows keyed by the full record identity (topic, partition, offset)."""
+    named = attach_names(created_events(raw, rules), employee_directory(employees))
+    return with_notification_text(named).select(
+        "topic", "partition", "offset", "employee_id", "text", webhook_payload(F.col("text")).alias("payload"))
+
+
 def late_change_events(raw: DataFrame, max_lag_hours: float = 24.0,
                        rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Inserts that reached the stream more than ``max_lag_hours`` after they started.

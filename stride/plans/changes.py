@@ -221,3 +221,23 @@ WHERE d.status = 'created' AND NOT coalesce(s.delivered, false)
 DELIVERY_OUTCOME_SUMMARY_SQL = """
 SELECT attempt, status_code, count(DISTINCT attempt_id)::BIGINT AS attempts FROM delivery_attempts GROUP BY ALL
 """
+
+
+def notification_delivery(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES,
+                          make_transport=None) -> DataFrame:
+    """One delivery run over the stored records: post what the earlier log has not delivered.
+
+    The outbox is built from the created change records; records the
+    delivery log shows as posted with status 200 are skipped, failed ones
+    are retried with the next attempt number. The outcomes are appended to a
+    log in the shared folder (one action, so each row is posted once) and
+    returned. Without a transport nothing is posted and each outcome says so.
+    """
+    from stride.session import new_work_dir
+    from stride.sinks.delivery import deliver_and_log, simulated_transport
+    raw = read_table(spark, folder, "change_messages")
+    outbox = ops.change_notifications_outbox(raw, read_table(spark, folder, "employees"), rules)
+    log_path = f"{new_work_dir(spark, 'delivery')}/log"
+    deliver_and_log(outbox, log_path, read_table(spark, folder, "delivery_attempts"),
+                    make_transport or simulated_transport)
+    return spark.read.parquet(log_path)
