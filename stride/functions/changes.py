@@ -101,7 +101,7 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
         .otherwise(F.lit(CREATED))
     )
     payload_ok = F.col("_is_object") & F.col("value").isNotNull()
-    return decoded.select(
+    record = F.struct(
         "topic", "partition", "offset", "timestamp", "key", "value",
         status.alias("status"),
         F.when(payload_ok, op).alias("op"),
@@ -116,3 +116,7 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
         after.getField("commentaire").alias("comment"),
         (F.col("_after_raw").isNotNull() & after.isNotNull()).alias("has_after"),
     )
+    # The decoded record leaves through a one-row generator: filters on its
+    # fields (status, op, ...) then stay above it instead of being pushed
+    # into the projection, where each condition would parse the JSON again.
+    return decoded.select(F.inline(F.array(record)))
