@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stride.rules import DEFAULT_RULES, SchemeRules
+from stride.session import spread_over_cores
 
 TOMBSTONE, MALFORMED, IGNORED, INCOMPLETE, CREATED = (
     "tombstone", "malformed", "ignored", "incomplete", "created")
@@ -71,8 +72,9 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
     """
     text = F.col("value").cast("string")
     envelope = F.from_json(text, ENVELOPE_SCHEMA)
+    records = spread_over_cores(raw.filter(F.col("topic") == F.lit(rules.activity_topic)))
     decoded = (
-        raw.filter(F.col("topic") == F.lit(rules.activity_topic))
+        records
         .select(
             "topic", "partition", "offset", "timestamp", "key", "value",
             (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).alias("_is_object"),

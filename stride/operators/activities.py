@@ -30,6 +30,13 @@ def week_start(ts_col: str = "started_at"):
     return F.date_trunc("week", F.col(ts_col)).cast("date")
 
 
+def datetimes_to_text(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Every date or timestamp column, found by its type, as text; null stays null."""
+    kinds = ("timestamp", "timestamp_ntz", "date")
+    return df.withColumns({f.name: F.date_format(F.col(f.name), pattern)
+                           for f in df.schema.fields if f.dataType.typeName() in kinds})
+
+
 def monthly_activity_counts(activities: DataFrame) -> DataFrame:
     return activities.groupBy("employee_id", month_start().alias("month")) \
         .agg(F.count(F.lit(1)).alias("activity_count"))

@@ -88,13 +88,16 @@ def late_change_events(raw: DataFrame, max_lag_hours: float = 24.0,
 def deduplicated_change_events(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """One created record per group of equal (key, value) bytes: the earliest delivery.
 
+    Records are grouped by their key and a SHA-256 digest of the value, so
+    the shuffle carries 32 bytes per record instead of the whole envelope.
     ``min`` over a struct ordered by (timestamp, partition, offset) is a
     partial aggregate, so even a group of copies holding a large share of
     the stream is reduced inside each task before the shuffle.
     """
     created = created_events(raw, rules)
     first = F.min(F.struct("timestamp", "partition", "offset", "activity_id", "employee_id"))
-    return created.groupBy("key", "value").agg(first.alias("_f")).select(
+    digest = F.sha2(F.col("value"), 256).alias("_digest")
+    return created.groupBy("key", digest).agg(first.alias("_f")).select(
         "_f.partition", "_f.offset", "_f.activity_id", "_f.employee_id")
 
 

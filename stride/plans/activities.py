@@ -94,8 +94,7 @@ def duplicate_hr_ids(spark: SparkSession, folder: str) -> DataFrame:
 def hr_dates_as_text(spark: SparkSession, folder: str) -> DataFrame:
     """HR datetime columns as ``yyyy-MM-dd HH:mm:ss`` text; null stays null."""
     employees = read_table(spark, folder, "employees")
-    return employees.select("source_file", "source_row",
-                            *[F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c) for c in HR_DATE_COLUMNS])
+    return ops.datetimes_to_text(employees).select("source_file", "source_row", *HR_DATE_COLUMNS)
 
 
 def write_activities_by_month(spark: SparkSession, folder: str, out_path: str) -> None:

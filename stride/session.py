@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "stride", master: str | None = None,
@@ -34,6 +34,10 @@ def build_session(app_name: str = "stride", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        # Streaming state (running counts, windows, alerts) kept in RocksDB on
+        # local disk with checkpointed changelogs, not on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -43,6 +47,21 @@ def build_session(app_name: str = "stride", master: str | None = None,
     return builder.getOrCreate()
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch input of fewer partitions than cores before CPU-heavy work.
+
+    A small table stored as one file is scanned by one task; a round-robin
+    repartition lets every core share the per-row work. Large inputs already
+    have more splits than cores and are returned unchanged, as are streams.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
