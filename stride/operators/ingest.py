@@ -28,6 +28,17 @@ TABLE_COLUMNS = ("activity_id", "employee_id", "started_at", "sport", "distance_
 BATCH_ORDER = ("received_at", "upload_file", "started_at", "employee_id")
 
 
+class ContractViolation(ValueError):
+    """Raised when rows to append would break the activity table's constraints."""
+
+
+def require_valid(labelled: DataFrame) -> None:
+    """Raise ``ContractViolation`` naming the first broken row's violations, if any."""
+    bad = labelled.filter(F.size("violations") > 0).select("violations").limit(1).collect()
+    if bad:
+        raise ContractViolation(f"rows break the activity table contract, e.g. {list(bad[0]['violations'])}")
+
+
 def _out_of_range(c: Column) -> Column:
     return c.isNotNull() & ((c < INT_MIN) | (c > INT_MAX))
 

@@ -63,14 +63,18 @@ def insert_activities_now(spark: SparkSession, folder: str, now: datetime | None
     return ops.stamp_now(read_table(spark, folder, "activity_inserts"), stamp)
 
 
-def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now: datetime | None = None) -> None:
+def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now: datetime | None = None,
+               rules: SchemeRules = DEFAULT_RULES) -> None:
     """Append a batch stamped with the current time to the activity table.
 
-    Rows without an id get the next ids after the table's maximum, as a
-    database sequence would.
+    The stamped rows are checked against the table contract first; any
+    violation raises ``ContractViolation`` and nothing is written. Rows
+    without an id get the next ids after the table's maximum, as a database
+    sequence would.
     """
     activities = spark.read.parquet(activities_path)
-    stamped = ops.stamp_now(batch, now or datetime.now())
+    stamped = ops.stamp_now(batch, now or datetime.now()).checkpoint()
+    ops.require_valid(ops.label_violations(stamped, activities, rules))
     given = stamped.filter(F.col("activity_id").isNotNull())
     todo = stamped.filter(F.col("activity_id").isNull()).drop("activity_id")
     numbered = ops.assign_consecutive_ids(todo, [F.col("employee_id").asc_nulls_last()],

@@ -63,10 +63,6 @@ def activity_history(spark: SparkSession, folder: str, n: int | None = None,
     return ops.generate_history(spark, pool, _default_n(pool, n), as_of, seed, first_id)
 
 
-class ContractViolation(ValueError):
-    """Raised when generated rows would break the activity table's constraints."""
-
-
 def load_activity_history(spark: SparkSession, declarations: DataFrame, employees: DataFrame,
                           activities_path: str, n: int, as_of: datetime, seed: int,
                           rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
@@ -79,12 +75,11 @@ def load_activity_history(spark: SparkSession, declarations: DataFrame, employee
     pool = ops.sampling_pool(declarations, employees)
     first_id = ingest_ops.max_activity_id(activities) + 1
     rows = ops.generate_history(spark, pool, n, as_of, seed, first_id).checkpoint()
-    labelled = ingest_ops.label_violations(rows, activities, rules)
-    bad = labelled.filter(F.size("violations") > 0).limit(1).collect()
-    if bad:
-        raise ContractViolation(f"generated rows break the table contract: {bad[0]['violations']}")
+    ingest_ops.require_valid(ingest_ops.label_violations(rows, activities, rules))
     append_parquet(rows, activities_path)
     return rows
 
 
+ContractViolation = ingest_ops.ContractViolation
+
 __all__ = ["AppendFailed", "ContractViolation"]

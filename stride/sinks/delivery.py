@@ -86,10 +86,10 @@ def _poster(make_transport: Callable[[], Transport]):
                 code, error = transport(payload, (topic, part, off))
                 codes.append(code)
                 errors.append(error)
-                times.append(datetime.now(timezone.utc).replace(tzinfo=None))
+                times.append(datetime.now(timezone.utc))
             yield pd.DataFrame({
                 "attempt_id": pdf["attempt_id"], "topic": pdf["topic"], "partition": pdf["partition"],
-                "offset": pdf["offset"], "attempt": pdf["attempt"], "attempted_at": pd.to_datetime(times),
+                "offset": pdf["offset"], "attempt": pdf["attempt"], "attempted_at": pd.to_datetime(times, utc=True),
                 "status_code": pd.array(codes, dtype="Int32"), "error": errors})
     return post_partition
 
