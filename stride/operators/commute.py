@@ -7,9 +7,6 @@ one equi-join on the exact address text.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,38 +125,28 @@ def commute_distance_percentiles(routed: DataFrame, accuracy: int = 10000) -> Da
         .select("commute_mode", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
-def _label_folder():
-    """A vectorised folder: NFC composition, outer white space removed, case folded.
+def _folded(text: Column) -> Column:
+    """Text without outer white space, under a case-insensitive Unicode collation.
 
-    Built inside a function so the UDF is shipped by value and executors need
-    no copy of this package.
+    The ICU collation compares canonically equivalent forms (a precomposed
+    or a decomposed accent) as equal and ignores case, but not accents.
     """
-    def fold(values: pd.Series) -> pd.Series:
-        import unicodedata as ud
-        return values.map(lambda v: None if v is None else ud.normalize("NFC", v).strip().casefold())
-    return fold
-
-
-def fold_label(text: str) -> str:
-    return unicodedata.normalize("NFC", text).strip().casefold()
+    trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    return F.collate(trimmed, "UNICODE_CI")
 
 
 def commute_label_mismatches(employees: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """HR rows whose mode misses a rewarded label only by case, outer spaces or Unicode form.
 
-    Unicode composition has no built-in Spark function, so a vectorised
-    pandas UDF folds the text; it runs only on rows that are not already an
-    exact label.
+    The comparison runs in the JVM with a case-insensitive ICU collation, on
+    rows that are not already an exact label.
     """
-    fold = F.pandas_udf(_label_folder(), "string")
-    labels = {fold_label(label): label for label in rules.rewarded_modes}
     candidates = employees.filter(F.col("commute_mode").isNotNull()
                                   & ~F.col("commute_mode").isin(*rules.rewarded_modes))
-    folded = fold(F.col("commute_mode"))
+    folded = _folded(F.col("commute_mode"))
     intended = F.lit(None).cast("string")
-    for key, label in labels.items():
-        intended = F.when(F.col("_folded") == key, F.lit(label)).otherwise(intended)
-    return (candidates.withColumn("_folded", folded)
-            .withColumn("intended_mode", intended)
+    for label in reversed(rules.rewarded_modes):
+        intended = F.when(folded == _folded(F.lit(label)), F.lit(label)).otherwise(intended)
+    return (candidates.withColumn("intended_mode", intended)
             .filter(F.col("intended_mode").isNotNull())
             .select("source_file", "source_row", "employee_id", "commute_mode", "intended_mode"))
