@@ -5,6 +5,11 @@ File sinks only accept appends, while running aggregates emit changed rows
 its own ``batch_id=<n>`` folder, written with overwrite: when a batch is
 replayed after a failure it rewrites the same folder, so nothing is counted
 twice. The current value of a key is its row from the greatest batch id.
+
+``compact`` folds everything up to a batch into a snapshot folder; reads
+then take the newest snapshot plus the batches after it, and partition
+pruning skips the older batch folders, so the read cost stays bounded as
+the stream runs on. Old batch folders can be removed by a retention policy.
 """
 
 from __future__ import annotations
@@ -24,8 +29,20 @@ class VersionedTable:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The latest row of every key across all batches written so far."""
+    @property
+    def snapshot_root(self) -> str:
+        return f"{self.path}_snapshots"
+
+    def _latest_snapshot(self, spark: SparkSession, schema: str | None):
+        try:
+            reader = spark.read if not schema else spark.read.schema(f"{schema}, upto long")
+            snaps = reader.parquet(self.snapshot_root)
+        except AnalysisException:
+            return None, None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return snaps.filter(F.col("upto") == upto).drop("upto"), upto
+
+    def _versions(self, spark: SparkSession, schema: str | None):
         reader = spark.read
         if schema:
             reader = reader.schema(f"{schema}, batch_id long")
@@ -34,7 +51,33 @@ class VersionedTable:
         except AnalysisException:
             if not schema:
                 raise
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], f"{schema}, batch_id long")
+        snapshot, upto = self._latest_snapshot(spark, schema)
+        if snapshot is None:
+            return versions
+        newer = versions.filter(F.col("batch_id") > upto)
+        return snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(newer)
+
+    def current(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The latest row of every key across all batches written so far."""
+        versions = self._versions(spark, schema)
         values = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
         latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
         return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
+
+    def compact(self, spark: SparkSession, schema: str | None = None) -> int | None:
+        """Write the current rows as a snapshot covering every batch so far.
+
+        Returns the last batch id the snapshot covers (None when there is
+        nothing to compact). Safe to rerun: a snapshot folder is written
+        whole with overwrite before any read relies on it.
+        """
+        try:
+            upto = spark.read.parquet(self.path).agg(F.max("batch_id")).first()[0]
+        except AnalysisException:
+            return None
+        if upto is None:
+            return None
+        current = self.current(spark, schema).checkpoint()
+        current.write.mode("overwrite").parquet(f"{self.snapshot_root}/upto={int(upto)}")
+        return int(upto)

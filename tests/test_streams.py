@@ -67,3 +67,17 @@ def test_notifier_resumes_without_duplicates(spark):
     assert outbox.select("partition", "offset").distinct().count() == expected
     dead = spark.read.parquet(f"{work}/dead")
     assert dead.count() == changes.change_dead_letters(spark, folder).count()
+
+
+def test_versioned_table_compaction_keeps_the_current_rows(spark):
+    from stride.streaming.outputs import VersionedTable
+    table = VersionedTable(tempfile.mkdtemp(prefix="versions-") + "/counts", ["employee_id"])
+    schema = "employee_id long, created_count long"
+    table.write_batch(spark.createDataFrame([(1, 1), (2, 5)], schema), 0)
+    table.write_batch(spark.createDataFrame([(1, 2)], schema), 1)
+    assert table.compact(spark, schema) == 1
+    table.write_batch(spark.createDataFrame([(2, 6), (3, 1)], schema), 2)
+    current = sorted(tuple(r) for r in table.current(spark, schema).collect())
+    assert current == [(1, 2), (2, 6), (3, 1)]
+    table.write_batch(spark.createDataFrame([(3, 4)], schema), 2)
+    assert sorted(tuple(r) for r in table.current(spark, schema).collect()) == [(1, 2), (2, 5), (3, 4)]
