@@ -43,25 +43,31 @@ def _out_of_range(c: Column) -> Column:
     return c.isNotNull() & ((c < INT_MIN) | (c > INT_MAX))
 
 
-def existing_ids_in_range(batch: DataFrame, activities: DataFrame) -> DataFrame:
+def batch_id_bounds(batch: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and greatest activity id named in a batch (one small aggregate)."""
+    row = batch.agg(F.min("activity_id").alias("lo"), F.max("activity_id").alias("hi")).first()
+    return (row["lo"], row["hi"]) if row else (None, None)
+
+
+def existing_ids_in_range(batch: DataFrame, activities: DataFrame,
+                          bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Ids of the table that a batch also names.
 
     The table side is cut to the batch's id range first; the filter reaches
     the Parquet scan, and because ids grow with insert time, most row groups
     are skipped by their min/max statistics before the semi-join.
     """
-    bounds = batch.filter(F.col("activity_id").isNotNull()) \
-        .agg(F.min("activity_id").alias("lo"), F.max("activity_id").alias("hi")).first()
+    lo, hi = bounds if bounds is not None else batch_id_bounds(batch)
     ids = activities.select("activity_id")
-    if bounds is None or bounds["lo"] is None:
+    if lo is None:
         return ids.limit(0)
-    ranged = ids.filter(F.col("activity_id").between(bounds["lo"], bounds["hi"]))
+    ranged = ids.filter(F.col("activity_id").between(lo, hi))
     named = batch.select("activity_id").filter(F.col("activity_id").isNotNull()).distinct()
     return ranged.join(named, "activity_id", "left_semi").distinct()
 
 
-def label_violations(batch: DataFrame, activities: DataFrame,
-                     rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+def label_violations(batch: DataFrame, activities: DataFrame, rules: SchemeRules = DEFAULT_RULES,
+                     bounds: tuple[int | None, int | None] | None = None) -> DataFrame:
     """Every batch row with ``violations``: the constraints it breaks, in order.
 
     Repeated ids are found with an aggregate over the non-null ids only, so
@@ -70,7 +76,7 @@ def label_violations(batch: DataFrame, activities: DataFrame,
     repeated = (batch.filter(F.col("activity_id").isNotNull())
                 .groupBy("activity_id").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).select("activity_id", F.lit(True).alias("_repeated")))
-    existing = existing_ids_in_range(batch, activities).withColumn("_exists", F.lit(True))
+    existing = existing_ids_in_range(batch, activities, bounds).withColumn("_exists", F.lit(True))
     with_id = batch.filter(F.col("activity_id").isNotNull()) \
         .join(repeated, "activity_id", "left").join(existing, "activity_id", "left")
     without_id = batch.filter(F.col("activity_id").isNull()) \
@@ -158,9 +164,10 @@ def prepare_ingest(batch: DataFrame, activities: DataFrame,
     Given ids are kept; new ids start above both the table's maximum and
     every id in the batch, so they never collide.
     """
-    labelled = label_violations(batch, activities, rules)
+    bounds = batch_id_bounds(batch)
+    labelled = label_violations(batch, activities, rules, bounds)
     accepted = accepted_rows(labelled)
-    given_max = batch.agg(F.max("activity_id").alias("m")).first()["m"]
+    given_max = bounds[1]
     start = max(max_activity_id(activities), int(given_max) if given_max is not None else 0)
     with_id = accepted.filter(F.col("activity_id").isNotNull())
     todo = accepted.filter(F.col("activity_id").isNull()).drop("activity_id")
