@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stride.operators import commute as ops
 from stride.plans.benefits import BONUS_EXPR_SQL, REWARDED_MODES_SQL, ROUTED_COMMUTERS_CTE_SQL
 from stride.rules import DEFAULT_RULES, SchemeRules
+from stride.session import new_work_dir
 from stride.sources.tables import read_table
 
 
@@ -36,17 +37,18 @@ def commute_anomalies(spark: SparkSession, folder: str, rules: SchemeRules = DEF
     return ops.commute_anomalies(_routed(spark, folder, rules))
 
 
-def commute_audit(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """The audit's anomaly messages."""
+def anomaly_messages(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """The audit's anomaly messages, without writing anything."""
     return ops.anomaly_messages(_routed(spark, folder, rules), rules)
 
 
 def run_commute_audit(spark: SparkSession, folder: str, out_folder: str,
                       rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """The full audit: writes anomalies, unresolved commutes and the summary.
+    """The full audit: writes anomaly messages, unresolved commutes and the summary row.
 
-    The routed commuters are checkpointed once (into the shared checkpoint
-    folder) so that the three outputs reuse one join of HR rows with routes.
+    Routes come from the stored lookups, one per distinct address, joined
+    to the HR rows once; the routed commuters are checkpointed (into the
+    shared checkpoint folder) so the three outputs reuse that one join.
     Returns the summary row.
     """
     routed = _routed(spark, folder, rules).checkpoint()
@@ -56,6 +58,13 @@ def run_commute_audit(spark: SparkSession, folder: str, out_folder: str,
     return spark.read.parquet(f"{out_folder}/summary")
 
 
+def commute_audit(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Run the full audit into the shared folder and return its anomaly messages."""
+    out = new_work_dir(spark, "commute-audit")
+    run_commute_audit(spark, folder, out, rules)
+    return spark.read.parquet(f"{out}/anomalies")
+
+
 def unresolved_commutes(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Commuters whose route distance is unknown, with the reason."""
     return ops.unresolved_commutes(_routed(spark, folder, rules))

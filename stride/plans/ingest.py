@@ -11,6 +11,7 @@ from stride.operators import ingest as ops
 from stride.operators.benefits import wellness_days_for
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import AppendFailed, append_parquet
+from stride.session import new_work_dir
 from stride.sources.tables import read_table
 
 # Hash buckets of the stored per-employee counts table; one folder each.
@@ -35,9 +36,14 @@ def assign_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_ingest(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """The rows an ingest of the incoming batch appends, with their ids."""
-    rows, _ = ops.prepare_ingest(read_table(spark, folder, "activity_inserts"),
-                                 read_table(spark, folder, "activities"), rules)
+    """Validate the incoming batch, quarantine its bad rows, and return the rows to append with ids.
+
+    The quarantine table is written below the shared folder; the tables of
+    ``folder`` are only read (``ingest_batch`` performs the append itself).
+    """
+    rows, rejected = ops.prepare_ingest(read_table(spark, folder, "activity_inserts"),
+                                        read_table(spark, folder, "activities"), rules)
+    rejected.write.mode("overwrite").parquet(f"{new_work_dir(spark, 'quarantine')}/rejected")
     return rows
 
 
@@ -83,12 +89,30 @@ def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now:
     append_parquet(rows, activities_path)
 
 
-def incremental_activity_counts(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """Per-employee counts after merging the incoming batch's accepted rows."""
+def merged_activity_counts(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Per-employee counts after merging the incoming batch's accepted rows, computed in one pass."""
     return ops.merged_activity_counts(read_table(spark, folder, "activities"),
                                       read_table(spark, folder, "activity_inserts"), rules)
 
 
+def incremental_activity_counts(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Build the stored counts table, upsert the incoming batch into it, and return it.
+
+    The stored table lives below the shared folder, one folder per hash
+    bucket of employee ids; the merge rewrites only the buckets of changed
+    employees. Returns the stored rows with ``changed`` marking the
+    employees the batch touched.
+    """
+    activities = read_table(spark, folder, "activities")
+    path = f"{new_work_dir(spark, 'stored-counts')}/counts"
+    build_stored_counts(activities, path, rules)
+    changed = merge_batch_into_counts(spark, path, read_table(spark, folder, "activity_inserts"), activities, rules)
+    marks = changed.select("employee_id", F.lit(True).alias("changed"))
+    stored = spark.read.parquet(path).drop("bucket")
+    return stored.join(marks, "employee_id", "left").select(
+        "employee_id", "activity_count", "wellness_days", F.coalesce(F.col("changed"), F.lit(False)).alias("changed"))
+
+
 def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("employee_id")), F.lit(buckets)).cast("int")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stride.operators import ingest as ingest_ops
 from stride.operators import synthetic as ops
@@ -55,12 +54,20 @@ def synthetic_activities(spark: SparkSession, folder: str, n: int | None = None,
 
 
 def activity_history(spark: SparkSession, folder: str, n: int | None = None,
-                     as_of: datetime = DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The rows a history load appends: ids above the table's current maximum."""
+                     as_of: datetime = DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
+                     rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """The rows a history load appends, checked against the table contract.
+
+    Ids start above the table's current maximum. The rows are checkpointed
+    and labelled with the table's constraints; any violation raises
+    ``ContractViolation`` (``load_activity_history`` performs the append).
+    """
     pool = _pool(spark, folder)
     activities = read_table(spark, folder, "activities")
     first_id = ingest_ops.max_activity_id(activities) + 1
-    return ops.generate_history(spark, pool, _default_n(pool, n), as_of, seed, first_id)
+    rows = ops.generate_history(spark, pool, _default_n(pool, n), as_of, seed, first_id).checkpoint()
+    ingest_ops.require_valid(ingest_ops.label_violations(rows, activities, rules))
+    return rows
 
 
 def load_activity_history(spark: SparkSession, declarations: DataFrame, employees: DataFrame,

@@ -9,7 +9,6 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from stride.functions.changes import decode_changes
 from stride.operators import benefits, commute

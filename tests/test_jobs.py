@@ -10,7 +10,6 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from stride.operators import ingest as ingest_ops
 from stride.plans import activities, benefits, ingest, synthetic
 from stride.sinks.delivery import deliver_and_log
 from stride.sinks.files import AppendFailed

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import Counter
 from datetime import datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from stride.operators import ingest as ingest_ops
