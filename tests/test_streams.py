@@ -30,13 +30,21 @@ def test_stream_matches_reference_sql(spark, job, sql, folder):
     assert_same_rows(job(spark, path), duck(path), sql)
 
 
-def test_deduplicated_stream_equals_batch(spark):
-    path = str(data_dir() / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deduplicated_stream_equals_batch(spark, folder):
+    path = str(data_dir() / folder)
     streamed = streams.deduplicated_change_stream(spark, path)
     batch = changes.deduplicated_change_events(spark, path)
     assert normalise(spark_rows(streamed)) == normalise(spark_rows(batch))
 
 
+def test_expiring_deduplication_matches_batch_on_ordered_records(spark):
+    path = str(data_dir() / "sf0.01")
+    streamed = streams.deduplicated_change_stream(spark, path, expiry="7 days")
+    batch = changes.deduplicated_change_events(spark, path)
+    assert normalise(spark_rows(streamed)) == normalise(spark_rows(batch))
+
+
 def _split_records(spark, folder: str) -> tuple[str, str]:
     """Write the stored records as two drops: partitions 0-1, then 2 and up."""
     records = read_table(spark, folder, "change_messages")
