@@ -89,3 +89,22 @@ def test_versioned_table_compaction_keeps_the_current_rows(spark):
     assert current == [(1, 2), (2, 6), (3, 1)]
     table.write_batch(spark.createDataFrame([(3, 4)], schema), 2)
     assert sorted(tuple(r) for r in table.current(spark, schema).collect()) == [(1, 2), (2, 5), (3, 4)]
+
+
+def test_mirror_merges_drops_in_any_order_and_replays_safely(spark):
+    folder = str(data_dir() / "sf0.01")
+    drops, work = _split_records(spark, folder)
+    landing = f"{work}/landing"
+    mirror = f"{work}/mirror"
+    for name in ("second", "first"):
+        spark.read.parquet(f"{drops}/{name}").write.parquet(f"{landing}/{name}")
+        jobs.start_mirror(read_file_changes(spark, landing + "/*"), mirror, f"{work}/ck",
+                          available_now=True).awaitTermination()
+    merged = spark.read.parquet(mirror).filter(~F.col("deleted")).select(
+        "activity_id", "employee_id", "started_at", "sport", "distance_m", "duration_s", "comment")
+    expected = changes.activity_mirror(spark, folder)
+    assert normalise(spark_rows(merged)) == normalise(spark_rows(expected))
+    from stride.streaming.jobs import merge_into_mirror
+    merge_into_mirror(read_table(spark, folder, "change_messages"), mirror)
+    again = spark.read.parquet(mirror).filter(~F.col("deleted")).select(*merged.columns)
+    assert normalise(spark_rows(again)) == normalise(spark_rows(expected))
