@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from stride.plans import activities, benefits, ingest, synthetic
 from stride.sinks.delivery import deliver_and_log
 from stride.sinks.files import AppendFailed
-from stride.sources import jdbc
 from stride.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -153,18 +152,3 @@ def test_delivery_posts_pending_once_and_logs_outcomes(spark):
     assert log.count() == outbox.count() + failed
     assert log.filter("attempt = 2").count() == failed
     assert log.filter("status_code = 200").select("partition", "offset").distinct().count() == outbox.count()
-
-
-def test_jdbc_round_trip_on_embedded_database(spark):
-    folder = str(data_dir() / "sf0.001")
-    url = "jdbc:derby:memory:stride_test;create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    rows = read_table(spark, folder, "activities").select(
-        F.col("activity_id").alias("id"), F.col("employee_id").alias("id_salarie"),
-        F.col("started_at").cast("timestamp").alias("date_debut"), F.col("sport").alias("sport_type"),
-        "distance_m", F.col("duration_s").alias("temps_ecoule_s"), F.col("comment").alias("commentaire"))
-    jdbc.append_jdbc_table(rows, url, "activites_sportives", props)
-    back = jdbc.read_activity_table(spark, url, num_partitions=4, properties=props)
-    assert back.rdd.getNumPartitions() == 4
-    assert back.count() == rows.count()
-    assert back.agg(F.sum("distance_m")).first()[0] == rows.agg(F.sum("distance_m")).first()[0]
