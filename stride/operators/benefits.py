@@ -102,19 +102,16 @@ def employer_cost(employees: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> D
 
 
 def benefits_report(employees: DataFrame, activities: DataFrame,
-                    rules: SchemeRules = DEFAULT_RULES,
-                    flagged: DataFrame | None = None) -> DataFrame:
+                    rules: SchemeRules = DEFAULT_RULES, flag_col: str | None = None) -> DataFrame:
     """The eleven-column benefits report, one row per HR row.
 
-    ``flagged``, when given, holds ``(source_file, source_row)`` of HR rows
-    whose commute failed the route audit; they are paid no bonus.
+    ``flag_col``, when given, names a boolean column of ``employees`` that
+    marks rows whose commute failed the route audit; they are paid no bonus.
     """
     stats = attach_activity_stats(employees, activity_counts(activities), rules)
     bonus = commute_bonus_for(F.col("commute_mode"), F.col("gross_salary"), rules)
-    if flagged is not None:
-        marks = flagged.select("source_file", "source_row", F.lit(True).alias("_flagged"))
-        stats = stats.join(marks, ["source_file", "source_row"], "left")
-        bonus = F.when(F.col("_flagged"), F.lit(0).cast(MONEY)).otherwise(bonus)
+    if flag_col is not None:
+        bonus = F.when(F.coalesce(F.col(flag_col), F.lit(False)), F.lit(0).cast(MONEY)).otherwise(bonus)
     report = stats.withColumn("commute_bonus", bonus) \
         .withColumn("employer_cost", employer_cost_for(F.col("gross_salary"), F.col("commute_bonus")))
     return report.select(*REPORT_COLUMNS)

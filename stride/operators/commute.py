@@ -52,6 +52,19 @@ def routed_commuters(employees: DataFrame, route_responses: DataFrame,
             .withColumn("unresolved", F.col("distance_km").isNull()))
 
 
+def with_audit_flag(employees: DataFrame, route_responses: DataFrame, flag_col: str = "audit_flagged",
+                    rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Every HR row with a flag set when its rewarded commute exceeds the limit of its mode.
+
+    One left join of the HR rows with the route of their exact address;
+    unresolved routes and other modes are not flagged.
+    """
+    routes = route_distances(route_responses)
+    joined = employees.join(routes, "home_address", "left")
+    flagged = F.coalesce(F.col("distance_km") > limit_km_for(F.col("commute_mode"), rules), F.lit(False))
+    return joined.withColumn(flag_col, flagged).drop("distance_km")
+
+
 def commuter_routes(employees: DataFrame, route_responses: DataFrame,
                     rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     return routed_commuters(employees, route_responses, rules).select(

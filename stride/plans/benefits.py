@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stride.operators import benefits as ops
-from stride.operators.commute import commute_anomalies, routed_commuters
+from stride.operators.commute import with_audit_flag
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import export_csv
 from stride.sources.tables import read_table
@@ -54,10 +54,9 @@ def export_benefits_report(spark: SparkSession, folder: str, out_path: str,
 
 def audited_benefits_report(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """The report where commuters flagged by the route audit get no bonus."""
-    employees = read_table(spark, folder, "employees")
-    routed = routed_commuters(employees, read_table(spark, folder, "route_responses"), rules)
-    flagged = commute_anomalies(routed).select("source_file", "source_row")
-    return ops.benefits_report(employees, read_table(spark, folder, "activities"), rules, flagged=flagged)
+    employees = with_audit_flag(read_table(spark, folder, "employees"),
+                                read_table(spark, folder, "route_responses"), rules=rules)
+    return ops.benefits_report(employees, read_table(spark, folder, "activities"), rules, flag_col="audit_flagged")
 
 
 def yearly_wellness_days(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
