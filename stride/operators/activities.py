@@ -8,7 +8,7 @@ raw activity rows, wherever the report allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stride.functions.text import kilometres_text, whole_minutes
@@ -45,12 +45,15 @@ def monthly_activity_counts(activities: DataFrame) -> DataFrame:
 def weekly_active_employees(activities: DataFrame) -> DataFrame:
     """Distinct active employees and rows per Monday-to-Monday week.
 
-    The distinct count is planned as a two-level aggregate (week, employee)
-    then week, both with partial aggregation.
+    Two explicit aggregation levels, (week, employee) then week, each with
+    partial aggregation: a very active employee is one row per week after
+    the first level, and no row expansion is needed to mix the distinct
+    count with the row count.
     """
-    return activities.groupBy(week_start().alias("week_start")).agg(
-        F.count_distinct("employee_id").alias("active_employees"),
-        F.count(F.lit(1)).alias("activities"))
+    per_employee = activities.groupBy(week_start().alias("week_start"), "employee_id") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    return per_employee.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("active_employees"), F.sum("_n").cast("long").alias("activities"))
 
 
 def approx_monthly_active_employees(activities: DataFrame, relative_sd: float = 0.01) -> DataFrame:
@@ -134,18 +137,35 @@ def athletes_without_activities(declarations: DataFrame, activities: DataFrame)
     return athletes.join(active_employee_ids(activities), "employee_id", "left_anti")
 
 
+def content_digest(*columns: str) -> Column:
+    """SHA-256 of a row's values, each written as its length and text (or a null mark).
+
+    The length prefix keeps the encoding unambiguous, so equal digests mean
+    equal values, nulls equal to nulls and text compared exactly; grouping
+    by it shuffles 32 bytes instead of the row's text.
+    """
+    parts = []
+    for c in columns:
+        text = F.col(c).cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def repeated_activity_rows(activities: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but the id (a load that ran twice).
 
-    Grouping treats nulls as equal and compares text exactly.
+    Rows are grouped by employee and a digest of their content: nulls equal
+    nulls and text is compared exactly.
     """
-    groups = activities.groupBy(*CONTENT_COLUMNS).agg(
+    digest = content_digest(*CONTENT_COLUMNS).alias("_digest")
+    groups = activities.groupBy("employee_id", digest).agg(
         F.min("activity_id").alias("first_activity_id"), F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select("first_activity_id", "employee_id", "copies")
 
 
 def deduplicated_activity_counts(activities: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """Counts and wellness days after collapsing repeated rows to one."""
-    distinct_rows = activities.select(*CONTENT_COLUMNS).dropDuplicates()
+    """Counts and wellness days after collapsing repeated rows to one (by content digest)."""
+    distinct_rows = activities.select("employee_id", content_digest(*CONTENT_COLUMNS).alias("_digest")) \
+        .dropDuplicates()
     counts = distinct_rows.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activity_count"))
     return counts.withColumn("wellness_days", wellness_days_for(F.col("activity_count"), rules))
