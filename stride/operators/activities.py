@@ -137,35 +137,30 @@ def athletes_without_activities(declarations: DataFrame, activities: DataFrame)
     return athletes.join(active_employee_ids(activities), "employee_id", "left_anti")
 
 
-def content_digest(*columns: str) -> Column:
-    """SHA-256 of a row's values, each written as its length and text (or a null mark).
+def content_keys() -> list[Column]:
+    """Grouping keys equal exactly when two rows have the same content.
 
-    The length prefix keeps the encoding unambiguous, so equal digests mean
-    equal values, nulls equal to nulls and text compared exactly; grouping
-    by it shuffles 32 bytes instead of the row's text.
+    The free-text comment, which can run to thousands of characters, enters
+    as its SHA-256 digest (null stays null, empty text has its own digest),
+    so shuffles carry 32 bytes for it; the other columns are used as they are.
     """
-    parts = []
-    for c in columns:
-        text = F.col(c).cast("string")
-        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
-    return F.sha2(F.concat_ws("|", *parts), 256)
+    plain = [F.col(c) for c in CONTENT_COLUMNS if c != "comment"]
+    return plain + [F.sha2(F.col("comment"), 256).alias("_comment_digest")]
 
 
 def repeated_activity_rows(activities: DataFrame) -> DataFrame:
     """Groups of rows equal in every column but the id (a load that ran twice).
 
-    Rows are grouped by employee and a digest of their content: nulls equal
-    nulls and text is compared exactly.
+    Grouping treats nulls as equal and compares text exactly (the comment
+    through its digest).
     """
-    digest = content_digest(*CONTENT_COLUMNS).alias("_digest")
-    groups = activities.groupBy("employee_id", digest).agg(
+    groups = activities.groupBy(*content_keys()).agg(
         F.min("activity_id").alias("first_activity_id"), F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select("first_activity_id", "employee_id", "copies")
 
 
 def deduplicated_activity_counts(activities: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """Counts and wellness days after collapsing repeated rows to one (by content digest)."""
-    distinct_rows = activities.select("employee_id", content_digest(*CONTENT_COLUMNS).alias("_digest")) \
-        .dropDuplicates()
+    """Counts and wellness days after collapsing repeated rows to one."""
+    distinct_rows = activities.select(*content_keys()).dropDuplicates()
     counts = distinct_rows.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activity_count"))
     return counts.withColumn("wellness_days", wellness_days_for(F.col("activity_count"), rules))
