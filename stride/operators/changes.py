@@ -53,15 +53,6 @@ def named_change_events(raw: DataFrame, employees: DataFrame,
     return named.select("partition", "offset", "employee_id", "display_name")
 
 
-def change_notifications(raw: DataFrame, employees: DataFrame,
-                         rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """Outbox rows: one message and webhook body per created record."""
-    named = attach_names(created_events(raw, rules), employee_directory(employees))
-    texts = with_notification_text(named)
-    return texts.select("partition", "offset", "employee_id", "text",
-                        webhook_payload(F.col("text")).alias("payload"))
-
-
 def change_notifications_outbox(raw: DataFrame, employees: DataFrame,
                                 rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Outbox rows keyed by the full record identity (topic, partition, offset)."""
@@ -70,6 +61,12 @@ def change_notifications_outbox(raw: DataFrame, employees: DataFrame,
         "topic", "partition", "offset", "employee_id", "text", webhook_payload(F.col("text")).alias("payload"))
 
 
+def change_notifications(raw: DataFrame, employees: DataFrame,
+                         rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Outbox rows: one message and webhook body per created record."""
+    return change_notifications_outbox(raw, employees, rules).drop("topic")
+
+
 def late_change_events(raw: DataFrame, max_lag_hours: float = 24.0,
                        rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Inserts that reached the stream more than ``max_lag_hours`` after they started.
