@@ -116,7 +116,7 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
         distance.alias("distance_m"),
         after.getField("temps_ecoule_s").alias("duration_s"),
         after.getField("commentaire").alias("comment"),
-        (F.col("_after_raw").isNotNull() & after.isNotNull()).alias("has_after"),
+        F.col("_after_raw").isNotNull().alias("has_after"),
     )
     # The decoded record leaves through a one-row generator: filters on its
     # fields (status, op, ...) then stay above it instead of being pushed

@@ -166,3 +166,21 @@ def test_empty_inputs_give_empty_or_zero_results(spark):
     routes = spark.createDataFrame([], "home_address string, response string")
     summary = commute.audit_summary(commute.routed_commuters(employees, routes)).first()
     assert (summary.active_commuters, summary.anomalies, summary.all_clear) == (0, 0, True)
+
+
+def test_mirror_skips_changes_without_an_integer_employee(spark):
+    topic = "wellbeing_cdc.public.activites_sportives"
+    image = {"id": 5, "id_salarie": 1, "date_debut": 0, "sport_type": "Vélo", "distance_m": 1,
+             "temps_ecoule_s": 1, "commentaire": None}
+    records = [
+        (0, {"payload": {"op": "c", "after": image, "ts_ms": 1}}),
+        (1, {"payload": {"op": "d", "before": {"id": 5}, "after": "oops", "ts_ms": 2}}),
+        (2, {"payload": {"op": "c", "after": dict(image, id=6), "ts_ms": 1}}),
+        (3, {"payload": {"op": "d", "before": {"id": 6}, "after": None, "ts_ms": 2}}),
+        (4, {"payload": {"op": "u", "after": dict(image, id=7, id_salarie="1"), "ts_ms": 1}}),
+    ]
+    raw = spark.createDataFrame(
+        [(topic, 0, off, datetime(2026, 1, 1), b"{}", json.dumps(v).encode()) for off, v in records],
+        "topic string, partition int, offset long, timestamp timestamp, key binary, value binary")
+    from stride.operators.changes import activity_mirror
+    assert sorted(r.activity_id for r in activity_mirror(raw).collect()) == [5]
