@@ -29,6 +29,14 @@ class VersionedTable:
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
+    def batch_writer(self, compact_every: int | None = None):
+        """A ``foreachBatch`` function writing each batch, compacting every ``compact_every`` batches."""
+        def write(updates: DataFrame, batch_id: int) -> None:
+            self.write_batch(updates, batch_id)
+            if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+                self.compact(updates.sparkSession)
+        return write
+
     @property
     def snapshot_root(self) -> str:
         return f"{self.path}_snapshots"

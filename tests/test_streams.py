@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 import pytest
@@ -108,3 +109,16 @@ def test_mirror_merges_drops_in_any_order_and_replays_safely(spark):
     merge_into_mirror(read_table(spark, folder, "change_messages"), mirror)
     again = spark.read.parquet(mirror).filter(~F.col("deleted")).select(*merged.columns)
     assert normalise(spark_rows(again)) == normalise(spark_rows(expected))
+
+
+def test_running_counts_compact_while_streaming(spark):
+    from stride.streaming.outputs import VersionedTable
+    folder = str(data_dir() / "sf0.01")
+    drops, work = _split_records(spark, folder)
+    table = VersionedTable(f"{work}/counts", ["employee_id"])
+    stream = read_file_changes(spark, f"{drops}/*", max_files_per_trigger=1)
+    jobs.start_live_counts(stream, table, f"{work}/ck", available_now=True, compact_every=1).awaitTermination()
+    assert glob.glob(f"{table.snapshot_root}/upto=*"), "at least one snapshot was written"
+    expected = streams.live_activity_counts_stream(spark, folder)
+    current = table.current(spark, "employee_id long, created_count long")
+    assert normalise(spark_rows(current)) == normalise(spark_rows(expected))
