@@ -33,6 +33,16 @@ def route_distances(route_responses: DataFrame) -> DataFrame:
     return route_responses.select("home_address", route_distance_km(F.col("response")).alias("distance_km"))
 
 
+def latest_routes(route_responses: DataFrame) -> DataFrame:
+    """One route per address: the newest lookup, so a repeated lookup never duplicates HR rows.
+
+    The aggregate is hash-partitioned on the address, which is the
+    partitioning the following join needs, so it adds no shuffle.
+    """
+    newest = F.max_by(F.struct(route_distance_km(F.col("response")).alias("distance_km")), F.col("requested_at"))
+    return route_responses.groupBy("home_address").agg(newest.alias("_r")).select("home_address", "_r.distance_km")
+
+
 def routed_commuters(employees: DataFrame, route_responses: DataFrame,
                      rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Active HR rows with ``distance_km``, ``limit_km`` and the lookup outcome.
@@ -41,7 +51,7 @@ def routed_commuters(employees: DataFrame, route_responses: DataFrame,
     ``anomaly`` (distance strictly over the limit) and ``unresolved``
     (distance unknown). A null address never matches a lookup.
     """
-    routes = route_distances(route_responses).withColumn("looked_up", F.lit(True))
+    routes = latest_routes(route_responses).withColumn("looked_up", F.lit(True))
     active = active_commuters(employees, rules)
     joined = active.join(routes, "home_address", "left")
     limit = limit_km_for(F.col("commute_mode"), rules)
@@ -59,7 +69,7 @@ def with_audit_flag(employees: DataFrame, route_responses: DataFrame, flag_col:
     One left join of the HR rows with the route of their exact address;
     unresolved routes and other modes are not flagged.
     """
-    routes = route_distances(route_responses)
+    routes = latest_routes(route_responses)
     joined = employees.join(routes, "home_address", "left")
     flagged = F.coalesce(F.col("distance_km") > limit_km_for(F.col("commute_mode"), rules), F.lit(False))
     return joined.withColumn(flag_col, flagged).drop("distance_km")

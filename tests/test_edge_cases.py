@@ -74,10 +74,13 @@ def test_commute_thresholds_and_unresolved_reasons(spark):
     def route(m):
         return json.dumps({"rows": [{"elements": [{"distance": {"value": m}, "status": "OK"}]}]})
 
+    asked = datetime(2026, 11, 2, 8)
+    older = datetime(2025, 1, 1, 8)
     routes = spark.createDataFrame([
-        ("a1", route(15000)), ("a2", route(15001)), ("a3", route(25000)), ("a4", route(26000)),
-        ("broken", '{"rows": [{"elements": [{"status": "NOT_FOUND"}'), ("empty", '{"rows": []}'),
-    ], "home_address string, response string")
+        ("a1", asked, route(15000)), ("a2", asked, route(15001)), ("a3", asked, route(25000)),
+        ("a4", asked, route(26000)), ("a4", older, route(1000)),
+        ("broken", asked, '{"rows": [{"elements": [{"status": "NOT_FOUND"}'), ("empty", asked, '{"rows": []}'),
+    ], "home_address string, requested_at timestamp, response string")
     routed = commute.routed_commuters(employees, routes)
     messages = {r.employee_id: r.message for r in commute.anomaly_messages(routed).collect()}
     assert messages == {
@@ -163,7 +166,7 @@ def test_empty_inputs_give_empty_or_zero_results(spark):
     employees = spark.createDataFrame([], EMPLOYEE_SCHEMA)
     acts = spark.createDataFrame([], ACTIVITY_SCHEMA)
     assert benefits.benefits_report(employees, acts).count() == 0
-    routes = spark.createDataFrame([], "home_address string, response string")
+    routes = spark.createDataFrame([], "home_address string, requested_at timestamp, response string")
     summary = commute.audit_summary(commute.routed_commuters(employees, routes)).first()
     assert (summary.active_commuters, summary.anomalies, summary.all_clear) == (0, 0, True)
 
