@@ -111,25 +111,30 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], start: Column | i
                            id_col: str = "activity_id") -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` without a global window.
 
-    Rows are range-partitioned on the order; each range partition numbers
-    its rows locally, and the offset of a partition is the running total of
-    the sizes of the partitions before it. That table has one row per
-    partition, so broadcasting it is bounded by the partition count. Ties
-    beyond ``order`` are broken on every column, which keeps the numbering
-    identical when a lost task is recomputed.
+    Rows are range-partitioned on the order and sorted within each
+    partition; a row's position inside its partition comes from
+    ``monotonically_increasing_id`` (partition index in the high bits,
+    position in the low 33), so numbering needs no further shuffle. The
+    offset of a partition is the running total of the sizes of the
+    partitions before it; that table has one row per partition, so
+    broadcasting it is bounded by the partition count. Ties beyond ``order``
+    are broken on every column, which keeps the numbering identical when a
+    lost task is recomputed.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = list(order) + [F.col(c).asc_nulls_last() for c in df.columns]
-    ranged = df.repartitionByRange(n, *full_order).withColumn("_part", F.spark_partition_id())
+    part = F.spark_partition_id().cast("long")
+    ranged = (df.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
+              .withColumn("_part", part)
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part").orderBy(*full_order)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
     numbered = ranged.join(F.broadcast(offsets), "_part") \
-        .withColumn(id_col, (start_col + F.col("_offset") + F.row_number().over(local)).cast("long"))
-    return numbered.drop("_part", "_offset")
+        .withColumn(id_col, (start_col + F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long"))
+    return numbered.drop("_part", "_pos", "_offset")
 
 
 def max_activity_id(activities: DataFrame) -> int:
