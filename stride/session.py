@@ -19,9 +19,12 @@ def build_session(app_name: str = "stride", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on and the UI off.
 
-    ``shuffle_partitions`` should be sized so that one shuffle partition
-    holds roughly 100-200 MB at the target scale; adaptive execution then
-    coalesces small partitions and splits skewed ones at run time.
+    ``shuffle_partitions`` is the upper bound of shuffle parallelism: size it
+    so one partition holds about 128 MB of the largest shuffle at the target
+    scale (for 100 TB of activities, tens of thousands). Adaptive execution
+    then coalesces partitions towards the advisory size below and splits
+    skewed ones, so small inputs do not pay for the large setting. Scans
+    split files into pieces of at most ``spark.sql.files.maxPartitionBytes``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +34,8 @@ def build_session(app_name: str = "stride", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",

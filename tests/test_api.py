@@ -80,3 +80,17 @@ def test_results_do_not_depend_on_session_time_zone(spark):
             assert sum(a.values()) == sum(b.values())
         else:
             assert a == b, job.__name__
+
+
+def test_command_line_exports_the_report(tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+    root = Path(__file__).resolve().parents[1]
+    out = tmp_path / "report"
+    done = subprocess.run([sys.executable, "-m", "stride", "--shuffle-partitions", "4", "report",
+                           str(data_dir() / "sf0.001"), str(out), "--single-file"],
+                          cwd=root, capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    files = list(out.glob("*.csv"))
+    assert len(files) == 1 and files[0].read_text(encoding="utf-8").startswith("ID_salarié,Nom,")
