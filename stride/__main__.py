@@ -56,6 +56,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     args = _parser().parse_args(argv)
     spark = build_session("stride-" + args.job, shuffle_partitions=args.shuffle_partitions)
     if args.job == "report":

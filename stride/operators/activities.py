@@ -38,6 +38,7 @@ def datetimes_to_text(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Da
 
 
 def monthly_activity_counts(activities: DataFrame) -> DataFrame:
+    """Activities per employee id per calendar month of their start."""
     return activities.groupBy("employee_id", month_start().alias("month")) \
         .agg(F.count(F.lit(1)).alias("activity_count"))
 
@@ -133,6 +134,7 @@ def declared_athletes(declarations: DataFrame) -> DataFrame:
 
 
 def athletes_without_activities(declarations: DataFrame, activities: DataFrame) -> DataFrame:
+    """Employee ids with a declared sport and no activity row (ids absent from HR included)."""
     athletes = declared_athletes(declarations).select("employee_id").distinct()
     return athletes.join(active_employee_ids(activities), "employee_id", "left_anti")
 

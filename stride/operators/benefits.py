@@ -78,11 +78,13 @@ def attach_activity_stats(employees: DataFrame, counts: DataFrame,
 
 def employee_activity_stats(employees: DataFrame, activities: DataFrame,
                             rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Activity count and wellness days per HR row, zero without activity."""
     stats = attach_activity_stats(employees, activity_counts(activities), rules)
     return stats.select("source_file", "source_row", "employee_id", "activity_count", "wellness_days")
 
 
 def with_commute_bonus(employees: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """HR rows with their ``commute_bonus`` column."""
     return employees.withColumn(
         "commute_bonus", commute_bonus_for(F.col("commute_mode"), F.col("gross_salary"), rules))
 

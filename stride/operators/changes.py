@@ -33,6 +33,7 @@ def created_events(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
 
 
 def created_activity_events(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Created records with their five notified fields."""
     return created_events(raw, rules).select("partition", "offset", *EVENT_FIELDS)
 
 
@@ -44,11 +45,13 @@ def change_dead_letters(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> D
 
 
 def change_event_status_counts(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Records of the activity topic per status."""
     return decode_changes(raw, rules).groupBy("status").agg(F.count(F.lit(1)).alias("records"))
 
 
 def named_change_events(raw: DataFrame, employees: DataFrame,
                         rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Created records with the employee's display name or the unknown-employee label."""
     named = attach_names(created_events(raw, rules), employee_directory(employees))
     return named.select("partition", "offset", "employee_id", "display_name")
 

@@ -24,6 +24,7 @@ def active_commuters(employees: DataFrame, rules: SchemeRules = DEFAULT_RULES) -
 
 
 def limit_km_for(mode: Column, rules: SchemeRules = DEFAULT_RULES) -> Column:
+    """Strict distance limit, in kilometres, of a rewarded commute mode (null for others)."""
     return F.when(mode == rules.walking_label, F.lit(rules.walking_limit_km)) \
         .when(mode == rules.cycling_label, F.lit(rules.cycling_limit_km)).cast("int")
 
@@ -77,6 +78,7 @@ def with_audit_flag(employees: DataFrame, route_responses: DataFrame, flag_col:
 
 def commuter_routes(employees: DataFrame, route_responses: DataFrame,
                     rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Rewarded commuters with the route distance of their exact home address."""
     return routed_commuters(employees, route_responses, rules).select(
         "source_file", "source_row", "employee_id", "commute_mode", "home_address", "distance_km")
 

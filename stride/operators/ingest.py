@@ -138,6 +138,7 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], start: Column | i
 
 
 def max_activity_id(activities: DataFrame) -> int:
+    """Greatest activity id of the table, 0 for an empty table."""
     row = activities.agg(F.max("activity_id").alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
 
@@ -155,10 +156,12 @@ def assign_activity_ids(batch: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def accepted_rows(labelled: DataFrame) -> DataFrame:
+    """Labelled rows that break no constraint, without the label."""
     return labelled.filter(F.size("violations") == 0).drop("violations")
 
 
 def rejected_rows(labelled: DataFrame) -> DataFrame:
+    """Labelled rows that break at least one constraint, with their violations."""
     return labelled.filter(F.size("violations") > 0)
 
 

@@ -71,6 +71,7 @@ def start_time(seed: int, row: Column, as_of: datetime) -> Column:
 
 
 def synthetic_start_times(spark: SparkSession, n: int, as_of: datetime, seed: int) -> DataFrame:
+    """``n`` reproducible start times over the year before ``as_of``."""
     return draws(spark, n).select("draw", start_time(seed, F.col("draw"), as_of).alias("started_at"))
 
 
@@ -97,6 +98,7 @@ def activity_measures(seed: int, row: Column) -> list[Column]:
 
 
 def synthetic_activities(spark: SparkSession, n: int, seed: int) -> DataFrame:
+    """``n`` reproducible sports, distances, durations and comments."""
     return draws(spark, n).select("draw", *activity_measures(seed, F.col("draw")))
 
 

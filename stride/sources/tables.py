@@ -21,6 +21,7 @@ TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of one table of the folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -30,4 +31,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Several tables of the folder, in the order named."""
     return [read_table(spark, folder, n) for n in names]
