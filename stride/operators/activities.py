@@ -111,9 +111,14 @@ def activity_display_metrics(activities: DataFrame) -> DataFrame:
 
 
 def orphan_activities(activities: DataFrame, employees: DataFrame) -> DataFrame:
-    """Activities whose employee id is on no HR row (the report drops them)."""
+    """Activities whose employee id is on no HR row (the report drops them).
+
+    Employees holding a large share of the activities are spread over
+    several tasks (they are HR employees, so their rows all drop out).
+    """
+    from stride.operators.skew import salted_join
     hr_ids = employees.select("employee_id").distinct()
-    return activities.join(hr_ids, "employee_id", "left_anti").select(*ACTIVITY_COLUMNS)
+    return salted_join(activities, hr_ids, "employee_id", "left_anti", ["activity_id"]).select(*ACTIVITY_COLUMNS)
 
 
 def active_employee_ids(activities: DataFrame) -> DataFrame:

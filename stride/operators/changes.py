@@ -52,14 +52,16 @@ def change_event_status_counts(raw: DataFrame, rules: SchemeRules = DEFAULT_RULE
 def named_change_events(raw: DataFrame, employees: DataFrame,
                         rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Created records with the employee's display name or the unknown-employee label."""
-    named = attach_names(created_events(raw, rules), employee_directory(employees))
+    named = attach_names(created_events(raw, rules), employee_directory(employees),
+                         salt_cols=["topic", "partition", "offset"])
     return named.select("partition", "offset", "employee_id", "display_name")
 
 
 def change_notifications_outbox(raw: DataFrame, employees: DataFrame,
                                 rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Outbox rows keyed by the full record identity (topic, partition, offset)."""
-    named = attach_names(created_events(raw, rules), employee_directory(employees))
+    named = attach_names(created_events(raw, rules), employee_directory(employees),
+                         salt_cols=["topic", "partition", "offset"])
     return with_notification_text(named).select(
         "topic", "partition", "offset", "employee_id", "text", webhook_payload(F.col("text")).alias("payload"))
 

@@ -1,0 +1,47 @@
+"""Joining a large table with one row per key when a few keys hold much of it.
+
+A sort-merge join sends every row of a key to one task; if one employee
+holds a third of all activities, one task does a third of the work. Hot
+keys are those holding at least ``share`` of the rows, so there are at most
+``1 / share`` of them and their list can be broadcast. Rows of a hot key are
+spread over ``salts`` sub-keys by a hash of their own identity, and only the
+hot keys' rows on the small side are replicated once per sub-key.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_SHARE = 0.01
+SALTS = 32
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Keys holding at least ``share`` of the rows (at most ``1 / share`` keys).
+
+    The per-key counts are a partial aggregate; only the total comes back
+    to the driver.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    threshold = max(int(math.ceil(share * total)), 1)
+    return counts.filter(F.col("_n") >= threshold).select(key)
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, salt_cols: list[str],
+                share: float = HOT_SHARE, salts: int = SALTS) -> DataFrame:
+    """``big.join(small, key, how)`` with the hot keys of ``big`` spread over ``salts`` tasks.
+
+    ``small`` must hold at most one row per key for inner and left joins.
+    ``salt_cols`` identify a row of ``big`` (for example its id), so a row
+    always gets the same sub-key when a lost task is recomputed.
+    """
+    hot = F.broadcast(hot_keys(big, key, share).withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    salted_big = big.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
