@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stride.operators.benefits import wellness_days_for
 from stride.rules import DEFAULT_RULES, SchemeRules
+from stride.sources.tables import footer_max
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
@@ -137,21 +138,34 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], start: Column | i
     return numbered.drop("_part", "_pos", "_offset")
 
 
-def max_activity_id(activities: DataFrame) -> int:
-    """Greatest activity id of the table, 0 for an empty table."""
+def max_activity_id(activities: DataFrame, path: str | None = None) -> int:
+    """Greatest activity id of the table, 0 for an empty table.
+
+    With ``path``, the Parquet files ``activities`` was read from (without
+    a filter), the maximum comes from the files' footer statistics instead
+    of a scan of the id column. If any file lacks usable statistics, the
+    column is scanned; the scan raises any error that is not about them.
+    """
+    if path is not None:
+        try:
+            found = footer_max(activities.sparkSession, path, "activity_id")
+            return int(found) if found is not None else 0
+        except Exception:
+            pass
     row = activities.agg(F.max("activity_id").alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
 
 
-def assign_activity_ids(batch: DataFrame, activities: DataFrame) -> DataFrame:
+def assign_activity_ids(batch: DataFrame, activities: DataFrame, path: str | None = None) -> DataFrame:
     """Batch rows without an id get consecutive ids after the table's maximum.
 
     Order: ``received_at``, ``upload_file``, ``started_at``, ``employee_id``,
-    nulls last.
+    nulls last. ``path`` is the table's location, if known (see
+    ``max_activity_id``).
     """
     todo = batch.filter(F.col("activity_id").isNull()).drop("activity_id")
     order = [F.col(c).asc_nulls_last() for c in BATCH_ORDER]
-    numbered = assign_consecutive_ids(todo, order, max_activity_id(activities))
+    numbered = assign_consecutive_ids(todo, order, max_activity_id(activities, path))
     return numbered.select("activity_id", *[c for c in batch.columns if c != "activity_id"])
 
 
@@ -165,18 +179,19 @@ def rejected_rows(labelled: DataFrame) -> DataFrame:
     return labelled.filter(F.size("violations") > 0)
 
 
-def prepare_ingest(batch: DataFrame, activities: DataFrame,
-                   rules: SchemeRules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
+def prepare_ingest(batch: DataFrame, activities: DataFrame, rules: SchemeRules = DEFAULT_RULES,
+                   path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Split a batch into (rows to append with ids, rejected rows with violations).
 
     Given ids are kept; new ids start above both the table's maximum and
-    every id in the batch, so they never collide.
+    every id in the batch, so they never collide. ``path`` is the table's
+    location, if known (see ``max_activity_id``).
     """
     bounds = batch_id_bounds(batch)
     labelled = label_violations(batch, activities, rules, bounds)
     accepted = accepted_rows(labelled)
     given_max = bounds[1]
-    start = max(max_activity_id(activities), int(given_max) if given_max is not None else 0)
+    start = max(max_activity_id(activities, path), int(given_max) if given_max is not None else 0)
     with_id = accepted.filter(F.col("activity_id").isNotNull())
     todo = accepted.filter(F.col("activity_id").isNull()).drop("activity_id")
     order = [F.col(c).asc_nulls_last() for c in BATCH_ORDER]

@@ -12,7 +12,7 @@ from stride.operators.benefits import wellness_days_for
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import AppendFailed, append_parquet
 from stride.session import new_work_dir
-from stride.sources.tables import read_table
+from stride.sources.tables import read_table, table_path
 
 # Hash buckets of the stored per-employee counts table; one folder each.
 COUNT_BUCKETS = 64
@@ -32,7 +32,7 @@ def activity_contract_summary(spark: SparkSession, folder: str, rules: SchemeRul
 def assign_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive ids after the table's maximum for batch rows without one."""
     return ops.assign_activity_ids(read_table(spark, folder, "activity_inserts"),
-                                   read_table(spark, folder, "activities"))
+                                   read_table(spark, folder, "activities"), table_path(folder, "activities"))
 
 
 def activity_ingest(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
@@ -42,7 +42,8 @@ def activity_ingest(spark: SparkSession, folder: str, rules: SchemeRules = DEFAU
     ``folder`` are only read (``ingest_batch`` performs the append itself).
     """
     rows, rejected = ops.prepare_ingest(read_table(spark, folder, "activity_inserts"),
-                                        read_table(spark, folder, "activities"), rules)
+                                        read_table(spark, folder, "activities"), rules,
+                                        table_path(folder, "activities"))
     rejected.write.mode("overwrite").parquet(f"{new_work_dir(spark, 'quarantine')}/rejected")
     return rows
 
@@ -56,7 +57,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, activities_path: str, qu
     the append fails. Returns the appended rows.
     """
     activities = spark.read.parquet(activities_path)
-    rows, rejected = ops.prepare_ingest(batch, activities, rules)
+    rows, rejected = ops.prepare_ingest(batch, activities, rules, activities_path)
     rows, rejected = rows.checkpoint(), rejected.checkpoint()
     rejected.write.mode("append").parquet(quarantine_path)
     append_parquet(rows, activities_path)
@@ -84,7 +85,7 @@ def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now:
     given = stamped.filter(F.col("activity_id").isNotNull())
     todo = stamped.filter(F.col("activity_id").isNull()).drop("activity_id")
     numbered = ops.assign_consecutive_ids(todo, [F.col("employee_id").asc_nulls_last()],
-                                          ops.max_activity_id(activities))
+                                          ops.max_activity_id(activities, activities_path))
     rows = given.unionByName(numbered).select(*ops.as_table_rows()).checkpoint()
     append_parquet(rows, activities_path)
 

@@ -10,7 +10,7 @@ from stride.operators import ingest as ingest_ops
 from stride.operators import synthetic as ops
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import AppendFailed, append_parquet
-from stride.sources.tables import read_table
+from stride.sources.tables import read_table, table_path
 
 # Default parameters: a fixed reference time and seed make runs repeatable;
 # the default size is one wellness threshold's worth of rows per pool entry,
@@ -64,7 +64,7 @@ def activity_history(spark: SparkSession, folder: str, n: int | None = None,
     """
     pool = _pool(spark, folder)
     activities = read_table(spark, folder, "activities")
-    first_id = ingest_ops.max_activity_id(activities) + 1
+    first_id = ingest_ops.max_activity_id(activities, table_path(folder, "activities")) + 1
     rows = ops.generate_history(spark, pool, _default_n(pool, n), as_of, seed, first_id).checkpoint()
     ingest_ops.require_valid(ingest_ops.label_violations(rows, activities, rules))
     return rows
@@ -80,7 +80,7 @@ def load_activity_history(spark: SparkSession, declarations: DataFrame, employee
     """
     activities = spark.read.parquet(activities_path)
     pool = ops.sampling_pool(declarations, employees)
-    first_id = ingest_ops.max_activity_id(activities) + 1
+    first_id = ingest_ops.max_activity_id(activities, activities_path) + 1
     rows = ops.generate_history(spark, pool, n, as_of, seed, first_id).checkpoint()
     ingest_ops.require_valid(ingest_ops.label_violations(rows, activities, rules))
     append_parquet(rows, activities_path)

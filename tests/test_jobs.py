@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from stride.plans import activities, benefits, ingest, synthetic
 from stride.sinks.delivery import deliver_and_log
 from stride.sinks.files import AppendFailed
-from stride.sources.tables import read_table
+from stride.operators.ingest import max_activity_id
+from stride.sources.tables import footer_max, read_table
 from tests.conftest import data_dir
 
 
@@ -39,6 +40,23 @@ def test_ingest_batch_quarantines_and_appends(spark):
     assert rejected.filter(F.size("violations") == 0).count() == 0
 
 
+def test_max_id_from_footers_matches_the_scan(spark):
+    folder = str(data_dir() / "sf0.01")
+    target = tempfile.mkdtemp(prefix="ids-") + "/table"
+    read_table(spark, folder, "activities").repartition(5).write.parquet(target)
+    scanned = spark.read.parquet(target).agg(F.max("activity_id")).first()[0]
+    assert footer_max(spark, target, "activity_id") == scanned
+    assert max_activity_id(spark.read.parquet(target), target) == scanned
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+    # A file whose ids are all null has no min/max statistics; the scan answers.
+    spark.createDataFrame([(None, 1), (None, 2)], "activity_id long, x int") \
+        .write.mode("append").parquet(target + "-nulls")
+    spark.createDataFrame([(7, 1)], "activity_id long, x int").write.mode("append").parquet(target + "-nulls")
+    assert max_activity_id(spark.read.parquet(target + "-nulls"), target + "-nulls") == 7
+    spark.createDataFrame([], "activity_id long, x int").write.parquet(target + "-empty")
+    assert max_activity_id(spark.read.parquet(target + "-empty"), target + "-empty") == 0
+
+
 def test_ingest_new_ids_are_above_every_existing_and_given_id(spark):
     folder = str(data_dir() / "sf0.01")
     rows = ingest.activity_ingest(spark, folder)
