@@ -1,0 +1,62 @@
+"""Salted joins give exactly the rows of the plain join, hot keys included."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from stride.operators.skew import hot_keys, salted_join
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda row: tuple((v is not None, v if v is not None else 0) for v in row))
+
+
+@pytest.fixture(scope="module")
+def skewed(spark):
+    # Made-up rows: employee 1 holds half of them, some have no employee,
+    # some name an employee missing on the small side, and rows repeat.
+    big_rows = [(i, 1, f"a{i % 7}") for i in range(300)]
+    big_rows += [(300 + i, 2 + i % 20, f"b{i % 3}") for i in range(260)]
+    big_rows += [(600 + i, None, "n") for i in range(30)]
+    big_rows += [(700 + i, 99, "x") for i in range(10)]
+    big_rows += [(5, 1, "a5"), (5, 1, "a5")]
+    big = spark.createDataFrame(big_rows, "id long, employee_id long, note string")
+    small = spark.createDataFrame([(k, f"name{k}") for k in range(1, 15)] + [(None, "nobody")],
+                                  "employee_id long, name string")
+    return big, small
+
+
+def test_hot_keys_are_those_holding_the_share(skewed):
+    big, _ = skewed
+    assert sorted(r[0] for r in hot_keys(big, "employee_id", 0.25).collect()) == [1]
+    assert hot_keys(big, "employee_id", 0.9).count() == 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "left_semi"])
+def test_salted_join_matches_the_plain_join(skewed, how):
+    big, small = skewed
+    expected = big.join(small, "employee_id", how)
+    salted = salted_join(big, small, "employee_id", how, ["id"], share=0.05, salts=8)
+    assert salted.columns == expected.columns
+    assert _rows(salted) == _rows(expected)
+
+
+def test_hot_rows_spread_over_several_tasks(spark, skewed):
+    # Tiny inputs would be broadcast or merged into one partition; a shuffle
+    # join over every shuffle partition shows where the hot rows go.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        big, small = skewed
+        joined = salted_join(big, small, "employee_id", "inner", ["id"], share=0.05, salts=8)
+        tasks = joined.filter(F.col("employee_id") == 1) \
+            .select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert tasks > 1
