@@ -35,6 +35,20 @@ def simulated_transport() -> Transport:
     return post
 
 
+def webhook_request(url: str, payload: str, record: tuple):
+    """The POST of one JSON body, keyed by the record's (topic, partition, offset).
+
+    The ``Idempotency-Key`` header is the same on every attempt for a
+    record, so a receiver that honours it drops the repeat a retried task
+    may post.
+    """
+    import urllib.request
+    topic, partition, offset = record
+    return urllib.request.Request(url, data=payload.encode("utf-8"), method="POST",
+                                  headers={"Content-Type": "application/json",
+                                           "Idempotency-Key": f"{topic}/{partition}/{offset}"})
+
+
 def webhook_transport_factory(url: str, timeout_s: float = 10.0) -> Callable[[], Transport]:
     """A factory of HTTP transports posting JSON bodies to ``url``.
 
@@ -46,8 +60,7 @@ def webhook_transport_factory(url: str, timeout_s: float = 10.0) -> Callable[[],
         import urllib.request
 
         def post(payload: str, record: tuple) -> tuple:
-            request = urllib.request.Request(url, data=payload.encode("utf-8"), method="POST",
-                                             headers={"Content-Type": "application/json"})
+            request = webhook_request(url, payload, record)
             try:
                 with urllib.request.urlopen(request, timeout=timeout_s) as response:
                     code = response.status

@@ -94,3 +94,13 @@ def test_command_line_exports_the_report(tmp_path):
     assert done.returncode == 0, done.stderr[-2000:]
     files = list(out.glob("*.csv"))
     assert len(files) == 1 and files[0].read_text(encoding="utf-8").startswith("ID_salarié,Nom,")
+
+
+def test_webhook_posts_carry_the_record_key():
+    from stride.sinks.delivery import webhook_request
+    request = webhook_request("http://chat.invalid/hook", '{"text": "hi"}', ("activities", 3, 41))
+    again = webhook_request("http://chat.invalid/hook", '{"text": "hi"}', ("activities", 3, 41))
+    assert request.get_method() == "POST"
+    assert request.data == b'{"text": "hi"}'
+    assert request.get_header("Content-type") == "application/json"
+    assert request.get_header("Idempotency-key") == "activities/3/41" == again.get_header("Idempotency-key")
