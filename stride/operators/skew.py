@@ -37,7 +37,10 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str, salt_cols:
 
     ``small`` must hold at most one row per key for inner and left joins.
     ``salt_cols`` identify a row of ``big`` (for example its id), so a row
-    always gets the same sub-key when a lost task is recomputed.
+    always gets the same sub-key when a lost task is recomputed. Identical
+    copies of one row share a sub-key; a hot group made of copies is left
+    to adaptive execution, which splits an oversized partition of ``big``
+    over several tasks.
     """
     hot = F.broadcast(hot_keys(big, key, share).withColumn("_hot", F.lit(True)))
     salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*salt_cols), F.lit(salts))).otherwise(F.lit(0)).cast("int")
