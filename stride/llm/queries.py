@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stride.llm.mixing import mix_sources
+from stride.llm.simhash import near_duplicates
 from stride.sources.tables import read_table
 
 
@@ -15,3 +16,9 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     weight = F.element_at(F.array(F.lit(3), F.lit(1), F.lit(2)), (F.col("position") % 3 + 1).cast("int"))
     return mix_sources(docs, weight, share=1.5, most=2.0).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of each document: SimHash of four-word shingles, linked at four or fewer differing bits."""
+    groups = near_duplicates(read_table(spark, folder, "documents"), words=4, distance=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
