@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stride.llm.language import predicted_language, train_language_model
 from stride.llm.mixing import mix_sources
+from stride.llm.quality import fit_votes, measures, verdicts
 from stride.llm.simhash import near_duplicates
+from stride.session import shared_root
 from stride.sources.tables import read_table
 
 
@@ -22,3 +25,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of each document: SimHash of four-word shingles, linked at four or fewer differing bits."""
     groups = near_duplicates(read_table(spark, folder, "documents"), words=4, distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest is held out to measure accuracy."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_language_model(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), predicted_language(F.col("text"), model).alias("p"))
+            .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.rejected"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts behind the quality rules for every document, and whether their votes keep it."""
+    shared_root(spark)
+    docs = read_table(spark, folder, "documents")
+    measured = docs.select("doc_id", measures(F.col("text")).alias("measured")).checkpoint()
+    return verdicts(measured, fit_votes(measured)).select(
+        "doc_id", "measured.n_words", "measured.word_chars", "measured.n_symbols", "measured.n_dup_lines",
+        "measured.n_repeat_words", "base_failed", "kept", "probability")
