@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stride.llm.language import predicted_language, train_language_model
 from stride.llm.mixing import mix_sources
 from stride.llm.quality import fit_votes, measures, verdicts
+from stride.llm.shards import hilbert_shards
 from stride.llm.simhash import near_duplicates
+from stride.llm.token_counts import read_vocabulary, token_count
+from stride.llm.url_rules import ALLOW, BLOCK, UrlRules, judged, url_host, url_path
 from stride.session import shared_root
 from stride.sources.tables import read_table
 
+#: Hosts and paths to leave out, and exceptions from them.
+URL_RULES = [("net/", BLOCK), ("example.net/en/", ALLOW), ("example.com/de/", BLOCK), ("org/fr/", ALLOW)]
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram model of a public vocabulary, to size a corpus before tokenizing it."""
+    docs = read_table(spark, folder, "documents")
+    vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return docs.select("doc_id", token_count(F.col("text"), vocabulary).alias("n_tokens"))
+
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document: sources weigh 3, 1 and 2 in turn and share 150% of all words."""
@@ -44,3 +64,22 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts(measured, fit_votes(measured)).select(
         "doc_id", "measured.n_words", "measured.word_chars", "measured.n_symbols", "measured.n_dup_lines",
         "measured.n_repeat_words", "base_failed", "kept", "probability")
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL lists allow or block each page, and by which rule; pages without a rule are allowed."""
+    pages = read_table(spark, folder, "pages").select(
+        "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    return (pages.withColumn("judged", judged(F.col("host"), F.col("path"), UrlRules(URL_RULES)))
+            .select("page_id", "host", "path", "judged.rule", "judged.verdict"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 24 shards of equal counts, which keep language, source and length together."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        "lang", "source", F.length(text).alias("chars"))
+    return hilbert_shards(docs, ["lang", "source", "chars"], shards=24).select(
+        "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"), "row.lang", "row.source", "row.chars")
