@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stride.llm.language import predicted_language, train_language_model
 from stride.llm.mixing import mix_sources
+from stride.llm.packing import pack_documents, read_byte_pairs
 from stride.llm.quality import fit_votes, measures, verdicts
 from stride.llm.shards import hilbert_shards
 from stride.llm.simhash import near_duplicates
@@ -83,3 +84,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return hilbert_shards(docs, ["lang", "source", "chars"], shards=24).select(
         "row.doc_id", "row.size", "row.text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "row.lang", "row.source", "row.chars")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens in sequences of 1024, each filled with documents that share its rare terms."""
+    return pack_documents(read_table(spark, folder, "documents"), read_byte_pairs(tokenizer_file("byte_bpe_50k.json")))
