@@ -72,9 +72,12 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, key: str
     numbers = [ordered_number(F.col(f"`{d}`"), kinds[d]) for d in dimensions]
     steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     cuts = rows.agg(*[F.percentile_approx(n, steps, 1000).alias(f"d{i}") for i, n in enumerate(numbers)]).first()
-    # A value's range is the number of distinct cuts up to it.
-    cells = [F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(own))]), lambda c, n=n: c <= n)) if own else F.lit(0)
-             for own, n in zip(cuts, numbers)]
+
+    def range_of(number: Column, own: list | None) -> Column:
+        """The number of distinct cuts up to a value."""
+        return F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(own))]), lambda c: c <= number)) if own else F.lit(0)
+
+    cells = [range_of(number, own) for number, own in zip(numbers, cuts)]
 
     @F.pandas_udf("int")
     def along_curve(cell: pd.DataFrame) -> pd.Series:
