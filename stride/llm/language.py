@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
+
 DIMENSIONS = 4096
 NGRAMS = (1, 2, 3)
 
@@ -103,6 +105,7 @@ def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int =
     text is rejected. A table without labels gives a model that knows no
     language.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     seen = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not seen:

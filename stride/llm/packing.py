@@ -20,13 +20,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
 from stride.session import shared_root
 
 #: The split of texts before byte-pair merges that the vocabulary was made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Parts of texts whose ids a task remembers: about 100 MB.
-MAX_PARTS = 400_000
+#: Parts of texts whose ids a task remembers: about 50 MB.
+MAX_PARTS = 200_000
 
 #: Rests of documents in one shard, on average.
 SHARD = 4096
@@ -210,6 +211,7 @@ def pack_documents(docs: DataFrame, vocabulary: dict, length: int = 1024, end: i
     """
     spark = docs.sparkSession
     shared_root(spark)
+    bound_batches(spark)
     # Tokenizing is the costly part: its result is kept for the term weights and for packing.
     pieces = cut_documents(docs, vocabulary, length, end).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
     whole = pieces.where("ids is null").select(

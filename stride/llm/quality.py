@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
+
 SYMBOLS = b"#*$%&|<>"
 
 #: Bytes of letters and digits: those of ASCII and all beyond it.
@@ -152,5 +154,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     decide, which costs less than moving them. Null and short texts go;
     repeated rows stay or go together; an empty table stays empty.
     """
+    bound_batches(docs.sparkSession)
     measured = docs.select(F.struct("*").alias("doc"), measures(F.col("text")).alias("measured"))
     return verdicts(measured, fit_votes(measured)).where("kept").select("doc.*")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
 from stride.llm.language import predicted_language, train_language_model
 from stride.llm.mixing import mix_sources
 from stride.llm.packing import pack_documents, read_byte_pairs
@@ -29,6 +30,7 @@ def tokenizer_file(name: str) -> str:
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram model of a public vocabulary, to size a corpus before tokenizing it."""
+    bound_batches(spark)
     docs = read_table(spark, folder, "documents")
     vocabulary = read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
     return docs.select("doc_id", token_count(F.col("text"), vocabulary).alias("n_tokens"))
@@ -60,6 +62,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules for every document, and whether their votes keep it."""
     shared_root(spark)
+    bound_batches(spark)
     docs = read_table(spark, folder, "documents")
     measured = docs.select("doc_id", measures(F.col("text")).alias("measured")).checkpoint()
     return verdicts(measured, fit_votes(measured)).select(

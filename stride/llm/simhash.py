@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
 from stride.session import shared_root
 
 SEED = 42
@@ -207,6 +208,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     ``doc_id`` are grouped, and a group of them alone has none.
     """
     shared_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     hashed = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
     classes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
     links = linked_fingerprints(classes.select("fingerprint"), distance)
