@@ -2,8 +2,8 @@
 
 A change record carries a JSON envelope ``{"payload": {"before", "after",
 "source", "op", "ts_ms"}}`` in its binary value. Decoding is pure column
-work: ``is_valid_utf8`` and ``json_object_keys`` decide whether the value is
-a UTF-8 JSON object, ``from_json`` extracts the envelope, and the raw
+work: a strict parse decides whether the value is a UTF-8 JSON object and
+``after`` an object, ``from_json`` extracts the envelope, and the raw
 ``after`` object is parsed twice, once typed and once with the employee id
 as text, which tells a JSON integer from a quoted or fractional one.
 
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stride.functions.json import is_object, is_one_value, parsed_json
 from stride.rules import DEFAULT_RULES, SchemeRules
-from stride.session import spread_over_cores
 
 TOMBSTONE, MALFORMED, IGNORED, INCOMPLETE, CREATED = (
     "tombstone", "malformed", "ignored", "incomplete", "created")
@@ -72,15 +72,17 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
     """
     text = F.col("value").cast("string")
     envelope = F.from_json(text, ENVELOPE_SCHEMA)
-    records = spread_over_cores(raw.filter(F.col("topic") == F.lit(rules.activity_topic)))
+    records = raw.filter(F.col("topic") == F.lit(rules.activity_topic))
     decoded = (
         records
+        .withColumn("_json", F.when(F.is_valid_utf8(text), parsed_json(text)))
         .select(
             "topic", "partition", "offset", "timestamp", "key", "value",
-            (F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()).alias("_is_object"),
+            (is_one_value(F.col("_json")) & is_object(F.col("_json"))).alias("_is_object"),
+            is_object(F.col("_json"), ".payload.after").alias("_after_is_object"),
             envelope.getField("payload").alias("_payload"),
         )
-        .withColumn("_after_raw", F.col("_payload.after"))
+        .withColumn("_after_raw", F.when(F.col("_after_is_object"), F.col("_payload.after")))
         .withColumn("_after", F.from_json("_after_raw", ROW_IMAGE_SCHEMA))
         .withColumn("_id_text", F.from_json("_after_raw", _EMPLOYEE_ID_AS_TEXT).getField("id_salarie"))
         .withColumn("_before", F.from_json("_payload.before", ROW_IMAGE_SCHEMA))
@@ -116,7 +118,7 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
         distance.alias("distance_m"),
         after.getField("temps_ecoule_s").alias("duration_s"),
         after.getField("commentaire").alias("comment"),
-        F.col("_after_raw").isNotNull().alias("has_after"),
+        F.col("_payload.after").isNotNull().alias("has_after"),
     )
     # The decoded record leaves through a one-row generator: filters on its
     # fields (status, op, ...) then stay above it instead of being pushed

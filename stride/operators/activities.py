@@ -8,7 +8,7 @@ raw activity rows, wherever the report allows it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stride.functions.text import kilometres_text, whole_minutes
@@ -30,10 +30,14 @@ def week_start(ts_col: str = "started_at"):
     return F.date_trunc("week", F.col(ts_col)).cast("date")
 
 
-def datetimes_to_text(df: DataFrame, pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
-    """Every date or timestamp column, found by its type, as text; null stays null."""
+def datetimes_to_text(df: DataFrame) -> DataFrame:
+    """Every date or timestamp column, found by its type, as ``yyyy-MM-dd HH:mm:ss``; null stays null.
+
+    Zone-less values keep their wall clock: formatting them as instants
+    would shift those that the session's zone skips.
+    """
     kinds = ("timestamp", "timestamp_ntz", "date")
-    return df.withColumns({f.name: F.date_format(F.col(f.name), pattern)
+    return df.withColumns({f.name: F.substring(F.col(f.name).cast("timestamp_ntz").cast("string"), 1, 19)
                            for f in df.schema.fields if f.dataType.typeName() in kinds})
 
 
@@ -111,14 +115,23 @@ def activity_display_metrics(activities: DataFrame) -> DataFrame:
 
 
 def orphan_activities(activities: DataFrame, employees: DataFrame) -> DataFrame:
-    """Activities whose employee id is on no HR row (the report drops them).
+    """Activities whose employee id is on no HR row (the report drops them)."""
+    hr_ids = employees.select("employee_id").distinct()
+    return activities.join(hr_ids, "employee_id", "left_anti").select(*ACTIVITY_COLUMNS)
 
-    Employees holding a large share of the activities are spread over
-    several tasks (they are HR employees, so their rows all drop out).
+
+def overlapping_activities(activities: DataFrame) -> DataFrame:
+    """Activities that start before an earlier one of the same employee has ended, with the latest such end.
+
+    An employee's activities are ordered by start, then id. The running
+    maximum of ends needs one sort per employee and keeps one row in memory.
     """
-    from stride.operators.skew import salted_join
-    hr_ids = employees.select("employee_id").distinct()
-    return salted_join(activities, hr_ids, "employee_id", "left_anti", ["activity_id"]).select(*ACTIVITY_COLUMNS)
+    earlier = (Window.partitionBy("employee_id").orderBy("started_at", "activity_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    end = F.timestamp_add("SECOND", F.col("duration_s"), F.col("started_at"))
+    return (activities.select("activity_id", "employee_id", "started_at", end.alias("ends_at"))
+            .withColumn("busy_until", F.max("ends_at").over(earlier))
+            .where("started_at < busy_until").drop("ends_at"))
 
 
 def active_employee_ids(activities: DataFrame) -> DataFrame:

@@ -16,6 +16,9 @@ from stride.functions.text import webhook_payload
 from stride.rules import DEFAULT_RULES, SchemeRules
 
 EVENT_FIELDS = ("employee_id", "sport", "distance_m", "duration_s", "comment")
+MIRROR_SCHEMA = ("activity_id long, version struct<ts_ms: long, timestamp: timestamp, partition: int, offset: long>,"
+                 " deleted boolean, employee_id long, started_at timestamp_ntz, sport string, distance_m int,"
+                 " duration_s int, comment string")
 MIRROR_COLUMNS = ("activity_id", "employee_id", "started_at", "sport", "distance_m", "duration_s", "comment")
 
 
@@ -52,16 +55,14 @@ def change_event_status_counts(raw: DataFrame, rules: SchemeRules = DEFAULT_RULE
 def named_change_events(raw: DataFrame, employees: DataFrame,
                         rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Created records with the employee's display name or the unknown-employee label."""
-    named = attach_names(created_events(raw, rules), employee_directory(employees),
-                         salt_cols=["topic", "partition", "offset"])
+    named = attach_names(created_events(raw, rules), employee_directory(employees))
     return named.select("partition", "offset", "employee_id", "display_name")
 
 
 def change_notifications_outbox(raw: DataFrame, employees: DataFrame,
                                 rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Outbox rows keyed by the full record identity (topic, partition, offset)."""
-    named = attach_names(created_events(raw, rules), employee_directory(employees),
-                         salt_cols=["topic", "partition", "offset"])
+    named = attach_names(created_events(raw, rules), employee_directory(employees))
     return with_notification_text(named).select(
         "topic", "partition", "offset", "employee_id", "text", webhook_payload(F.col("text")).alias("payload"))
 

@@ -7,6 +7,8 @@ one equi-join on the exact address text.
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,28 +152,26 @@ def commute_distance_percentiles(routed: DataFrame, accuracy: int = 10000) -> Da
         .select("commute_mode", "n", F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p90"))
 
 
-def _folded(text: Column) -> Column:
-    """Text without outer white space, under a case-insensitive Unicode collation.
-
-    The ICU collation compares canonically equivalent forms (a precomposed
-    or a decomposed accent) as equal and ignores case, but not accents.
-    """
+def _composed(text: Column, label: str) -> Column:
+    """``text`` in lower case without outer white space, with the accented letters of ``label`` composed."""
     trimmed = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return F.collate(trimmed, "UNICODE_CI")
+    for letter in sorted({c for form in (label.lower(), label.upper()) for c in form}):
+        parts = unicodedata.normalize("NFD", letter)
+        if parts != letter:
+            trimmed = F.replace(trimmed, F.lit(parts), F.lit(letter))
+    return F.lower(trimmed)
 
 
 def commute_label_mismatches(employees: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """HR rows whose mode misses a rewarded label only by case, outer spaces or Unicode form.
 
-    The comparison runs in the JVM with a case-insensitive ICU collation, on
-    rows that are not already an exact label.
+    The comparison runs in the JVM, on rows that are not already an exact label.
     """
     candidates = employees.filter(F.col("commute_mode").isNotNull()
                                   & ~F.col("commute_mode").isin(*rules.rewarded_modes))
-    folded = _folded(F.col("commute_mode"))
     intended = F.lit(None).cast("string")
     for label in reversed(rules.rewarded_modes):
-        intended = F.when(folded == _folded(F.lit(label)), F.lit(label)).otherwise(intended)
+        intended = F.when(_composed(F.col("commute_mode"), label) == label.lower(), F.lit(label)).otherwise(intended)
     return (candidates.withColumn("intended_mode", intended)
             .filter(F.col("intended_mode").isNotNull())
             .select("source_file", "source_row", "employee_id", "commute_mode", "intended_mode"))

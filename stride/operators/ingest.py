@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stride.operators.benefits import wellness_days_for
 from stride.rules import DEFAULT_RULES, SchemeRules
+from stride.session import shared_root
 from stride.sources.tables import footer_max
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -118,17 +119,19 @@ def assign_consecutive_ids(df: DataFrame, order: list[Column], start: Column | i
     position in the low 33), so numbering needs no further shuffle. The
     offset of a partition is the running total of the sizes of the
     partitions before it; that table has one row per partition, so
-    broadcasting it is bounded by the partition count. Ties beyond ``order``
-    are broken on every column, which keeps the numbering identical when a
-    lost task is recomputed.
+    broadcasting it is bounded by the partition count. The partitioned rows
+    are written to the checkpoint folder, because range bounds are sampled
+    and a second computation could cut them elsewhere. Ties beyond ``order``
+    are broken on every column.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     full_order = list(order) + [F.col(c).asc_nulls_last() for c in df.columns]
     part = F.spark_partition_id().cast("long")
     ranged = (df.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
               .withColumn("_part", part)
-              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)))
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)).checkpoint())
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
@@ -144,14 +147,15 @@ def max_activity_id(activities: DataFrame, path: str | None = None) -> int:
     With ``path``, the Parquet files ``activities`` was read from (without
     a filter), the maximum comes from the files' footer statistics instead
     of a scan of the id column. If any file lacks usable statistics, the
-    column is scanned; the scan raises any error that is not about them.
+    column is scanned.
     """
     if path is not None:
         try:
             found = footer_max(activities.sparkSession, path, "activity_id")
             return int(found) if found is not None else 0
-        except Exception:
-            pass
+        except Exception as error:
+            if "No min/max found" not in str(error):
+                raise
     row = activities.agg(F.max("activity_id").alias("m")).first()
     return int(row["m"]) if row and row["m"] is not None else 0
 

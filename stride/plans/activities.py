@@ -114,6 +114,11 @@ def activities_monthly_layout(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(out_path).select(*ops.ACTIVITY_COLUMNS, "month")
 
 
+def overlapping_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities that start while the same employee is still busy with another one."""
+    return ops.overlapping_activities(read_table(spark, folder, "activities"))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names).
 
 MONTHLY_ACTIVITY_COUNTS_SQL = """
@@ -194,3 +199,12 @@ SELECT activity_id, employee_id, started_at, sport, distance_m, duration_s, comm
        strftime(started_at, '%Y-%m') AS month
 FROM activities
 """
+
+OVERLAPPING_ACTIVITIES_SQL = """
+SELECT * FROM (
+  SELECT activity_id, employee_id, started_at,
+         max(started_at + to_seconds(duration_s)) OVER (PARTITION BY employee_id ORDER BY started_at, activity_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+  FROM activities)
+WHERE started_at < busy_until
+"""

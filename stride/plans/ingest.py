@@ -12,10 +12,21 @@ from stride.operators.benefits import wellness_days_for
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import AppendFailed, append_parquet
 from stride.session import new_work_dir
+from stride.streaming.outputs import VersionedTable
 from stride.sources.tables import read_table, table_path
 
-# Hash buckets of the stored per-employee counts table; one folder each.
-COUNT_BUCKETS = 64
+COUNTS_SCHEMA = "employee_id long, activity_count long, wellness_days int"
+
+
+def append_to_new_table(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Append rows to an activity table below the shared folder and return what it then holds.
+
+    The tables of a folder that is only read stay as they are. Raises
+    ``AppendFailed`` if the append fails.
+    """
+    target = f"{new_work_dir(spark, 'activities')}/activities.parquet"
+    append_parquet(rows, target)
+    return spark.read.parquet(target)
 
 
 def activity_contract_violations(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
@@ -36,16 +47,16 @@ def assign_activity_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_ingest(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """Validate the incoming batch, quarantine its bad rows, and return the rows to append with ids.
+    """Validate the incoming batch, quarantine its bad rows, append the rest with ids, and return what was appended.
 
-    The quarantine table is written below the shared folder; the tables of
-    ``folder`` are only read (``ingest_batch`` performs the append itself).
+    Both outputs lie below the shared folder; ``ingest_batch`` appends to a
+    table of your choice.
     """
     rows, rejected = ops.prepare_ingest(read_table(spark, folder, "activity_inserts"),
                                         read_table(spark, folder, "activities"), rules,
                                         table_path(folder, "activities"))
     rejected.write.mode("overwrite").parquet(f"{new_work_dir(spark, 'quarantine')}/rejected")
-    return rows
+    return append_to_new_table(spark, rows)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, activities_path: str, quarantine_path: str,
@@ -65,9 +76,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, activities_path: str, qu
 
 
 def insert_activities_now(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
-    """The incoming batch stamped with one start time fixed for the run."""
+    """The incoming batch, appended with one start time fixed for the run."""
     stamp = now or datetime.now()
-    return ops.stamp_now(read_table(spark, folder, "activity_inserts"), stamp)
+    return append_to_new_table(spark, ops.stamp_now(read_table(spark, folder, "activity_inserts"), stamp))
 
 
 def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now: datetime | None = None,
@@ -76,16 +87,15 @@ def insert_now(spark: SparkSession, batch: DataFrame, activities_path: str, now:
 
     The stamped rows are checked against the table contract first; any
     violation raises ``ContractViolation`` and nothing is written. Rows
-    without an id get the next ids after the table's maximum, as a database
-    sequence would.
+    without an id get the next ids above those of the table and the batch.
     """
     activities = spark.read.parquet(activities_path)
     stamped = ops.stamp_now(batch, now or datetime.now()).checkpoint()
     ops.require_valid(ops.label_violations(stamped, activities, rules))
     given = stamped.filter(F.col("activity_id").isNotNull())
     todo = stamped.filter(F.col("activity_id").isNull()).drop("activity_id")
-    numbered = ops.assign_consecutive_ids(todo, [F.col("employee_id").asc_nulls_last()],
-                                          ops.max_activity_id(activities, activities_path))
+    highest = max(ops.max_activity_id(activities, activities_path), ops.batch_id_bounds(stamped)[1] or 0)
+    numbered = ops.assign_consecutive_ids(todo, [F.col("employee_id").asc_nulls_last()], highest)
     rows = given.unionByName(numbered).select(*ops.as_table_rows()).checkpoint()
     append_parquet(rows, activities_path)
 
@@ -99,56 +109,40 @@ def merged_activity_counts(spark: SparkSession, folder: str, rules: SchemeRules
 def incremental_activity_counts(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Build the stored counts table, upsert the incoming batch into it, and return it.
 
-    The stored table lives below the shared folder, one folder per hash
-    bucket of employee ids; the merge rewrites only the buckets of changed
-    employees. Returns the stored rows with ``changed`` marking the
-    employees the batch touched.
+    The stored table lives below the shared folder. Returns its current rows
+    with ``changed`` marking the employees the batch touched.
     """
     activities = read_table(spark, folder, "activities")
-    path = f"{new_work_dir(spark, 'stored-counts')}/counts"
-    build_stored_counts(activities, path, rules)
-    changed = merge_batch_into_counts(spark, path, read_table(spark, folder, "activity_inserts"), activities, rules)
+    table = VersionedTable(f"{new_work_dir(spark, 'stored-counts')}/counts", ["employee_id"])
+    build_stored_counts(activities, table, rules)
+    changed = merge_batch_into_counts(spark, table, read_table(spark, folder, "activity_inserts"), activities, 1, rules)
     marks = changed.select("employee_id", F.lit(True).alias("changed"))
-    stored = spark.read.parquet(path).drop("bucket")
-    return stored.join(marks, "employee_id", "left").select(
+    return table.current(spark, COUNTS_SCHEMA).join(marks, "employee_id", "left").select(
         "employee_id", "activity_count", "wellness_days", F.coalesce(F.col("changed"), F.lit(False)).alias("changed"))
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("employee_id")), F.lit(buckets)).cast("int")
-
-
-def build_stored_counts(activities: DataFrame, path: str, rules: SchemeRules = DEFAULT_RULES,
-                        buckets: int = COUNT_BUCKETS) -> None:
-    """Write the stored per-employee counts table, one folder per hash bucket."""
+def build_stored_counts(activities: DataFrame, table: VersionedTable, rules: SchemeRules = DEFAULT_RULES) -> None:
+    """Write every employee's count as the first batch of the stored counts table."""
     counts = activities.groupBy("employee_id").agg(F.count(F.lit(1)).alias("activity_count"))
-    (counts.withColumn("wellness_days", wellness_days_for(F.col("activity_count"), rules))
-        .withColumn("bucket", _bucket(buckets))
-        .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    table.write_batch(counts.withColumn("wellness_days", wellness_days_for(F.col("activity_count"), rules)), 0)
 
 
-def merge_batch_into_counts(spark: SparkSession, counts_path: str, batch: DataFrame, activities: DataFrame,
-                            rules: SchemeRules = DEFAULT_RULES, buckets: int = COUNT_BUCKETS) -> DataFrame:
-    """Upsert a batch's accepted rows into the stored counts table.
+def merge_batch_into_counts(spark: SparkSession, table: VersionedTable, batch: DataFrame, activities: DataFrame,
+                            batch_id: int, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Upsert a batch's accepted rows into the stored counts table; returns the changed rows.
 
-    Only the bucket folders holding a changed employee are rewritten
-    (dynamic partition overwrite); every other stored row stays untouched.
-    The merged buckets are checkpointed before the overwrite because they
-    are computed from the folders being replaced. Returns the changed rows.
+    Only the changed employees' rows are written, as a batch of their own;
+    no stored file is touched. Give each batch a new id, greater than the
+    last, and call ``table.compact`` now and then.
     """
     accepted = ops.accepted_rows(ops.label_violations(batch, activities, rules))
-    added = accepted.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_added")) \
-        .withColumn("bucket", _bucket(buckets))
-    stored = spark.read.parquet(counts_path)
-    touched = stored.join(added.select("bucket").distinct(), "bucket", "left_semi")
-    merged = touched.join(added, ["bucket", "employee_id"], "full_outer")
-    count = (F.coalesce(F.col("activity_count"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("long")
-    new_rows = merged.select("employee_id", count.alias("activity_count"),
-                             wellness_days_for(count, rules).alias("wellness_days"), "bucket",
-                             F.col("_added").isNotNull().alias("changed")).checkpoint()
-    (new_rows.drop("changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(counts_path))
-    return new_rows.filter(F.col("changed")).drop("bucket", "changed")
+    added = accepted.groupBy("employee_id").agg(F.count(F.lit(1)).alias("_added"))
+    stored = table.current(spark, COUNTS_SCHEMA)
+    count = (F.coalesce(F.col("activity_count"), F.lit(0)) + F.col("_added")).cast("long")
+    changed = added.join(stored, "employee_id", "left").select(
+        "employee_id", count.alias("activity_count"), wellness_days_for(count, rules).alias("wellness_days")).checkpoint()
+    table.write_batch(changed, batch_id)
+    return changed
 
 
 __all__ = ["AppendFailed"]

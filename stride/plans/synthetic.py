@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stride.operators import ingest as ingest_ops
 from stride.operators import synthetic as ops
+from stride.plans.ingest import append_to_new_table
 from stride.rules import DEFAULT_RULES, SchemeRules
 from stride.sinks.files import AppendFailed, append_parquet
 from stride.sources.tables import read_table, table_path
@@ -56,18 +57,19 @@ def synthetic_activities(spark: SparkSession, folder: str, n: int | None = None,
 def activity_history(spark: SparkSession, folder: str, n: int | None = None,
                      as_of: datetime = DEFAULT_AS_OF, seed: int = DEFAULT_SEED,
                      rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
-    """The rows a history load appends, checked against the table contract.
+    """Generate a history, check it against the table contract, append it, and return what was appended.
 
     Ids start above the table's current maximum. The rows are checkpointed
     and labelled with the table's constraints; any violation raises
-    ``ContractViolation`` (``load_activity_history`` performs the append).
+    ``ContractViolation``. The target lies below the shared folder;
+    ``load_activity_history`` appends to a table of your choice.
     """
     pool = _pool(spark, folder)
     activities = read_table(spark, folder, "activities")
     first_id = ingest_ops.max_activity_id(activities, table_path(folder, "activities")) + 1
     rows = ops.generate_history(spark, pool, _default_n(pool, n), as_of, seed, first_id).checkpoint()
     ingest_ops.require_valid(ingest_ops.label_violations(rows, activities, rules))
-    return rows
+    return append_to_new_table(spark, rows)
 
 
 def load_activity_history(spark: SparkSession, declarations: DataFrame, employees: DataFrame,

@@ -13,15 +13,15 @@ class AppendFailed(RuntimeError):
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """UTF-8 CSV with a header, in the dialect spreadsheet tools read back.
 
-    Quotes are escaped by doubling, empty strings stay distinct from nulls
-    only by being quoted, and surrounding spaces are kept. The output is a
+    Quotes are escaped by doubling, nulls and empty strings are blank, and
+    surrounding spaces are kept. The output is a
     folder of part files; ``single_file`` coalesces to one, which funnels
     the whole report through one task and suits small reports only.
     """
     out = df.coalesce(1) if single_file else df
     (out.write.mode("overwrite")
         .option("header", True).option("encoding", "UTF-8")
-        .option("escape", '"').option("emptyValue", '""')
+        .option("escape", '"').option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
 

@@ -26,6 +26,9 @@ DATABASE_COLUMNS = {
 }
 DATABASE_TABLE = "activites_sportives"
 
+# Rows fetched at a time; some drivers otherwise load a partition's whole result into memory.
+FETCH_SIZE = 10_000
+
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                     lower_bound: int | None = None, upper_bound: int | None = None,
@@ -35,7 +38,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     Filters and column selections on the result are pushed into the SQL the
     database runs.
     """
-    props = dict(properties or {})
+    props = {"fetchsize": str(FETCH_SIZE), **(properties or {})}
     if partition_column is not None:
         return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
                                upperBound=upper_bound, numPartitions=num_partitions, properties=props)

@@ -4,7 +4,8 @@ File sinks only accept appends, while running aggregates emit changed rows
 (update mode). ``VersionedTable`` stores each micro-batch's changed rows in
 its own ``batch_id=<n>`` folder, written with overwrite: when a batch is
 replayed after a failure it rewrites the same folder, so nothing is counted
-twice. The current value of a key is its row from the greatest batch id.
+twice. The current value of a key is its row from the greatest batch id, or
+the one that is greatest in a column of the rows themselves.
 
 ``compact`` folds everything up to a batch into a snapshot folder; reads
 then take the newest snapshot plus the batches after it, and partition
@@ -20,11 +21,12 @@ from pyspark.sql.utils import AnalysisException
 
 
 class VersionedTable:
-    """A folder of per-batch updates keyed by ``keys``."""
+    """A folder of per-batch updates keyed by ``keys``; ``newest_by`` names the column that orders a key's rows."""
 
-    def __init__(self, path: str, keys: list[str]):
+    def __init__(self, path: str, keys: list[str], newest_by: str = "batch_id"):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.newest_by = newest_by
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         updates.write.mode("overwrite").parquet(f"{self.path}/batch_id={int(batch_id)}")
@@ -70,7 +72,7 @@ class VersionedTable:
         """The latest row of every key across all batches written so far."""
         versions = self._versions(spark, schema)
         values = [c for c in versions.columns if c not in self.keys and c != "batch_id"]
-        latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+        latest = F.max_by(F.struct(*values), F.col(self.newest_by)).alias("_v")
         return versions.groupBy(*self.keys).agg(latest).select(*self.keys, "_v.*")
 
     def compact(self, spark: SparkSession, schema: str | None = None) -> int | None:

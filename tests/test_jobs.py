@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from stride.plans import activities, benefits, ingest, synthetic
 from stride.sinks.delivery import deliver_and_log
-from stride.sinks.files import AppendFailed
+from stride.sinks.files import AppendFailed, export_csv
 from stride.operators.ingest import max_activity_id
 from stride.sources.tables import footer_max, read_table
+from stride.streaming.outputs import VersionedTable
 from tests.conftest import data_dir
 
 
@@ -93,23 +94,26 @@ def test_history_load_checks_contract_and_appends(spark):
     assert after.select("activity_id").distinct().count() == after.count()
 
 
-def test_counts_merge_rewrites_only_touched_buckets(spark):
+def test_counts_merge_writes_only_changed_employees(spark):
     folder = str(data_dir() / "sf0.01")
     acts = read_table(spark, folder, "activities")
     batch = read_table(spark, folder, "activity_inserts")
-    path = tempfile.mkdtemp(prefix="counts-") + "/counts"
-    ingest.build_stored_counts(acts, path, buckets=1024)
-    files_before = set(glob.glob(f"{path}/bucket=*/*.parquet"))
-    changed = ingest.merge_batch_into_counts(spark, path, batch, acts, buckets=1024)
-    stored = spark.read.parquet(path)
-    expected = ingest.incremental_activity_counts(spark, folder).drop("changed")
-    assert sorted(map(tuple, stored.drop("bucket").collect())) == sorted(map(tuple, expected.collect()))
-    assert changed.count() == ingest.incremental_activity_counts(spark, folder).filter("changed").count()
-    touched = {r[0] for r in stored.join(changed.select("employee_id"), "employee_id").select("bucket").collect()}
-    for f in files_before:
-        bucket = int(f.split("bucket=")[1].split("/")[0])
-        exists = f in set(glob.glob(f"{path}/bucket={bucket}/*.parquet"))
-        assert exists == (bucket not in touched)
+    table = VersionedTable(tempfile.mkdtemp(prefix="counts-") + "/counts", ["employee_id"])
+    ingest.build_stored_counts(acts, table)
+    before = set(glob.glob(f"{table.path}/*/*.parquet"))
+    changed = ingest.merge_batch_into_counts(spark, table, batch, acts, 1)
+    assert before <= set(glob.glob(f"{table.path}/*/*.parquet"))
+    expected = ingest.incremental_activity_counts(spark, folder)
+    assert changed.count() == spark.read.parquet(f"{table.path}/batch_id=1").count() == expected.filter("changed").count()
+    stored = table.current(spark, ingest.COUNTS_SCHEMA)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.drop("changed").collect()))
+
+
+def test_blank_text_is_blank_in_csv(spark):
+    out = tempfile.mkdtemp(prefix="csv-") + "/blank"
+    export_csv(spark.createDataFrame([("a", "", None)], "x string, y string, z string"), out, single_file=True)
+    with open(glob.glob(f"{out}/*.csv")[0], encoding="utf-8") as f:
+        assert f.read() == "x,y,z\na,,\n"
 
 
 def test_month_layout_overwrites_only_present_months(spark):

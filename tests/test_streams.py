@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stride.operators.changes import latest_changes, mirror_changes
 from stride.plans import changes, streams
 from stride.sources.changes import read_file_changes
 from stride.sources.tables import read_table
@@ -96,19 +97,32 @@ def test_mirror_merges_drops_in_any_order_and_replays_safely(spark):
     folder = str(data_dir() / "sf0.01")
     drops, work = _split_records(spark, folder)
     landing = f"{work}/landing"
-    mirror = f"{work}/mirror"
+    mirror = jobs.mirror_table(f"{work}/mirror")
     for name in ("second", "first"):
         spark.read.parquet(f"{drops}/{name}").write.parquet(f"{landing}/{name}")
         jobs.start_mirror(read_file_changes(spark, landing + "/*"), mirror, f"{work}/ck",
-                          available_now=True).awaitTermination()
-    merged = spark.read.parquet(mirror).filter(~F.col("deleted")).select(
-        "activity_id", "employee_id", "started_at", "sport", "distance_m", "duration_s", "comment")
-    expected = changes.activity_mirror(spark, folder)
-    assert normalise(spark_rows(merged)) == normalise(spark_rows(expected))
-    from stride.streaming.jobs import merge_into_mirror
-    merge_into_mirror(read_table(spark, folder, "change_messages"), mirror)
-    again = spark.read.parquet(mirror).filter(~F.col("deleted")).select(*merged.columns)
-    assert normalise(spark_rows(again)) == normalise(spark_rows(expected))
+                          available_now=True, compact_every=1).awaitTermination()
+    expected = normalise(spark_rows(changes.activity_mirror(spark, folder)))
+    assert normalise(spark_rows(jobs.current_mirror(spark, mirror))) == expected
+    # A crash between batches leaves earlier folders as they are, and a replay changes nothing.
+    stored = set(glob.glob(f"{work}/mirror/batch_id=*/*.parquet"))
+    again = latest_changes(mirror_changes(read_table(spark, folder, "change_messages").limit(300)))
+    mirror.write_batch(again, 99)
+    assert stored <= set(glob.glob(f"{work}/mirror/batch_id=*/*.parquet"))
+    assert normalise(spark_rows(jobs.current_mirror(spark, mirror))) == expected
+
+
+@pytest.mark.parametrize("job,sql", [(streams.hourly_created_activities_stream, streams.HOURLY_CREATED_ACTIVITIES_STREAM_SQL),
+                                     (streams.wellness_milestone_stream, streams.WELLNESS_MILESTONE_STREAM_SQL)], ids=["hourly", "milestones"])
+def test_streams_are_right_over_many_batches(spark, job, sql):
+    """One file per broker partition and one file per batch: later batches hold earlier records."""
+    folder = str(data_dir() / "sf0.01")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    records = read_table(spark, folder, "change_messages")
+    for (partition,) in records.select("partition").distinct().orderBy("partition").collect():
+        records.filter(F.col("partition") == partition).coalesce(1).write.parquet(f"{landing}/{partition}")
+    replay = read_file_changes(spark, f"{landing}/*", max_files_per_trigger=1)
+    assert_same_rows(job(spark, folder, replay=replay), duck(folder), sql)
 
 
 def test_running_counts_compact_while_streaming(spark):
