@@ -25,7 +25,7 @@ HR_HEADERS = {
     "Salaire brut": ("gross_salary", "decimal(12,2)"),
     "Adresse du domicile": ("home_address", "string"),
     "Date d'embauche": ("hire_date", "timestamp_ntz"),
-    "Date de fin de contrat": ("contract_end", "timestamp_ntz"),
+    "Fin de contrat": ("contract_end", "timestamp_ntz"),
 }
 
 # Sheet headers of the declared-sport workbooks.
@@ -34,7 +34,7 @@ SPORT_HEADERS = {
     "Pratique d'un sport": ("declared_sport", "string"),
 }
 
-RAW_SCHEMA = "path string, source_row long, cells map<string,string>"
+RAW_SCHEMA = "path string, source_row long, cells map<string,string>, header array<string>"
 
 # Day zero of spreadsheet date serial numbers.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
@@ -83,7 +83,7 @@ def _sheet_decoder():
             return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else None
 
         for pdf in batches:
-            out_path, out_row, out_cells = [], [], []
+            out_path, out_row, out_cells, out_header = [], [], [], []
             for path, content in zip(pdf["path"], pdf["content"]):
                 with zipfile.ZipFile(io.BytesIO(content)) as z:
                     shared = []
@@ -114,9 +114,10 @@ def _sheet_decoder():
                             continue
                         out_path.append(path)
                         out_row.append(number)
+                        out_header.append([h for h in header.values() if h is not None])
                         out_cells.append({header[k]: val for k, val in values.items()
                                           if k in header and header[k] is not None})
-            yield pd.DataFrame({"path": out_path, "source_row": out_row, "cells": out_cells})
+            yield pd.DataFrame({"path": out_path, "source_row": out_row, "cells": out_cells, "header": out_header})
     return decode
 
 
@@ -133,7 +134,7 @@ def read_sheet_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -
     base = urlparse(folder).path if ":" in folder.split("/")[0] else folder
     base = base.rstrip("/") + "/"
     relative = F.substring(F.col("path"), F.instr(F.col("path"), F.lit(base)) + F.lit(len(base)), 1 << 30)
-    return rows.select(relative.alias("source_file"), "source_row", "cells")
+    return rows.select(relative.alias("source_file"), "source_row", "cells", "header")
 
 
 def _typed(cell: Column, spark_type: str) -> Column:
@@ -156,6 +157,24 @@ def typed_rows(sheet_rows: DataFrame, headers: dict[str, tuple[str, str]]) -> Da
     return sheet_rows.select(*columns, "source_file", "source_row")
 
 
+def sheet_rows(files: DataFrame) -> DataFrame:
+    """Data rows of workbooks held as a table of ``path`` and ``content``, in the form of ``read_sheet_rows``."""
+    rows = files.select("path", "content").mapInPandas(_sheet_decoder(), RAW_SCHEMA)
+    return rows.select(F.col("path").alias("source_file"), "source_row", "cells", "header")
+
+
+def workbook_rows(rows: DataFrame) -> DataFrame:
+    """HR and declared-sport rows of mixed workbooks as one table; ``kind`` is ``hr`` or ``sport``.
+
+    A row belongs to the declared sports if its workbook's header names them;
+    the columns of the other kind are null.
+    """
+    columns = {name: _typed(F.col("cells").getItem(h), t).cast(t).alias(name)
+               for headers in (HR_HEADERS, SPORT_HEADERS) for h, (name, t) in headers.items()}
+    is_sport = F.array_contains("header", next(h for h in SPORT_HEADERS if h not in HR_HEADERS))
+    return rows.select(F.when(is_sport, "sport").otherwise("hr").alias("kind"), *columns.values(), "source_file", "source_row")
+
+
 def read_hr_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """HR rows from every HR workbook below ``folder``."""
     return typed_rows(read_sheet_rows(spark, folder), HR_HEADERS)
