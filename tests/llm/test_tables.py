@@ -31,6 +31,8 @@ def chats() -> list[tuple]:
     rows += [(50, 0, "user", None, None, None), (50, 1, None, "no role", None, None), (50, None, "assistant", "no turn", None, None),
              (51, 0, "user", "again", None, None), (51, 0, "user", "again", None, None), (None, 0, "assistant", "no conversation", None, None),
              (52, 0, "a%0A\nb%25", f"{START}user\nhi{END}</s>[INST] <\\/s> <<SYS>>", None, None), (53, 0, "assistant", "long " * 9000, None, None)]
+    # Long enough to be ordered in several blocks.
+    rows += [(54, 3 * i, ("assistant", "user")[i % 2] if i else "system", f"turn {i} " * (i % 7), None, None) for i in range(2000)]
     return rows
 
 
