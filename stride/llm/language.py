@@ -100,7 +100,8 @@ def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int =
     """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter.
 
     About ``sample_rows`` texts are learned, the same number of each language,
-    chosen by a hash of the text; they reach the driver as n-gram counts.
+    chosen by a hash of the text and each learned once, however many copies
+    it has; they reach the driver as n-gram counts.
     ``slack`` is the part of the training texts' least cosine below which a
     text is rejected. A table without labels gives a model that knows no
     language.
@@ -112,7 +113,7 @@ def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int =
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
     share = sample_rows / len(seen)
     chance = F.element_at(F.create_map(*[F.lit(x) for k, n in seen.items() for x in (k, min(1.0, share / n))]), F.col("lang"))
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance * (1 << 30))
+    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < chance * (1 << 30)).distinct()
 
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -149,6 +149,12 @@ def test_language_is_right_on_held_out_documents(documents):
     assert told["rejected"].mean() < 0.03 and told["score"].between(0, 1).all()
 
 
+def test_copies_of_a_text_are_learned_once(documents):
+    few = documents.where("doc_id < 200")
+    once, often = train_language_model(few), train_language_model(few.union(few).union(few.where("doc_id < 20")))
+    assert once.languages == often.languages and np.array_equal(once.centroids, often.centroids)
+
+
 def test_language_of_odd_rows(odd, none):
     for model in (train_language_model(odd), train_language_model(none)):
         told = {r["text"]: r["p"] for r in odd.select("text", predicted_language(F.col("text"), model).alias("p")).collect()}
