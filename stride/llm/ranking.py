@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Parts into which the rows of one block key are dealt.
-SALTS = 16
+#: Parts into which the rows of one block key are dealt. Offsets hold one small row per key and part at most.
+SALTS = 256
 
 
 def salt(*columns: Column | str, salts: int = SALTS) -> Column:
