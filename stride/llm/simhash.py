@@ -199,6 +199,30 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
 
 
+def _grouped(docs: DataFrame, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, ``text_key`` and ``fingerprint``, and for each fingerprint its group's first document.
+
+    A group's first document has the smallest ``doc_id``, or none if no row
+    of the group has one. Ids may be null or repeated, so ``text_key`` (a
+    hash of the text) tells with the id which text is meant.
+    """
+    shared_root(docs.sparkSession)
+    bound_batches(docs.sparkSession)
+
+    def first(doc_id: str, key: str) -> tuple[Column, Column]:
+        return F.min(doc_id).alias("first_id"), F.coalesce(F.min_by(key, doc_id), F.min(key)).alias("first_key")
+
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
+                         fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
+    classes = hashed.groupBy("fingerprint").agg(*first("doc_id", "text_key")).checkpoint()
+    roots = connected(linked_fingerprints(classes.select("fingerprint"), distance))
+    # Components are named by fingerprint first; their smallest document names them in the result.
+    named = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first_id", "first_key", F.coalesce("root", "fingerprint").alias("root"))
+    firsts = named.groupBy("root").agg(*first("first_id", "first_key"))
+    return hashed, named.select("fingerprint", "root").join(firsts, "root")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
     """The group of each document: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest ``doc_id`` it reaches.
 
@@ -207,22 +231,16 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataF
     same group; an empty table gives an empty result. Rows without
     ``doc_id`` are grouped, and a group of them alone has none.
     """
-    shared_root(docs.sparkSession)
-    bound_batches(docs.sparkSession)
-    hashed = docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
-    classes = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    links = linked_fingerprints(classes.select("fingerprint"), distance)
-    roots = connected(links)
-    # Components are named by fingerprint first; their smallest document names them in the result.
-    named = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = named.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    hashed, groups = _grouped(docs, words, distance)
+    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("first_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest ``doc_id``, once if its row is repeated."""
-    groups = near_duplicates(docs, words, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``, once if its row is repeated.
+
+    Different texts of one ``doc_id``, or of none, each stay if they are in groups of their own.
+    """
+    kept = _grouped(docs, words, distance)[1].select("first_id", "first_key").distinct()
+    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
+    return (keyed.join(kept, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")), "left_semi")
+            .dropDuplicates(["own_id", "own_key"]).select("doc.*"))

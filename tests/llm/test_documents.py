@@ -140,6 +140,13 @@ def test_near_duplicates_of_odd_rows(odd, none):
     assert near_duplicates(none).count() == 0 and drop_near_duplicates(none).count() == 0
 
 
+def test_different_texts_of_one_id_stay(spark):
+    one, other, third = (" ".join(words(seed, 80)) for seed in (91, 92, 93))
+    rows = [(1, one), (1, other), (None, third), (None, other + " end"), (None, third), (None, None), (2, one)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, other), (None, third), (None, None)], key=str)
+
+
 def test_language_is_right_on_held_out_documents(documents):
     held = F.pmod("doc_id", F.lit(4)) == 0
     model = train_language_model(documents.where(~held))
