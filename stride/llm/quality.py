@@ -97,46 +97,51 @@ def votes(m: Column) -> list[Column]:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """How likely a document is good before the votes, and how often each rule votes each way on good and bad ones."""
+    """How likely a document is good before the votes, and how often each rule that votes is against good and bad ones."""
 
     prior: float
-    on_good: tuple[tuple[float, float, float], ...]     # each rule's share of votes against, none and for
-    on_bad: tuple[tuple[float, float, float], ...]
+    against_good: tuple[float, ...]
+    against_bad: tuple[float, ...]
 
     def probability(self, cast: list[Column]) -> Column:
-        """The posterior probability of good quality, given each rule's vote."""
+        """The posterior probability of good quality, given each rule's vote; one that abstains changes nothing."""
         odds = F.lit(math.log(self.prior / (1 - self.prior)))
-        for vote, good, bad in zip(cast, self.on_good, self.on_bad):
-            against, none, favour = (math.log(g / b) for g, b in zip(good, bad))
-            odds = odds + F.when(vote < 0, against).when(vote > 0, favour).otherwise(none)
+        for vote, good, bad in zip(cast, self.against_good, self.against_bad):
+            odds = odds + (F.when(vote < 0, math.log(good / bad))
+                           .when(vote > 0, math.log((1 - good) / (1 - bad))).otherwise(0.0))
         return 1 / (1 + F.exp(-odds))
 
 
 def fit_votes(docs: DataFrame, rounds: int = 50) -> VoteModel:
-    """Estimate the rules' accuracies from the votes on all rows of ``docs`` (with the struct ``measured``) that the base checks leave open.
-
-    Expectation-maximisation starts from documents that no rule is against
-    as the good ones. Only the number of documents with each combination of
-    votes leaves the executors: three to the number of rules at most.
+    """Estimate the rules' accuracies from the votes on all rows of ``docs`` that the base checks leave open.
+
+    ``docs`` has the struct ``measured``. Expectation-maximisation starts
+    from documents that no rule is against as the good ones. A rule that
+    seems to be against good documents more often than against bad ones
+    counts for nothing, so a corpus without bad documents does not turn the
+    votes around. Only the number of documents with each combination of votes
+    leaves the executors: three to the number of rules at most.
     """
     cast = votes(F.col("measured"))
     names = [f"rule_{i}" for i in range(len(cast))]
-    table = docs.where(~failed_base(F.col("measured"))).select(*[v.alias(n) for v, n in zip(cast, names)]).groupBy(*names).count().toPandas().sort_values(names)
+    table = (docs.where(~failed_base(F.col("measured"))).select(*[v.alias(n) for v, n in zip(cast, names)])
+             .groupBy(*names).count().toPandas().sort_values(names))
     many = table["count"].to_numpy(float)
-    given = table[names].to_numpy(int).reshape(-1, len(names), 1) == np.array([-1, 0, 1])
-    good = np.where(given[:, :, 0].any(axis=1), 0.1, 0.95)
-
-    def shares(weight: np.ndarray) -> np.ndarray:
-        """Each rule's votes by kind, as shares; half a document of each kind is added."""
-        seen = np.einsum("p,prv->rv", weight, given) + 0.5
-        return seen / seen.sum(axis=1, keepdims=True)
-
+    vote = table[names].to_numpy(int).reshape(-1, len(names))
+    against, voted = (vote < 0).astype(float), (vote != 0).astype(float)
+    good = np.where(against.any(axis=1), 0.1, 0.95)
     for _ in range(rounds):
         prior = float((many @ good + 1) / (many.sum() + 2))
-        on_good, on_bad = shares(many * good), shares(many * (1 - good))
-        odds = math.log(prior / (1 - prior)) + np.einsum("prv,rv->p", given, np.log(on_good / on_bad))
+        # Half a document with each vote is added, so that no share is 0 or 1.
+        (no_good, all_good), (no_bad, all_bad) = (
+            (weight @ against + 0.5, weight @ voted + 1) for weight in (many * good, many * (1 - good)))
+        either = (no_good + no_bad) / (all_good + all_bad)
+        sound = no_bad / all_bad > no_good / all_good
+        on_good, on_bad = np.where(sound, no_good / all_good, either), np.where(sound, no_bad / all_bad, either)
+        odds = (math.log(prior / (1 - prior)) + against @ np.log(on_good / on_bad)
+                + (voted - against) @ np.log((1 - on_good) / (1 - on_bad)))
         good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-    return VoteModel(prior, tuple(map(tuple, on_good.tolist())), tuple(map(tuple, on_bad.tolist())))
+    return VoteModel(prior, tuple(on_good.tolist()), tuple(on_bad.tolist()))
 
 
 def verdicts(measured: DataFrame, model: VoteModel) -> DataFrame:

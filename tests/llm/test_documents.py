@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stride.llm.fingerprints import fingerprint_text, likeness, with_fingerprint
 from stride.llm.language import UNKNOWN, predicted_language, train_language_model
 from stride.llm.packing import Tokens, pack_documents, read_byte_pairs
-from stride.llm.quality import fit_votes, keep_good, measure, measures, verdicts
+from stride.llm.quality import fit_votes, keep_good, measure, measures, verdicts, votes
 from stride.llm.simhash import drop_near_duplicates, near_duplicates, simhash, spanning_links
 from stride.llm.token_counts import WORD_START, PrefixTrie, read_vocabulary, token_count
 from tests.conftest import data_dir
@@ -200,6 +200,13 @@ def test_quality_votes_find_bad_documents(spark, documents):
     assert judged["kept"][judged["quality"] == 0].mean() < 0.1
 
 
+def test_quality_votes_leave_a_clean_corpus_alone(documents):
+    measured = documents.select("doc_id", measures(F.col("text")).alias("measured"))
+    opposed = F.array_contains(F.array(*votes(F.col("measured"))), -1)
+    clean = measured.where(~opposed)
+    assert verdicts(clean, fit_votes(clean)).where("not kept and not base_failed").count() == 0
+
+
 def test_quality_of_odd_rows(odd, none):
     kept = keep_good(odd)
     assert kept.columns == odd.columns
