@@ -2,7 +2,8 @@
 
 Documents are tokenized once. What fills whole sequences is cut off at once;
 the rest of each document is packed with others. The rests are dealt over
-shards, each with a BM25 index of its own. Every rest in turn seeds a
+shards by the terms that count most for them, so that related ones meet, and
+each shard has a BM25 index of its own. Every rest in turn seeds a
 sequence and the index returns the unused rests that share its rarest terms,
 which fill the sequence; the last one is cut to fit, and its remainder stays
 in the index.
@@ -32,6 +33,12 @@ MAX_PARTS = 200_000
 #: Rests of documents in one shard, on average.
 SHARD = 4096
 
+#: Terms of a rest that decide on its shard.
+LEADING = 4
+
+#: Ranges of the second term's place that a shard key tells apart, so that there are about four million keys at most.
+SECOND = 64
+
 #: Terms of a seed that are looked up, the rarest first, and neighbours returned at a time.
 QUERY_TERMS, NEIGHBOURS = 24, 16
 
@@ -119,7 +126,7 @@ def cut_documents(docs: DataFrame, vocabulary: dict, length: int, end: int) -> D
 
 
 def term_weights(rests: DataFrame) -> np.ndarray:
-    """BM25's weight of each id, from the number of all rests that have it."""
+    """BM25's weight of each id, from the number of all rests that have it; 0 if only one has, which then shares it with none."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(1 << 16, np.int64)
         for frame in frames:
@@ -132,7 +139,98 @@ def term_weights(rests: DataFrame) -> np.ndarray:
     docs = np.zeros(1 << 16)
     docs[found["term"].to_numpy(int)] = found["docs"]
     total = rests.count()
-    return np.log1p((total - docs + 0.5) / (docs + 0.5)).astype(np.float32)
+    return np.where(docs > 1, np.log1p((total - docs + 0.5) / (docs + 0.5)), 0).astype(np.float32)
+
+
+def leading_terms(ids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The ``LEADING`` terms that count most for a rest, the first first; repeated if it has fewer."""
+    own, times = np.unique(ids, return_counts=True)
+    return np.resize(own[np.argsort(-weights[own] * times / (times + K1), kind="stable")[:LEADING]], LEADING)
+
+
+def _leading(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint16).reshape(-1, LEADING).astype(np.int64)
+
+
+def linked_terms(rests: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """For each term the more common one that it leads most rests with, or itself: a forest of terms about the same things."""
+    def paired(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            a, b = (_leading(frame["leading"])[:, i].ravel() for i in np.triu_indices(LEADING, 1))
+            rarer = (weights[a] > weights[b]) | ((weights[a] == weights[b]) & (a > b))
+            pairs, rows = np.unique((np.where(rarer, a, b) << 16 | np.where(rarer, b, a))[a != b], return_counts=True)
+            yield pd.DataFrame({"term": pairs >> 16, "other": pairs & 0xFFFF, "rests": rows})
+
+    found = (rests.select("leading").mapInPandas(paired, "term int, other int, rests long")
+             .groupBy("term", "other").agg(F.sum("rests").alias("rests")).where("rests > 1")
+             .groupBy("term").agg(F.max(F.struct("rests", "other")).alias("most")).select("term", "most.other").toPandas())
+    linked = np.arange(1 << 16)
+    linked[found["term"].to_numpy(int)] = found["other"]
+    return linked
+
+
+def places_in_forest(linked: np.ndarray) -> np.ndarray:
+    """The place of each term when every term is followed by those linked to it, depth first."""
+    below = [[] for _ in linked]
+    for term, other in enumerate(linked):
+        if term != other:
+            below[other].append(term)
+    places, left = np.zeros(len(linked), np.int64), [t for t, other in enumerate(linked) if t == other]
+    for place in range(len(linked)):
+        term = left.pop()
+        places[term] = place
+        left += below[term]
+    return places
+
+
+def shard_keys(leading: np.ndarray, linked: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for each row of ``leading`` terms that is near for related rests.
+
+    It is the place of the term that most of the others are linked with,
+    then the range that the next such term lies in.
+    """
+    above, rows = linked[leading], np.arange(len(leading))
+    near = ((above[:, :, None] == above[:, None, :]) | (above[:, :, None] == leading[:, None, :])
+            | (leading[:, :, None] == above[:, None, :])).sum(axis=2)
+    first = near.argmax(axis=1)
+    near[rows, first] = -1
+    second = near.argmax(axis=1)
+    return places[leading[rows, first]] * SECOND + places[leading[rows, second]] * SECOND // len(places)
+
+
+def with_shard(rests: DataFrame, weights: np.ndarray, shards: int) -> DataFrame:
+    """``rests`` with ``shard``: runs of about equal counts in the order of their shard keys.
+
+    A key with more rests than a shard holds, such as that of a text with
+    many copies, is spread evenly over as many shards as it fills.
+    """
+    if shards == 1:
+        return rests.withColumn("shard", F.lit(0).cast("long"))
+
+    @F.pandas_udf("binary")
+    def leading(ids: pd.Series) -> pd.Series:
+        return pd.Series([leading_terms(np.frombuffer(i, np.uint16), weights).tobytes() for i in ids], dtype=object)
+
+    rests = rests.withColumn("leading", leading("ids")).checkpoint()
+    linked = linked_terms(rests, weights)
+    places = places_in_forest(linked)
+
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys, rows = np.unique(shard_keys(_leading(frame["leading"]), linked, places), return_counts=True)
+            yield pd.DataFrame({"key": keys, "rests": rows})
+
+    found = (rests.select("leading").mapInPandas(counted, "key int, rests long")
+             .groupBy("key").agg(F.sum("rests").alias("rests")).toPandas().sort_values("key"))
+    keys, counts = found["key"].to_numpy(), found["rests"].to_numpy()
+    before, total = np.cumsum(counts) - counts, int(counts.sum())
+
+    @F.pandas_udf("long")
+    def shard(leading: pd.Series, draw: pd.Series) -> pd.Series:
+        own = np.searchsorted(keys, shard_keys(_leading(leading), linked, places))
+        return pd.Series((before[own] + draw.to_numpy() % counts[own]) // -(-total // shards))
+
+    return rests.withColumn("shard", shard("leading", F.pmod(F.xxhash64("piece"), F.lit(1 << 40)))).drop("leading")
 
 
 class Index:
@@ -230,6 +328,5 @@ def pack_documents(docs: DataFrame, vocabulary: dict, length: int = 1024, end: i
             "ids_crc32": [checksum(ids[r][a:a + n]) for r, a, n in zip(rows["rest"], rows["from"], rows["length"])],
             "doc_tokens": own["doc_tokens"], "sequence_id": frame["piece"].to_numpy()[rows["seed"]], "offset": rows["offset"]})
 
-    packed = (rests.withColumn("shard", F.pmod(F.xxhash64("piece"), F.lit(shards))).groupBy("shard")
-              .applyInPandas(pack, whole.schema))
+    packed = with_shard(rests, weights, shards).groupBy("shard").applyInPandas(pack, whole.schema)
     return whole.unionByName(packed).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stride.llm import packing
 from stride.llm.fingerprints import fingerprint_text, likeness, with_fingerprint
 from stride.llm.language import UNKNOWN, predicted_language, train_language_model
-from stride.llm.packing import Tokens, pack_documents, read_byte_pairs
+from stride.llm.packing import Tokens, pack_documents, read_byte_pairs, with_shard
 from stride.llm.quality import fit_votes, keep_good, measure, measures, verdicts, votes
 from stride.llm.simhash import drop_near_duplicates, near_duplicates, simhash, spanning_links
 from stride.llm.token_counts import WORD_START, PrefixTrie, read_vocabulary, token_count
+from stride.session import shared_root
 from tests.conftest import data_dir
 
 #: Columns whose names the operations use for themselves, too.
@@ -252,3 +254,29 @@ def test_packing_keeps_every_token_once(spark, odd, none, documents, byte_pairs)
     assert filled.max() <= 1024 and (filled < 1024).sum() <= 1
     assert pack_documents(odd, byte_pairs).agg(F.count_distinct("sequence_id")).first()[0] > 0
     assert pack_documents(none, byte_pairs).count() == 0
+
+
+def test_related_documents_meet_when_there_are_many_shards(spark, byte_pairs, monkeypatch):
+    """Made-up documents: 150 subjects with eight words each, in six documents of mostly common words."""
+    monkeypatch.setattr(packing, "SHARD", 45)
+    draw = random.Random(3)
+    names = [p.decode() for p in byte_pairs["ranks"] if p[:1] == b" " and p[1:].isalpha() and p.isascii() and len(p) > 6]
+    common, rare = names[:300], draw.sample(names[300:], 1200)
+    rows = []
+    for i in range(900):
+        own = [w for w in rare[i % 150 * 8:i % 150 * 8 + 8] if draw.random() < 0.7]
+        text = [*draw.choices(common, k=230), *draw.sample(rare, 4), *own * 3]
+        draw.shuffle(text)
+        rows.append((i, "".join(text)))
+    pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), byte_pairs).toPandas()
+    assert pieces["length"].sum() == pieces.drop_duplicates("doc_id")["doc_tokens"].sum()
+    met = pieces.assign(subject=pieces["doc_id"] % 150).groupby(["sequence_id", "subject"])["doc_id"].transform("nunique") > 1
+    assert met.groupby(pieces["doc_id"]).any().mean() > 0.7
+
+
+def test_copies_are_spread_over_shards(spark):
+    ids = np.arange(50, dtype=np.uint16).tobytes()
+    rests = spark.range(4000).select(F.col("id").alias("piece"), F.lit(ids).alias("ids"))
+    shared_root(spark)
+    counts = [r["count"] for r in with_shard(rests, np.ones(1 << 16, np.float32), 8).groupBy("shard").count().collect()]
+    assert len(counts) == 8 and max(counts) < 650
