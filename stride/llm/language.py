@@ -108,7 +108,9 @@ def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int =
     """
     bound_batches(docs.sparkSession)
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    seen = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    # Only distinct texts are drawn, so copies must not lower the chance of the others.
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts"))
+    seen = {r["lang"]: max(1, r["texts"]) for r in texts.collect()}
     if not seen:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
     share = sample_rows / len(seen)

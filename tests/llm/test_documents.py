@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,18 @@ def test_copies_of_a_text_are_learned_once(documents):
     assert once.languages == often.languages and np.array_equal(once.centroids, often.centroids)
 
 
+def test_a_language_of_many_copies_is_learned(spark):
+    """Made-up texts: one language has 50 texts and 20,000 copies of another one."""
+    own = {lang: [" ".join(f"{lang}{w[1:]}".translate(str.maketrans("0123456789", letters)) for w in words(i, 40, 60)) for i in range(50)]
+           for lang, letters in (("mu", "abcdefghij"), ("zo", "qrstuvwxyz"))}
+    rows = spark.createDataFrame([(t, lang) for lang, texts in own.items() for t in texts], "text string, lang string")
+    copies = spark.range(20_000).select(F.lit("mumu mama").alias("text"), F.lit("mu").alias("lang"))
+    model = train_language_model(rows.union(copies), sample_rows=200)
+    assert set(model.languages) == {"mu", "zo"}
+    told = model.predict(pd.Series(own["mu"]))
+    assert (told["lang"] == "mu").all() and not told["rejected"].any()
+
+
 def test_language_of_odd_rows(odd, none):
     for model in (train_language_model(odd), train_language_model(none)):
         told = {r["text"]: r["p"] for r in odd.select("text", predicted_language(F.col("text"), model).alias("p")).collect()}
