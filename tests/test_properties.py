@@ -150,6 +150,17 @@ def test_sport_classifier_beats_majority_on_held_out_rows(spark):
     assert scored.count() == features.count()
 
 
+def test_labels_that_were_not_learned_are_not_suspect(spark):
+    from stride.operators import models as model_ops
+    kinds = [("run", 5000, 1800)] * 10 + [("swim", 800, 2400)] * 9 + [("rare", 5000, 1800)]
+    rows = spark.createDataFrame([(i, 1, *kinds[i % 20]) for i in range(400)],
+                                 "activity_id long, employee_id long, sport string, distance_m int, duration_s int")
+    features = model_ops.measure_features(rows).cache()
+    model = model_ops.fit_sport_classifier(features, trees=5, depth=3, max_labels=2)
+    flags = {(r.sport, r.label_suspect) for r in model_ops.score_sports(model, features).collect()}
+    assert flags == {("run", False), ("swim", False), ("rare", None)}
+
+
 def test_forecast_beats_the_naive_rule_on_the_real_outcome(spark):
     folder = str(data_dir() / "sf0.01")
     forecast = models.wellness_eligibility_forecast(spark, folder).collect()
