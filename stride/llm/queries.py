@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stride.llm.batches import bound_batches
+from stride.llm.jaccard import jaccard_groups
 from stride.llm.language import predicted_language, train_language_model
 from stride.llm.mixing import mix_sources
 from stride.llm.packing import pack_documents, read_byte_pairs
@@ -92,3 +93,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as tokens in sequences of 1024, each filled with documents that share its rare terms."""
     return pack_documents(read_table(spark, folder, "documents"), read_byte_pairs(tokenizer_file("byte_bpe_50k.json")))
+
+
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles, compared exactly."""
+    return jaccard_groups(read_table(spark, folder, "documents"), words=3, percent=90)
