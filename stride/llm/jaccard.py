@@ -8,8 +8,9 @@ and candidates found there are compared. The size from which on that is
 cheaper is the boundary.
 
 Equal sets are one class from the start. Lists are not expanded into all
-pairs: a list's first member is compared with the others, those it is linked
-with are joined, and only members of different groups meet in later rounds.
+pairs where that would be much: a list's first members are compared with the
+others, those they are linked with are joined, and only members of different
+groups meet in later rounds.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stride.llm.batches import bound_batches
@@ -34,6 +35,12 @@ COUNTED = (1 << 22) - 1
 #: Documents of one batch that must share a shingle for it to count as common there.
 COMMON = 4
 
+#: Pairs of entries for each entry up to which all are looked at in one round. Sizes and places rule out nearly all of them.
+FEW_PAIRS = 256
+
+#: Members of a list that meet all others in the first round; four times as many in each later one.
+FIRST = 16
+
 #: Bits of the smallest and of the largest sketch.
 NARROW, WIDE = 256, 1 << 14
 
@@ -229,31 +236,37 @@ def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     links = _subset_links(shared).checkpoint()
     groups = connected(links)
     left = shared.where("smaller = 0").select("key", "owner", "size", "place")
+    few = FEW_PAIRS * left.count()
+    first = FIRST
     while True:
         named = left.join(groups, left["owner"] == groups["node"], "left").select(
             "key", F.struct("owner", "size", "place", F.coalesce("root", "owner").alias("group")).alias("one"))
         sizes = named.groupBy("key", "one.group").agg(F.count("*").alias("rows"))
+        # Lists whose members are all in one group are done.
         lists = (sizes.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("within"),
                                           F.max(F.struct("rows", "group")).alias("most")).where("rows > most.rows")
-                 .select("key", F.col("most.group").alias("largest"), "rows", ((F.col("rows") ** 2 - F.col("within")) / 2).alias("pairs")).checkpoint())
-        work = lists.agg(F.sum("pairs").alias("pairs"), F.sum("rows").alias("rows")).first()
-        if not work["pairs"]:
+                 .select("key", F.col("most.group").alias("largest"), ((F.col("rows") * F.col("rows") - F.col("within")) / 2).alias("pairs"))
+                 .checkpoint())
+        pairs = lists.agg(F.sum("pairs")).first()[0]
+        if not pairs:
             return groups
-        last = work["pairs"] <= work["rows"]
         named = named.join(lists.select("key", "largest"), "key").checkpoint()
-        if last:
+        if pairs <= few:
             # Members outside a list's largest group meet all those of other groups.
-            ones = named.where("one.group <> largest").select("key", F.col("one").alias("other"))
-            met = named.join(ones, "key").where("one.group <> other.group and (one.group = largest or one.owner < other.owner)")
+            others = named.where("one.group <> largest").select("key", F.col("one").alias("other"))
+            met = named.join(others, "key").where("one.group <> other.group and (one.group = largest or one.owner < other.owner)")
         else:
-            firsts = named.groupBy("key").agg(F.min("one").alias("other"))
-            met = named.join(firsts, "key").where("one.group <> other.group")
-            left = named.join(firsts, "key").where("one.owner <> other.owner").select("key", "one.owner", "one.size", "one.place").distinct()
-        pairs = met.where(_can_match("one", "other", percent)).select(
+            placed = named.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("one.owner")))
+            others = placed.where(F.col("turn") <= first).select("key", F.col("one").alias("other")).checkpoint()
+            met = named.join(others, "key").where("one.group <> other.group")
+            done = others.select("key", "other.owner")
+            left = named.select("key", "one.owner", "one.size", "one.place").join(done, ["key", "owner"], "left_anti")
+            first *= 4
+        found = met.where(_can_match("one", "other", percent)).select(
             F.least("one.owner", "other.owner").alias("a"), F.greatest("one.owner", "other.owner").alias("b")).distinct()
-        links = links.unionByName(_compared(pairs, classes, docs, words, percent))
+        links = links.unionByName(_compared(found, classes, docs, words, percent))
         groups = connected(links)
-        if last:
+        if pairs <= few:
             return groups
 
 
