@@ -35,8 +35,9 @@ COUNTED = (1 << 22) - 1
 #: Documents of one batch that must share a shingle for it to count as common there.
 COMMON = 4
 
-#: Pairs of entries for each entry up to which all are looked at in one round. Sizes and places rule out nearly all of them.
-FEW_PAIRS = 256
+#: Pairs of entries for each entry up to which all meet in the first round; sixteen times as many in each later one,
+#: when dense groups are joined already.
+FEW_PAIRS = 4
 
 #: Members of a list that meet all others in the first round; four times as many in each later one.
 FIRST = 16
@@ -251,7 +252,8 @@ def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
         if not pairs:
             return groups
         named = named.join(lists.select("key", "largest"), "key").checkpoint()
-        if pairs <= few:
+        last = pairs <= few
+        if last:
             # Members outside a list's largest group meet all those of other groups.
             others = named.where("one.group <> largest").select("key", F.col("one").alias("other"))
             met = named.join(others, "key").where("one.group <> other.group and (one.group = largest or one.owner < other.owner)")
@@ -261,12 +263,12 @@ def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
             met = named.join(others, "key").where("one.group <> other.group")
             done = others.select("key", "other.owner")
             left = named.select("key", "one.owner", "one.size", "one.place").join(done, ["key", "owner"], "left_anti")
-            first *= 4
+            first, few = 4 * first, 16 * few
         found = met.where(_can_match("one", "other", percent)).select(
             F.least("one.owner", "other.owner").alias("a"), F.greatest("one.owner", "other.owner").alias("b")).distinct()
         links = links.unionByName(_compared(found, classes, docs, words, percent))
         groups = connected(links)
-        if pairs <= few:
+        if last:
             return groups
 
 
