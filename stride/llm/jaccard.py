@@ -8,9 +8,9 @@ and candidates found there are compared. The size from which on that is
 cheaper is the boundary.
 
 Equal sets are one class from the start. Lists are not expanded into all
-pairs where that would be much: a list's first members are compared with the
-others, those they are linked with are joined, and only members of different
-groups meet in later rounds.
+pairs: a list's first members are compared with the others, those they are
+linked with are joined, and only members of different groups meet in later
+rounds.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ COUNTED = (1 << 22) - 1
 #: Documents of one batch that must share a shingle for it to count as common there.
 COMMON = 4
 
-#: Pairs of entries for each entry up to which all meet in the first round; sixteen times as many in each later one,
-#: when dense groups are joined already.
-FEW_PAIRS = 4
+#: Pairs of entries for each entry up to which all meet in the second round, when dense groups are joined already;
+#: sixteen times as many in each later one.
+FEW_PAIRS = 64
 
 #: Members of a list that meet all others in the first round; four times as many in each later one.
 FIRST = 16
@@ -237,8 +237,8 @@ def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     links = _subset_links(shared).checkpoint()
     groups = connected(links)
     left = shared.where("smaller = 0").select("key", "owner", "size", "place")
-    few = FEW_PAIRS * left.count()
-    first = FIRST
+    first, few = FIRST, 0
+    usual = FEW_PAIRS * left.count()
     while True:
         named = left.join(groups, left["owner"] == groups["node"], "left").select(
             "key", F.struct("owner", "size", "place", F.coalesce("root", "owner").alias("group")).alias("one"))
@@ -263,7 +263,7 @@ def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
             met = named.join(others, "key").where("one.group <> other.group")
             done = others.select("key", "other.owner")
             left = named.select("key", "one.owner", "one.size", "one.place").join(done, ["key", "owner"], "left_anti")
-            first, few = 4 * first, 16 * few
+            first, few = 4 * first, max(usual, 16 * few)
         found = met.where(_can_match("one", "other", percent)).select(
             F.least("one.owner", "other.owner").alias("a"), F.greatest("one.owner", "other.owner").alias("b")).distinct()
         links = links.unionByName(_compared(found, classes, docs, words, percent))
