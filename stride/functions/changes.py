@@ -78,7 +78,7 @@ def decode_changes(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFr
         .withColumn("_json", F.when(F.is_valid_utf8(text), parsed_json(text)))
         .select(
             "topic", "partition", "offset", "timestamp", "key", "value",
-            (is_one_value(F.col("_json")) & is_object(F.col("_json"))).alias("_is_object"),
+            (is_one_value(F.col("_json"), text) & is_object(F.col("_json"))).alias("_is_object"),
             is_object(F.col("_json"), ".payload.after").alias("_after_is_object"),
             envelope.getField("payload").alias("_payload"),
         )

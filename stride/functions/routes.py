@@ -31,5 +31,5 @@ def route_distance_km(response: Column) -> Column:
     first_row = F.get(parsed.getField("rows"), 0)
     first_element = F.get(first_row.getField("elements"), 0)
     metres = first_element.getField("distance").getField("value")
-    usable = is_one_value(parsed_json(response)) & ~F.isnan(metres) & (F.abs(metres) < float("inf"))
+    usable = is_one_value(parsed_json(response), response) & ~F.isnan(metres) & (F.abs(metres) < float("inf"))
     return F.when(usable, metres / F.lit(1000.0))

@@ -120,18 +120,31 @@ def orphan_activities(activities: DataFrame, employees: DataFrame) -> DataFrame:
     return activities.join(hr_ids, "employee_id", "left_anti").select(*ACTIVITY_COLUMNS)
 
 
-def overlapping_activities(activities: DataFrame) -> DataFrame:
-    """Activities that start before an earlier one of the same employee has ended, with the latest such end.
+def running_latest(rows: DataFrame, moment: str, name: str, current: bool = False) -> DataFrame:
+    """``rows`` plus ``name``: the latest ``moment`` of the same employee's earlier rows, and of this one if ``current``.
 
-    An employee's activities are ordered by start, then id. The running
-    maximum of ends needs one sort per employee and keeps one row in memory.
+    Rows are ordered by start, then id. Each employee's time is cut into
+    weeks: the latest moment of all earlier weeks comes from a small
+    aggregate, the rest from a window over the week. So not even an employee
+    with a large share of all rows is sorted in one task.
     """
-    earlier = (Window.partitionBy("employee_id").orderBy("started_at", "activity_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
+    keys = ["employee_id", "_week"]
+    weekly = rows.withColumn("_week", week_start())
+    before = Window.partitionBy("employee_id").orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (weekly.groupBy(*keys).agg(F.max(moment).alias("_latest"))
+               .select(*keys, F.max("_latest").over(before).alias("_carried")))
+    own = (Window.partitionBy(*keys).orderBy("started_at", "activity_id")
+           .rowsBetween(Window.unboundedPreceding, 0 if current else -1))
+    return (weekly.join(carried, keys).withColumn(name, F.greatest("_carried", F.max(moment).over(own)))
+            .drop("_week", "_carried"))
+
+
+def overlapping_activities(activities: DataFrame) -> DataFrame:
+    """Activities that start before an earlier one of the same employee has ended, with the latest such end."""
     end = F.timestamp_add("SECOND", F.col("duration_s"), F.col("started_at"))
-    return (activities.select("activity_id", "employee_id", "started_at", end.alias("ends_at"))
-            .withColumn("busy_until", F.max("ends_at").over(earlier))
-            .where("started_at < busy_until").drop("ends_at"))
+    ends = activities.select("activity_id", "employee_id", "started_at", end.alias("ends_at"))
+    return (running_latest(ends, "ends_at", "busy_until").where("started_at < busy_until")
+            .select("activity_id", "employee_id", "started_at", "busy_until"))
 
 
 def active_employee_ids(activities: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from stride.plans import activities, benefits, changes, commute, ingest
+from stride.plans import activities, benefits, changes, commute, engagement, ingest
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -40,6 +40,9 @@ CASES = [
     (activities.activity_end_times, activities.ACTIVITY_END_TIMES_SQL),
     (activities.activity_display_metrics, activities.ACTIVITY_DISPLAY_METRICS_SQL),
     (activities.orphan_activities, activities.ORPHAN_ACTIVITIES_SQL),
+    (activities.overlapping_activities, activities.OVERLAPPING_ACTIVITIES_SQL),
+    (engagement.active_week_streaks, engagement.ACTIVE_WEEK_STREAKS_SQL),
+    (engagement.activity_outings, engagement.ACTIVITY_OUTINGS_SQL),
     (activities.inactive_employees, activities.INACTIVE_EMPLOYEES_SQL),
     (activities.declared_athletes, activities.DECLARED_ATHLETES_SQL),
     (activities.athletes_without_activities, activities.ATHLETES_WITHOUT_ACTIVITIES_SQL),
