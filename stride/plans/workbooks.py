@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stride.operators import history
+from stride.session import new_work_dir
 from stride.sources.tables import read_table
-from stride.sources.workbooks import sheet_rows, workbook_rows
+from stride.sources.workbooks import delivery_check, sheet_rows, workbook_rows
+from stride.streaming.outputs import VersionedTable
 
 COMPARED = ("commute_mode", "gross_salary", "home_address")
 
@@ -33,3 +36,19 @@ def hr_workbook_changes(spark: SparkSession, folder: str) -> DataFrame:
     change = F.when(F.col("in_old").isNull(), "joined").when(F.col("in_new").isNull(), "left").when(differs, "changed")
     return (old.join(new, "employee_id", "full_outer").withColumn("change", change).where("change is not null")
             .select("employee_id", "change", *[f"{side}_{c}" for c in COMPARED for side in ("old", "new")]))
+
+
+def workbook_delivery_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each delivered workbook holds, and what is wrong with it, before it is used."""
+    return delivery_check(read_table(spark, folder, "workbook_files"))
+
+
+def hr_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated versions of each employee's salary, commute mode and bonus, from a stored table that deliveries are merged into."""
+    table = VersionedTable(f"{new_work_dir(spark, 'hr-history')}/states", ["employee_id"])
+    files = read_table(spark, folder, "workbook_files")
+    rows = workbook_rows(sheet_rows(files)).where("kind = 'hr'")
+    delivered = rows.join(files.select(F.col("path").alias("source_file"), "modified_at"), "source_file").checkpoint()
+    history.add_delivery(spark, table, read_table(spark, folder, "employees").withColumn("modified_at", F.lit(None).cast("timestamp")), 0)
+    history.add_delivery(spark, table, delivered, 1)
+    return history.versions(table.current(spark, history.STATES_SCHEMA), delivered.agg(F.max("modified_at")).first()[0])

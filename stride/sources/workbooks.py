@@ -34,15 +34,28 @@ SPORT_HEADERS = {
     "Pratique d'un sport": ("declared_sport", "string"),
 }
 
-RAW_SCHEMA = "path string, source_row long, cells map<string,string>, header array<string>"
+# Headers that only one kind of workbook has, and the one that both share.
+HR_MARK, SPORT_MARK, ID_HEADER = "Salaire brut", "Pratique d'un sport", "ID salarié"
+
+RAW_SCHEMA = "path string, source_row long, cells map<string,string>, header array<string>, filled boolean"
 
 # Day zero of spreadsheet date serial numbers.
 SERIAL_EPOCH = "1899-12-30 00:00:00"
 
 
+def normalize_header(header: str) -> str:
+    """A column name with spaces turned into ``_`` and ASCII apostrophes dropped."""
+    return header.replace(" ", "_").replace("'", "")
+
+
+def normalized_header(header: Column) -> Column:
+    """``normalize_header`` for a column of names."""
+    return F.replace(F.replace(header, F.lit(" "), F.lit("_")), F.lit("'"), F.lit(""))
+
+
 def normalize_headers(df: DataFrame) -> DataFrame:
-    """Column names with spaces turned into ``_`` and ASCII apostrophes dropped."""
-    return df.toDF(*[c.replace(" ", "_").replace("'", "") for c in df.columns])
+    """``df`` with ``normalize_header`` applied to all column names."""
+    return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
 def _sheet_decoder():
@@ -82,42 +95,45 @@ def _sheet_decoder():
                 pass
             return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else None
 
+        def rows_of(content):
+            """The header (row 1), then all other rows: number, cells, header in sheet order, whether any cell is filled."""
+            with zipfile.ZipFile(io.BytesIO(content)) as z:
+                shared = []
+                if "xl/sharedStrings.xml" in z.namelist():
+                    shared = [text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(ns + "si")]
+                header, found = {}, []
+                for _, row in ET.iterparse(z.open(first_sheet(z))):
+                    if row.tag != ns + "row":
+                        continue
+                    number = int(row.get("r"))
+                    values = {}
+                    for cell in row.iter(ns + "c"):
+                        kind = cell.get("t")
+                        v = cell.find(ns + "v")
+                        if kind == "s" and v is not None:
+                            value = shared[int(v.text)]
+                        elif kind == "inlineStr":
+                            value = text_of(cell)
+                        else:
+                            value = v.text if v is not None else None
+                        values[column_of(cell.get("r"))] = value
+                    row.clear()
+                    if number == 1:
+                        header = {k: values[k] for k in sorted(values) if values[k]}
+                        continue
+                    found.append((number, {header[k]: v for k, v in values.items() if k in header}, any(values.values())))
+            names = list(header.values())
+            return [(1, {}, names, bool(names)), *((number, cells, names, filled) for number, cells, filled in found)]
+
         for pdf in batches:
-            out_path, out_row, out_cells, out_header = [], [], [], []
+            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                with zipfile.ZipFile(io.BytesIO(content)) as z:
-                    shared = []
-                    if "xl/sharedStrings.xml" in z.namelist():
-                        shared = [text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(ns + "si")]
-                    sheet = first_sheet(z)
-                    if sheet is None:
-                        continue
-                    header = {}
-                    for _, row in ET.iterparse(z.open(sheet)):
-                        if row.tag != ns + "row":
-                            continue
-                        number = int(row.get("r"))
-                        values = {}
-                        for cell in row.iter(ns + "c"):
-                            kind = cell.get("t")
-                            v = cell.find(ns + "v")
-                            if kind == "s" and v is not None:
-                                value = shared[int(v.text)]
-                            elif kind == "inlineStr":
-                                value = text_of(cell)
-                            else:
-                                value = v.text if v is not None else None
-                            values[column_of(cell.get("r"))] = value
-                        row.clear()
-                        if number == 1:
-                            header = values
-                            continue
-                        out_path.append(path)
-                        out_row.append(number)
-                        out_header.append([h for h in header.values() if h is not None])
-                        out_cells.append({header[k]: val for k, val in values.items()
-                                          if k in header and header[k] is not None})
-            yield pd.DataFrame({"path": out_path, "source_row": out_row, "cells": out_cells, "header": out_header})
+                try:
+                    out += [(path, *row) for row in rows_of(content)]
+                except Exception:  # whatever is wrong with a file, the others are read
+                    out.append((path, None, None, None, None))
+            frame = pd.DataFrame(out, columns=["path", "source_row", "cells", "header", "filled"])
+            yield frame.astype({"source_row": "Int64", "filled": "boolean"})
     return decode
 
 
@@ -130,7 +146,7 @@ def read_sheet_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    rows = files.mapInPandas(_sheet_decoder(), RAW_SCHEMA)
+    rows = files.mapInPandas(_sheet_decoder(), RAW_SCHEMA).where("source_row > 1")
     base = urlparse(folder).path if ":" in folder.split("/")[0] else folder
     base = base.rstrip("/") + "/"
     relative = F.substring(F.col("path"), F.instr(F.col("path"), F.lit(base)) + F.lit(len(base)), 1 << 30)
@@ -157,22 +173,68 @@ def typed_rows(sheet_rows: DataFrame, headers: dict[str, tuple[str, str]]) -> Da
     return sheet_rows.select(*columns, "source_file", "source_row")
 
 
+def all_rows(files: DataFrame) -> DataFrame:
+    """Rows of workbooks held as a table of ``path`` and ``content``, headers included.
+
+    A file's header is its row 1; a file that is no readable workbook has one
+    row without a number.
+    """
+    return files.select("path", "content").mapInPandas(_sheet_decoder(), RAW_SCHEMA).withColumnRenamed("path", "source_file")
+
+
 def sheet_rows(files: DataFrame) -> DataFrame:
-    """Data rows of workbooks held as a table of ``path`` and ``content``, in the form of ``read_sheet_rows``."""
-    rows = files.select("path", "content").mapInPandas(_sheet_decoder(), RAW_SCHEMA)
-    return rows.select(F.col("path").alias("source_file"), "source_row", "cells", "header")
+    """Data rows of the .xlsx files in a table of ``path`` and ``content``, in the form of ``read_sheet_rows``."""
+    workbooks = files.where(F.lower("path").endswith(".xlsx"))
+    return all_rows(workbooks).where("source_row > 1").select("source_file", "source_row", "cells", "header")
+
+
+def kind_of(header: Column) -> Column:
+    """What a workbook with this header holds: ``hr``, ``sport`` or ``other``."""
+    return (F.when(F.array_contains(header, HR_MARK), "hr").when(F.array_contains(header, SPORT_MARK), "sport").otherwise("other"))
 
 
 def workbook_rows(rows: DataFrame) -> DataFrame:
     """HR and declared-sport rows of mixed workbooks as one table; ``kind`` is ``hr`` or ``sport``.
 
-    A row belongs to the declared sports if its workbook's header names them;
-    the columns of the other kind are null.
+    Workbooks are told apart by their headers, others are left out; the
+    columns of the other kind are null.
     """
     columns = {name: _typed(F.col("cells").getItem(h), t).cast(t).alias(name)
                for headers in (HR_HEADERS, SPORT_HEADERS) for h, (name, t) in headers.items()}
-    is_sport = F.array_contains("header", next(h for h in SPORT_HEADERS if h not in HR_HEADERS))
-    return rows.select(F.when(is_sport, "sport").otherwise("hr").alias("kind"), *columns.values(), "source_file", "source_row")
+    return (rows.withColumn("kind", kind_of(F.col("header"))).where("kind <> 'other'")
+            .select("kind", *columns.values(), "source_file", "source_row"))
+
+
+def delivery_check(files: DataFrame) -> DataFrame:
+    """One row per delivered file: its kind, its columns against those expected, its rows and repeated ids.
+
+    Column names are given in normalised form. Files of no known kind, or
+    that can't be read, have no figures.
+    """
+    expected = {"hr": list(HR_HEADERS), "sport": list(SPORT_HEADERS)}
+    number = F.when((F.col("source_row") > 1) & F.col("filled"), F.nullif(F.col("cells")[ID_HEADER], F.lit("")))
+    ids = F.coalesce(_typed(number, "bigint").cast("string"), number).alias("id")
+    per_id = (all_rows(files).withColumn("data", (F.col("source_row") > 1) & F.col("filled"))
+              .groupBy("source_file", F.when(F.col("source_row").isNotNull(), kind_of(F.col("header"))).alias("kind"), ids)
+              .agg(F.sum(F.col("data").cast("long")).alias("rows"), F.any_value("header").alias("header")))
+    found = per_id.groupBy("source_file", "kind").agg(
+        F.sum("rows").alias("data_rows"), F.count_if(F.col("id").isNotNull() & (F.col("rows") > 1)).alias("repeated_ids"),
+        F.any_value("header").alias("header"))
+
+    def of_kind(column) -> Column:
+        return F.when(F.col("kind") == "hr", column("hr")).when(F.col("kind") == "sport", column("sport"))
+
+    def named(columns: Column) -> Column:
+        return F.transform(columns, normalized_header)
+
+    wanted = {kind: F.array(*map(F.lit, headers)) for kind, headers in expected.items()}
+    known = F.col("kind").isin(*expected)
+    return found.select(
+        F.col("source_file").alias("path"),
+        F.when(F.col("kind") == "sport", "sports").otherwise(F.coalesce("kind", F.lit("unreadable"))).alias("kind"),
+        of_kind(lambda k: named(F.filter(wanted[k], lambda c: ~F.array_contains("header", c)))).alias("missing_columns"),
+        of_kind(lambda k: named(F.filter("header", lambda c: ~F.array_contains(wanted[k], c)))).alias("extra_columns"),
+        F.when(known, F.col("data_rows")).alias("data_rows"), F.when(known, F.col("repeated_ids")).alias("repeated_ids"))
 
 
 def read_hr_workbooks(spark: SparkSession, folder: str) -> DataFrame:
