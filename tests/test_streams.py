@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import glob
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stride.operators.changes import latest_changes, mirror_changes
 from stride.plans import changes, streams
+from stride.rules import DEFAULT_RULES
 from stride.sources.changes import read_file_changes
 from stride.sources.tables import read_table
-from stride.streaming import jobs
+from stride.streaming import alerts, jobs
 from tests.compare import assert_same_rows, duck, normalise, spark_rows
 from tests.conftest import data_dir
 
@@ -21,6 +23,8 @@ CASES = [
     (streams.live_activity_counts_stream, streams.LIVE_ACTIVITY_COUNTS_STREAM_SQL),
     (streams.hourly_created_activities_stream, streams.HOURLY_CREATED_ACTIVITIES_STREAM_SQL),
     (streams.wellness_milestone_stream, streams.WELLNESS_MILESTONE_STREAM_SQL),
+    (streams.inactivity_reminders, streams.INACTIVITY_REMINDERS_SQL),
+    (streams.overdue_notifications, streams.OVERDUE_NOTIFICATIONS_SQL),
     (streams.activity_mirror_merge, streams.ACTIVITY_MIRROR_MERGE_SQL),
 ]
 
@@ -113,7 +117,10 @@ def test_mirror_merges_drops_in_any_order_and_replays_safely(spark):
 
 
 @pytest.mark.parametrize("job,sql", [(streams.hourly_created_activities_stream, streams.HOURLY_CREATED_ACTIVITIES_STREAM_SQL),
-                                     (streams.wellness_milestone_stream, streams.WELLNESS_MILESTONE_STREAM_SQL)], ids=["hourly", "milestones"])
+                                     (streams.wellness_milestone_stream, streams.WELLNESS_MILESTONE_STREAM_SQL),
+                                     (streams.inactivity_reminders, streams.INACTIVITY_REMINDERS_SQL),
+                                     (streams.overdue_notifications, streams.OVERDUE_NOTIFICATIONS_SQL)],
+                         ids=["hourly", "milestones", "reminders", "overdue"])
 def test_streams_are_right_over_many_batches(spark, job, sql):
     """One file per broker partition and one file per batch: later batches hold earlier records."""
     folder = str(data_dir() / "sf0.01")
@@ -125,6 +132,38 @@ def test_streams_are_right_over_many_batches(spark, job, sql):
     assert_same_rows(job(spark, folder, replay=replay), duck(folder), sql)
 
 
+def test_alerts_are_raised_once_across_restarts(spark):
+    """The records come in three parts, each read by a stream that starts anew from its checkpoint."""
+    folder = str(data_dir() / "sf0.01")
+    records, log = read_table(spark, folder, "change_messages"), read_table(spark, folder, "delivery_attempts")
+    topic = records.where(F.col("topic") == DEFAULT_RULES.activity_topic)
+    partitions = topic.select("partition").distinct().count()
+    cuts = [datetime(2026, 10, 1), datetime(2026, 10, 25), datetime(2030, 1, 1)]
+    work = tempfile.mkdtemp(prefix="alerts-")
+    made = [alerts.milestone_job(f"{work}/milestones", partitions), alerts.reminder_job(f"{work}/reminders", partitions),
+            alerts.overdue_job(f"{work}/overdue", partitions)]
+    keys, seen = [["employee_id"], ["employee_id", "last_created_at"], ["partition", "offset"]], [0, 0, 0]
+    for part, (start, end) in enumerate(zip([datetime(2000, 1, 1), *cuts], cuts)):
+        for table, time, name in ((records, "timestamp", "records"), (log, "attempted_at", "log")):
+            table.where((F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end))).coalesce(1).write.parquet(f"{work}/{name}/{part}")
+        changed = read_file_changes(spark, f"{work}/records/*")
+        logged = spark.readStream.schema(log.schema).parquet(f"{work}/log/*")
+        alerts.start_milestones(changed, made[0], f"{work}/c0", available_now=True).awaitTermination()
+        alerts.start_reminders(changed, made[1], f"{work}/c1", available_now=True).awaitTermination()
+        alerts.start_overdue(changed, logged, made[2], f"{work}/c2", available_now=True).awaitTermination()
+        for i, (job, key) in enumerate(zip(made, keys)):
+            raised = job.alerts.all(spark)
+            assert raised.count() == raised.select(*key).distinct().count() >= seen[i]
+            seen[i] = raised.count()
+    assert min(seen) > 0
+    latest = topic.agg(F.max("timestamp")).first()[0]
+    ends = [alerts.milestones(spark, made[0], complete=True), alerts.reminders(spark, made[1], latest),
+            alerts.overdue(spark, made[2], log.agg(F.max("attempted_at")).first()[0])]
+    for rows, sql in zip(ends, (streams.WELLNESS_MILESTONE_STREAM_SQL, streams.INACTIVITY_REMINDERS_SQL, streams.OVERDUE_NOTIFICATIONS_SQL)):
+        assert_same_rows(rows, duck(folder), sql)
+    assert made[2].state.last(spark).count() < records.count() / 2
+
+
 def test_running_counts_compact_while_streaming(spark):
     from stride.streaming.outputs import VersionedTable
     folder = str(data_dir() / "sf0.01")
