@@ -141,3 +141,25 @@ def activity_mirror(raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataF
     """The activity table rebuilt from its change stream: newest change wins, deletes remove."""
     latest = latest_changes(mirror_changes(raw, rules))
     return latest.filter(~F.col("deleted")).select(*MIRROR_COLUMNS)
+
+
+def activity_table_reconciliation(activities: DataFrame, raw: DataFrame, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Activity ids whose row disagrees with their newest change record.
+
+    ``difference`` is ``deleted`` (deleted, yet still in the table),
+    ``missing`` (not deleted, yet not there) or ``changed``, with the names of
+    the ``differing`` columns. Ids without a record are not judged.
+    """
+    columns = MIRROR_COLUMNS[1:]
+    newest = latest_changes(mirror_changes(raw, rules)).select(
+        "activity_id", "version", "deleted", F.struct(*columns).alias("told"))
+    stored = activities.select("activity_id", F.struct(*columns).alias("own"))
+    both = newest.join(stored, "activity_id", "left")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"told.{c}").eqNullSafe(F.col(f"own.{c}")), F.lit(c)) for c in columns]))
+    there = F.col("own").isNotNull()
+    return (both.withColumn("columns", F.when(there & ~F.col("deleted"), differing).otherwise(F.array().cast("array<string>")))
+            .withColumn("difference", F.when(there & F.col("deleted"), "deleted").when(~there & ~F.col("deleted"), "missing")
+                        .when(F.size("columns") > 0, "changed"))
+            .where("difference is not null")
+            .select("activity_id", "difference", F.col("columns").alias("differing"), "version.partition", "version.offset"))

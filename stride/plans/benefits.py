@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stride.operators import benefits as ops
 from stride.operators.commute import with_audit_flag
 from stride.rules import DEFAULT_RULES, SchemeRules
-from stride.sinks.files import export_csv
+from stride.session import new_work_dir
+from stride.sinks.files import export_csv, read_csv_export
 from stride.sources.tables import read_table
 
 # Year counted by the yearly wellness report unless another is given.
@@ -52,6 +53,13 @@ def export_benefits_report(spark: SparkSession, folder: str, out_path: str,
     export_csv(ops.report_for_export(benefits_report(spark, folder, rules)), out_path, single_file)
 
 
+def exported_benefits_report(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """The report as the dashboard gets it: exported to the shared folder as CSV and read back."""
+    path = f"{new_work_dir(spark, 'report')}/report_csv"
+    export_benefits_report(spark, folder, path, rules)
+    return read_csv_export(spark, path, ops.report_for_export(benefits_report(spark, folder, rules)).schema)
+
+
 def audited_benefits_report(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """The report where commuters flagged by the route audit get no bonus."""
     employees = with_audit_flag(read_table(spark, folder, "employees"),

@@ -51,6 +51,11 @@ def activity_mirror(spark: SparkSession, folder: str, rules: SchemeRules = DEFAU
     return ops.activity_mirror(read_table(spark, folder, "change_messages"), rules)
 
 
+def activity_table_reconciliation(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Activity rows that the change stream contradicts: lost inserts, missed updates, deleted rows still there."""
+    return ops.activity_table_reconciliation(read_table(spark, folder, "activities"), read_table(spark, folder, "change_messages"), rules)
+
+
 def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
     """One display name per HR employee id."""
     return notes.employee_directory(read_table(spark, folder, "employees"))
@@ -241,3 +246,30 @@ def notification_delivery(spark: SparkSession, folder: str, rules: SchemeRules =
     deliver_and_log(outbox, log_path, read_table(spark, folder, "delivery_attempts"),
                     make_transport or simulated_transport)
     return spark.read.parquet(log_path)
+
+
+ACTIVITY_TABLE_RECONCILIATION_SQL = f"""
+WITH {DECODED_CHANGES_CTE_SQL},
+m AS (
+  SELECT *,
+    CASE WHEN json_type(doc, CASE op_raw WHEN 'd' THEN '$.payload.before.id' ELSE '$.payload.after.id' END) IN {INTEGER_TYPES_SQL}
+         THEN json_extract(doc, CASE op_raw WHEN 'd' THEN '$.payload.before.id' ELSE '$.payload.after.id' END)::BIGINT END AS aid,
+    CASE WHEN json_type(doc, '$.payload.ts_ms') IN {INTEGER_TYPES_SQL} THEN json_extract(doc, '$.payload.ts_ms')::BIGINT END AS ts_ms
+  FROM decoded
+  WHERE is_obj AND payload_type = 'OBJECT' AND op_raw IN ('c', 'r', 'u', 'd')
+    AND (after_type IS NULL OR after_type = 'NULL' OR emp IS NOT NULL) AND (op_raw = 'd' OR after_type = 'OBJECT')),
+w AS (SELECT * FROM m WHERE aid IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY aid ORDER BY ts_ms DESC NULLS LAST, "timestamp" DESC, partition DESC, "offset" DESC) = 1),
+j AS (SELECT w.aid AS activity_id, w.op_raw = 'd' AS gone, a.activity_id IS NOT NULL AS there, w.partition, w."offset",
+             list_filter([
+               CASE WHEN a.employee_id IS DISTINCT FROM w.emp THEN 'employee_id' END,
+               CASE WHEN a.started_at IS DISTINCT FROM make_timestamp(w.date_debut_v) THEN 'started_at' END,
+               CASE WHEN a.sport IS DISTINCT FROM w.sport_v THEN 'sport' END,
+               CASE WHEN a.distance_m IS DISTINCT FROM w.dist_v THEN 'distance_m' END,
+               CASE WHEN a.duration_s IS DISTINCT FROM w.dur_v THEN 'duration_s' END,
+               CASE WHEN a.comment IS DISTINCT FROM w.comment_v THEN 'comment' END], lambda x: x IS NOT NULL) AS differing
+      FROM w LEFT JOIN activities a ON a.activity_id = w.aid)
+SELECT activity_id, CASE WHEN gone THEN 'deleted' WHEN NOT there THEN 'missing' ELSE 'changed' END AS difference,
+       CASE WHEN gone OR NOT there THEN []::VARCHAR[] ELSE differing END AS differing, partition, "offset"
+FROM j WHERE CASE WHEN gone THEN there ELSE NOT there OR len(differing) > 0 END
+"""

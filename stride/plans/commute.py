@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stride.operators import addresses
 from stride.operators import commute as ops
 from stride.plans.benefits import BONUS_EXPR_SQL, REWARDED_MODES_SQL, ROUTED_COMMUTERS_CTE_SQL
 from stride.rules import DEFAULT_RULES, SchemeRules
@@ -32,6 +33,11 @@ def commuter_routes(spark: SparkSession, folder: str, rules: SchemeRules = DEFAU
                                read_table(spark, folder, "route_responses"), rules)
 
 
+def recovered_route_lookups(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
+    """Commuters' addresses whose route is stored under another spelling, so that it need not be bought again."""
+    return addresses.recovered_route_lookups(read_table(spark, folder, "employees"), read_table(spark, folder, "route_responses"), rules=rules)
+
+
 def commute_anomalies(spark: SparkSession, folder: str, rules: SchemeRules = DEFAULT_RULES) -> DataFrame:
     """Commuters whose route exceeds the limit of their mode."""
     return ops.commute_anomalies(_routed(spark, folder, rules))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class AppendFailed(RuntimeError):
@@ -26,6 +27,13 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .csv(path))
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of an export with the types of ``schema``. Blank text comes back as null."""
+    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").option("escape", '"')
+            .option("multiLine", True).option("enforceSchema", False)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def write_by_month(activities: DataFrame, path: str, ts_col: str = "started_at") -> None:
     """Write activities partitioned by start month (``month=yyyy-MM``).
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import csv
 import glob
+import json
 import tempfile
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from stride.plans import activities, benefits, ingest, synthetic
+from stride.plans import activities, benefits, changes, ingest, synthetic
 from stride.sinks.delivery import deliver_and_log
 from stride.sinks.files import AppendFailed, export_csv
 from stride.operators.ingest import max_activity_id
 from stride.sources.tables import footer_max, read_table
 from stride.streaming.outputs import VersionedTable
+from tests.compare import normalise, spark_rows
 from tests.conftest import data_dir
 
 
@@ -145,6 +147,30 @@ def test_csv_export_round_trip(spark):
     assert len(rows) - 1 == benefits.benefits_report(spark, folder).count()
 
 
+def test_exported_report_reads_back_as_it_was(spark):
+    folder = str(data_dir() / "sf0.01")
+    read = benefits.exported_benefits_report(spark, folder)
+    report = benefits.benefits_report(spark, folder)
+    # Blank text is null in a CSV file.
+    blank = report.select(*[F.nullif(F.col(n), F.lit("")).alias(n) if t == "string" else F.col(n) for n, t in report.dtypes])
+    assert [t for _, t in read.dtypes] == [t for _, t in report.dtypes]
+    assert normalise(spark_rows(read)) == normalise(spark_rows(blank))
+
+
+def test_payloads_hold_the_message_texts(spark):
+    folder = str(data_dir() / "odd")
+    texts = {r["activity_id"]: r["text"] for r in changes.activity_notification_texts(spark, folder).collect()}
+    payloads = {r["activity_id"]: json.loads(r["payload"]) for r in changes.webhook_payloads(spark, folder).collect()}
+    assert payloads == {i: {"text": text} for i, text in texts.items()}
+
+
+def test_delivery_run_covers_what_is_pending(spark):
+    folder = str(data_dir() / "sf0.01")
+    run = changes.notification_delivery(spark, folder).collect()
+    pending = {(r["partition"], r["offset"]) for r in changes.pending_deliveries(spark, folder).collect()}
+    assert {(r["partition"], r["offset"]) for r in run} == pending and len(run) == len(pending)
+
+
 def test_delivery_posts_pending_once_and_logs_outcomes(spark):
     folder = str(data_dir() / "sf0.001")
     from stride.operators.changes import change_notifications_outbox

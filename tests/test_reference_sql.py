@@ -58,6 +58,7 @@ CASES = [
     (changes.named_change_events, changes.NAMED_CHANGE_EVENTS_SQL),
     (changes.late_change_events, changes.LATE_CHANGE_EVENTS_SQL),
     (changes.deduplicated_change_events, changes.DEDUPLICATED_CHANGE_EVENTS_SQL),
+    (changes.activity_table_reconciliation, changes.ACTIVITY_TABLE_RECONCILIATION_SQL),
     (changes.employee_directory, changes.EMPLOYEE_DIRECTORY_SQL),
     (changes.activity_notification_texts, changes.ACTIVITY_NOTIFICATION_TEXTS_SQL),
     (changes.pending_deliveries, changes.PENDING_DELIVERIES_SQL),
