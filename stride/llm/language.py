@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,10 +24,8 @@ NGRAMS = (1, 2, 3)
 UNKNOWN = "und"
 
 
-@cache
-def _letters() -> np.ndarray:
-    """Whether each code point is a letter."""
-    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+#: Whether each code point is a letter. A plain value travels with the functions that use it to executors without this package.
+LETTERS = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def ngram_counts(text: str | None) -> np.ndarray | None:
@@ -37,7 +34,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Letters are lower-cased; everything between two words counts as one space.
     """
     points = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letters()[points]
+    letter = LETTERS[points]
     if not letter.any():
         return None
     points = np.where(letter, points, 32)
@@ -82,11 +79,20 @@ class LanguageModel:
         return pd.DataFrame({"lang": lang, "score": score, "rejected": rejected})
 
 
-def _cluster(rows: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray:
-    """Spherical k-means from far-apart first centres; the same for the same rows."""
+def _cluster(rows: np.ndarray, clusters: int, rounds: int = 12, candidates: int = 64) -> np.ndarray:
+    """Spherical k-means; the same for the same rows.
+
+    Each further first centre is the one of some drawn texts that brings all
+    texts nearest to a centre, so it stands for many texts and not for an odd one.
+    """
+    drawn = rows[np.random.default_rng(len(rows)).permutation(len(rows))[:candidates]]
+    near = rows @ drawn.T
     centres = [_unit(rows.mean(axis=0, keepdims=True))[0]]
+    reached = rows @ centres[0]
     while len(centres) < min(clusters, len(rows)):
-        centres.append(rows[int(np.argmin((rows @ np.array(centres).T).max(axis=1)))])
+        best = int(np.maximum(near - reached[:, None], 0).sum(axis=0).argmax())
+        centres.append(drawn[best])
+        reached = np.maximum(reached, near[:, best])
     centres = np.array(centres)
     for _ in range(rounds):
         nearest = (rows @ centres.T).argmax(axis=1)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +40,11 @@ LEADING = 4
 #: Ranges of the second term's place that a shard key tells apart, so that there are about four million keys at most.
 SECOND = 64
 
-#: Terms of a seed that are looked up, the rarest first, and neighbours returned at a time.
-QUERY_TERMS, NEIGHBOURS = 24, 16
+#: Neighbours returned at a time.
+NEIGHBOURS = 16
+
+#: Terms that more than one in so many rests of a shard have are kept as full rows of the index, which add up faster.
+FREQUENT = 8
 
 #: BM25: how soon repeats of a term stop counting, and how much length counts.
 K1, B = 1.2, 0.75
@@ -81,7 +85,7 @@ class Tokens(dict):
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(part), np.uint16).tobytes()
+        ids = array("H", self.encoding.encode_ordinary(part)).tobytes()
         if len(part) <= 64:
             if len(self) >= MAX_PARTS:
                 self.clear()
@@ -117,7 +121,7 @@ def cut_documents(docs: DataFrame, vocabulary: dict, length: int, end: int) -> D
                 for at in range(0, len(ids), length):
                     own = ids[at:at + length]
                     whole = len(own) == length
-                    rows.append((doc_id, at, len(own), checksum(own), len(ids), None if whole else own.tobytes()))
+                    rows.append((doc_id, at, len(own), checksum(own) if whole else 0, len(ids), None if whole else own.tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
 
     # Ids travel as strings: pandas would turn a column with nulls into floats.
@@ -234,30 +238,45 @@ def with_shard(rests: DataFrame, weights: np.ndarray, shards: int) -> DataFrame:
 
 
 class Index:
-    """A BM25 index over the rests of one shard."""
+    """A BM25 index over the rests of one shard. Queries are whole rests: every term of the seed counts."""
 
     def __init__(self, rests: list[np.ndarray], weights: np.ndarray) -> None:
         sizes = np.array([len(r) for r in rests])
         usual = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
         terms, owners, gains = [], [], []
-        self.queries = []
         for i, ids in enumerate(rests):
             own, times = np.unique(ids, return_counts=True)
             terms.append(own)
             owners.append(np.full(len(own), i, np.int32))
             gains.append(weights[own] * times * (K1 + 1) / (times + usual[i]))
-            self.queries.append(own[np.argsort(-weights[own], kind="stable")[:QUERY_TERMS]])
         term = np.concatenate(terms)
         order = np.argsort(term, kind="stable")
-        self.owners, self.gains = np.concatenate(owners)[order], np.concatenate(gains)[order].astype(np.float32)
+        self.owners, self.gains = np.concatenate(owners)[order], np.concatenate(gains)[order]
         self.first = np.searchsorted(term[order], np.arange((1 << 16) + 1))
         self.count = len(rests)
+        frequent = np.flatnonzero(np.diff(self.first) * FREQUENT > self.count)
+        self.row = np.full(1 << 16, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.rows = np.zeros((len(frequent), self.count), np.float32)
+        for row, t in zip(self.rows, frequent):
+            span = slice(self.first[t], self.first[t + 1])
+            row[self.owners[span]] = self.gains[span]
+        self.queries = terms
+
+    def scores(self, seed: int) -> np.ndarray:
+        """The BM25 score of every rest for the whole seed."""
+        own = self.queries[seed]
+        row = self.row[own]
+        spans = [slice(self.first[t], self.first[t + 1]) for t in own[row < 0].astype(int)]
+        found = self.rows[row[row >= 0]].sum(axis=0, dtype=np.float32).astype(np.float64)
+        if spans:
+            found += np.bincount(np.concatenate([self.owners[s] for s in spans]),
+                                 np.concatenate([self.gains[s] for s in spans]), self.count)
+        return found
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The unused rests that match the seed best, the best first."""
-        spans = [slice(self.first[t], self.first[t + 1]) for t in self.queries[seed].astype(int)]
-        scores = np.bincount(np.concatenate([self.owners[s] for s in spans]),
-                             np.concatenate([self.gains[s] for s in spans]), self.count)
+        scores = self.scores(seed)
         scores[~unused] = 0
         best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.count > NEIGHBOURS else np.arange(self.count)
         best = best[scores[best] > 0]

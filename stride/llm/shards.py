@@ -10,14 +10,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stride.llm.ranking import first_ranks, number_rows, salt
 from stride.session import shared_root
 
-#: Bits of each dimension's range number.
+#: Bits of each dimension's range number, and ranges of values: one number is for null.
 BITS = 4
+RANGES = (1 << BITS) - 1
 
 
 def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -50,12 +51,22 @@ def hilbert_index(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     return place
 
 
-def ordered_number(column: Column, kind: str) -> Column:
-    """A number in the column's order: its value, or the first seven bytes of a string; -1 for null."""
-    if kind == "string":
-        start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(start, 16, 10).cast("long"), F.lit(-1))
-    return F.coalesce(column.cast("double"), F.lit(-1))
+def text_cuts(rows: DataFrame, column: str) -> list[str]:
+    """Values that cut the rows, ordered by a text column, into ranges of about equal counts.
+
+    The distinct values are ordered and counted in ranges of their own, so
+    only the cuts reach the driver.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.col(f"`{column}`").alias("value")).where("value is not null").groupBy("value").agg(F.count("*").alias("rows"))
+    ordered = (counts.repartitionByRange(parts, "value").withColumn("part", F.spark_partition_id())).checkpoint()
+    offsets = first_ranks(ordered.groupBy("part").agg(F.sum("rows").alias("rows")), [], ["part"])
+    total = offsets.agg(F.max(F.col("before") + F.col("rows"))).first()[0] or 1
+    earlier = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.col("before") + F.coalesce(F.sum("rows").over(earlier), F.lit(0))
+    ranges = (ordered.join(offsets.select("part", "before"), "part").withColumn("range", F.floor(place * RANGES / total))
+              .groupBy("range").agg(F.min("value").alias("cut")))
+    return sorted((r["cut"] for r in ranges.collect()), key=lambda v: v.encode("utf-8", "surrogatepass"))[1:]
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, key: str = "doc_id") -> DataFrame:
@@ -69,15 +80,19 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, key: str
     """
     shared_root(rows.sparkSession)
     kinds = dict(rows.dtypes)
-    numbers = [ordered_number(F.col(f"`{d}`"), kinds[d]) for d in dimensions]
-    steps = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    cuts = rows.agg(*[F.percentile_approx(n, steps, 1000).alias(f"d{i}") for i, n in enumerate(numbers)]).first()
-
-    def range_of(number: Column, own: list | None) -> Column:
-        """The number of distinct cuts up to a value."""
-        return F.size(F.filter(F.array(*[F.lit(c) for c in sorted(set(own))]), lambda c: c <= number)) if own else F.lit(0)
-
-    cells = [range_of(number, own) for number, own in zip(numbers, cuts)]
+    numbers = [d for d in dimensions if kinds[d] != "string"]
+    steps = [i / RANGES for i in range(1, RANGES)]
+    found = rows.agg(F.count("*"), *[F.percentile_approx(F.col(f"`{d}`").cast("double"), steps, 1000) for d in numbers]).first()
+    cuts = dict(zip(numbers, found[1:])) | {d: text_cuts(rows, d) for d in dimensions if d not in numbers}
+
+    def range_of(column: str) -> Column:
+        """The number of distinct cuts up to a value, from 1; 0 for null."""
+        value = F.col(f"`{column}`") if kinds[column] == "string" else F.col(f"`{column}`").cast("double")
+        own = [F.lit(c) for c in sorted(set(cuts[column] or []))]
+        upto = F.size(F.filter(F.array(*own), lambda c: c <= value)) if own else F.lit(0)
+        return F.when(value.isNull(), 0).otherwise(upto + 1)
+
+    cells = [range_of(d) for d in dimensions]
 
     @F.pandas_udf("int")
     def along_curve(cell: pd.DataFrame) -> pd.Series:

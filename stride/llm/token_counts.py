@@ -7,6 +7,7 @@ share is scored once; the node where a word ends stores its token count.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -20,6 +21,9 @@ WORD_START = "▁"
 #: Nodes after which a task's trie starts anew: about 250 MB.
 MAX_NODES = 1_000_000
 
+#: Characters of a word from which on it is counted outside the trie: no other word shares so much with it.
+LONG_WORD = 1000
+
 #: A character that is no piece costs this much more than the rarest piece, and one token for each of its bytes.
 UNKNOWN_PENALTY = 10.0
 
@@ -50,6 +54,7 @@ class PrefixTrie(dict):
         super().__init__()
         # Every ending of a piece, with the weight of those that are pieces: a text that ends no piece ends the search.
         self.endings: dict[str, float | None] = {p[i:]: None for p in vocabulary for i in range(len(p))} | vocabulary
+        self.longest = max(map(len, vocabulary), default=1)
         self.unknown = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
         self.clear()
 
@@ -60,7 +65,28 @@ class PrefixTrie(dict):
         self.score = [0.0]
         self.tokens = [0]
 
+    def count_long(self, word: str) -> int:
+        """Tokens of a very long word, from the scores of its last prefixes alone: memory follows the longest piece."""
+        window = self.longest + 1
+        score, tokens = [0.0] * window, [0] * window
+        recent, endings = "", self.endings
+        for end, char in enumerate(itertools.chain(WORD_START, word), 1):
+            recent = recent[1 - self.longest:] + char if self.longest > 1 else char
+            last = (end - 1) % window
+            best, used = score[last] + self.unknown, tokens[last] + len(char.encode("utf-8", "surrogatepass"))
+            for length in range(1, len(recent) + 1):
+                weight = endings.get(recent[-length:], 0.0)
+                if weight == 0.0:
+                    break
+                at = (end - length) % window
+                if weight is not None and score[at] + weight > best:
+                    best, used = score[at] + weight, tokens[at] + 1
+            score[end % window], tokens[end % window] = best, used
+        return tokens[end % window]
+
     def __missing__(self, word: str) -> int:
+        if len(word) >= LONG_WORD:
+            return self.count_long(word)
         if len(self.score) > MAX_NODES:
             self.clear()
         marked = WORD_START + word
