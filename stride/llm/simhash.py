@@ -5,8 +5,9 @@ filtering. The bits are cut into ``distance + 1`` segments on a ring. Somewhere
 on it starts a chain whose first segment agrees, whose first two segments
 differ in at most ``floor(2 * distance / segments)`` bits, and so on: each
 prefix stays within its share of the distance. The first two steps become
-join keys, so only fingerprints that agree there ever meet; the rest of the
-chain prunes them before the full comparison.
+join keys, so only fingerprints that agree there ever meet; where too many do,
+the third step splits them further. The rest of the chain prunes them before
+the full comparison.
 """
 
 from __future__ import annotations
@@ -91,6 +92,31 @@ def chain_keys(fingerprint: Column, distance: int) -> Column:
     return F.array(*keys)
 
 
+def finer_keys(fingerprint: Column, key: Column, distance: int) -> Column:
+    """Keys that split the bucket of a chain key by the chain's third segment.
+
+    Three segments may differ in ``t`` bits together, so one of ``t + 1`` parts
+    of the third agrees. Needs three segments, so a distance of two or more.
+    """
+    segments = _segments(distance)
+    count = len(segments)
+    starts, parts = 2 * distance // count + 1, 3 * distance // count + 1
+    each = []
+    for i in range(count):
+        low, width = segments[(i + 2) % count]
+        cuts = [width * p // parts for p in range(parts + 1)]
+        each.append(F.array(*[F.shiftleft(F.shiftrightunsigned(fingerprint, low + a).bitwiseAND(F.lit((1 << (b - a)) - 1)), 8)
+                              .bitwiseOR(F.lit(p).cast("long")) for p, (a, b) in enumerate(zip(cuts, cuts[1:]))]))
+    start = F.floor(key.bitwiseAND(F.lit(255)) / starts).cast("int")
+    return F.transform(F.get(F.array(*each), start), lambda part: F.xxhash64(key, part))
+
+
+def _full_buckets(keyed: DataFrame) -> DataFrame:
+    """Keys with more fingerprints than a task compares at once, and the ``parts`` to deal them over."""
+    return (keyed.groupBy("key").count().where(F.col("count") > BUCKET)
+            .select("key", F.ceil(F.col("count") * 2 / BUCKET).cast("int").alias("parts")).checkpoint())
+
+
 def near(one: np.uint64 | np.ndarray, others: np.ndarray, distance: int) -> np.ndarray:
     """Which of ``others`` pass the chain test and then differ from ``one`` (or its counterpart there) in at most ``distance`` bits."""
     apart = others ^ one
@@ -129,9 +155,14 @@ def spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int
 
 def linked_fingerprints(classes: DataFrame, distance: int) -> DataFrame:
     """Pairs (``a``, ``b``) of the distinct ``fingerprint`` values that connect all those within ``distance`` bits."""
+    shared_root(classes.sparkSession)
     keyed = classes.select("fingerprint", F.explode(chain_keys(F.col("fingerprint"), distance)).alias("key"))
-    full = (keyed.groupBy("key").count().where(F.col("count") > BUCKET)
-            .select("key", F.ceil(F.col("count") * 2 / BUCKET).cast("int").alias("parts")))
+    full = _full_buckets(keyed)
+    if distance > 1 and not full.isEmpty():
+        key = F.col("key")
+        keys = F.when(F.col("parts").isNull(), F.array(key)).otherwise(finer_keys(F.col("fingerprint"), key, distance))
+        keyed = keyed.join(full, "key", "left").select("fingerprint", F.explode(keys).alias("key"))
+        full = _full_buckets(keyed)
     dealt = (keyed.join(full, "key", "left")
              .withColumn("parts", F.coalesce("parts", F.lit(1)))
              .withColumn("own", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")))

@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
+import tempfile
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyspark
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stride.llm import packing
+from stride.llm import simhash as simhash_module
 from stride.llm.fingerprints import fingerprint_text, likeness, with_fingerprint
-from stride.llm.language import UNKNOWN, predicted_language, train_language_model
+from stride.llm.jaccard import shingle_set
+from stride.llm.language import UNKNOWN, ngram_counts, predicted_language, train_language_model
+from stride.llm.negatives import summaries
 from stride.llm.packing import Tokens, pack_documents, read_byte_pairs, with_shard
 from stride.llm.quality import fit_votes, keep_good, measure, measures, verdicts, votes
 from stride.llm.simhash import drop_near_duplicates, near_duplicates, simhash, spanning_links
@@ -71,6 +80,18 @@ def test_token_counts_equal_the_best_unigram_split(spark, odd, none):
     assert none.select(token_count(F.col("text"), vocabulary)).count() == 0
 
 
+def test_very_long_words_are_counted_in_little_memory():
+    """Made up: ten million characters without white space."""
+    trie = PrefixTrie(read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    for word in ("tokenization日本語x" * 40, "a" * 700, "é😀"):
+        assert trie.count_long(word) == trie[word]
+    text = "unbelievable" * 250_000
+    tracemalloc.start()
+    assert trie[text] == trie.count_long(text) > 250_000
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    tracemalloc.stop()
+
+
 def shingles(text: str | None) -> set:
     own = (text or "").encode().split()
     return {tuple(own[i:i + 5]) for i in range(max(1, len(own) - 4))} if own else set()
@@ -99,7 +120,9 @@ def test_fingerprints_of_odd_rows(odd, none):
     assert with_fingerprint(none, "text", "print").count() == 0
 
 
-def test_near_duplicate_groups_equal_those_of_all_pairs(documents):
+@pytest.mark.parametrize("bucket", [simhash_module.BUCKET, 3])
+def test_near_duplicate_groups_equal_those_of_all_pairs(documents, monkeypatch, bucket):
+    monkeypatch.setattr(simhash_module, "BUCKET", bucket)        # with 3, many buckets are full
     rows = near_duplicates(documents).orderBy("doc_id").collect()
     prints = np.array([r["fingerprint"] for r in rows], np.int64).view(np.uint64)
     root = list(range(len(rows)))
@@ -177,6 +200,30 @@ def test_a_language_of_many_copies_is_learned(spark):
     assert (told["lang"] == "mu").all() and not told["rejected"].any()
 
 
+def test_two_varieties_of_a_language_have_a_centroid_each(spark):
+    """Made-up texts: one language is written in two alphabets, and a few texts are odd."""
+    alphabets = ("abcdefghij", "qrstuvwxyz")
+    texts = [[" ".join(w[1:].translate(str.maketrans("0123456789", letters)) for w in words(i, 60, 300)) for i in range(100)] for letters in alphabets]
+    rows = [(t, "mu") for own in texts for t in own] + [("klmnop " * i, "mu") for i in range(1, 5)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    nearest = [Counter(np.argmax(model.centroids @ (np.log1p(ngram_counts(t)) * model.weights)) for t in own) for own in texts]
+    assert len(model.languages) == 3 and not set(nearest[0]) & set(nearest[1])
+
+
+def test_functions_run_on_executors_without_this_package(spark, documents):
+    """What is sent to executors is loaded in a Python process that cannot import the package."""
+    model = train_language_model(documents.limit(200))
+    vocabulary = {"▁a": -1.0, "b": -2.0}
+    calls = [(model.predict, pd.Series(["un texte", None])), (simhash, "a b c", 4), (PrefixTrie(vocabulary).__missing__, "ab"),
+             (shingle_set, "a b c d", 3), (summaries, np.ones((2, 32))), (measure, "a b c")]
+    sent = cloudpickle.dumps(calls)
+    code = "import sys, pickle\nfor f, *a in pickle.load(sys.stdin.buffer): f(*a)\nassert 'stride' not in sys.modules"
+    # A folder of its own, without the search path of this process.
+    plain = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYTHONPATH": os.path.dirname(os.path.dirname(pyspark.__file__))}
+    done = subprocess.run([sys.executable, "-c", code], input=sent, env=plain, cwd=tempfile.mkdtemp(), capture_output=True)
+    assert done.returncode == 0, done.stderr.decode()
+
+
 def test_language_of_odd_rows(odd, none):
     for model in (train_language_model(odd), train_language_model(none)):
         told = {r["text"]: r["p"] for r in odd.select("text", predicted_language(F.col("text"), model).alias("p")).collect()}
@@ -246,6 +293,26 @@ def test_tokens_equal_the_tokenizer(byte_pairs):
         assert tokens.encode(text).tolist() == exact.encode(text, add_special_tokens=False).ids, repr(text[:80])
 
 
+def test_neighbours_equal_a_plain_ranking():
+    draw = np.random.default_rng(2)
+    rests = [draw.zipf(1.3, draw.integers(5, 300)).clip(max=5000).astype(np.uint16) for _ in range(400)]
+    has = np.zeros((len(rests), 1 << 16), np.int64)
+    for i, r in enumerate(rests):
+        np.add.at(has[i], r, 1)
+    docs = (has > 0).sum(axis=0)
+    weights = np.where(docs > 1, np.log1p((len(rests) - docs + 0.5) / (docs + 0.5)), 0).astype(np.float32)
+    lengths = np.array([len(r) for r in rests])
+    gains = weights * has * (packing.K1 + 1) / (has + packing.K1 * (1 - packing.B + packing.B * lengths / lengths.mean())[:, None])
+    index, unused = packing.Index(rests, weights), np.ones(len(rests), bool)
+    found = 0
+    for seed in range(0, 400, 10):
+        unused[:] = True
+        unused[seed] = False
+        exact = (gains * (has[seed] > 0)).sum(axis=1) * unused
+        found += len(set(index.neighbours(seed, unused)) & set(np.argsort(-exact)[:packing.NEIGHBOURS]))
+    assert found >= 0.99 * 40 * packing.NEIGHBOURS
+
+
 def test_packing_keeps_every_token_once(spark, odd, none, documents, byte_pairs):
     tokens = Tokens(byte_pairs)
     columns = ["doc_id", "text"]

@@ -163,6 +163,14 @@ def test_shards_are_even_runs(spark, tmp_path):
     assert [r["shard"] for r in hilbert_shards(df.limit(1), ["lang"], 24).collect()] == [0]
 
 
+def test_filters_on_texts_with_a_common_beginning_skip_shards(spark):
+    """Made-up sources: all are web addresses that begin alike."""
+    sources = [f"https://www.example.org/{name}" for name in "abcdefghijklmnop"]
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.element_at(F.array(*map(F.lit, sources)), (F.xxhash64("id") % 8 + 8).cast("int")).alias("source"))
+    shards = hilbert_shards(rows, ["source"], 24).groupBy("row.source").agg(F.count_distinct("shard").alias("shards")).collect()
+    assert len(shards) == 15 and max(r["shards"] for r in shards) <= 5
+
+
 def test_pipeline_stages_hand_on_documents(spark):
     folder = str(data_dir() / "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
