@@ -25,11 +25,8 @@ from pyspark.sql import functions as F
 from stride.llm.batches import bound_batches
 from stride.session import shared_root
 
-#: The split of texts before byte-pair merges that the vocabulary was made with.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-#: Parts of texts whose ids a task remembers: about 50 MB.
-MAX_PARTS = 200_000
+#: The split of texts before byte-pair merges that the vocabulary was made with, for texts cut at ``_LAST_SPACE``.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 
 #: Rests of documents in one shard, on average.
 SHARD = 4096
@@ -44,14 +41,23 @@ SECOND = 64
 NEIGHBOURS = 16
 
 #: Terms that more than one in so many rests of a shard have are kept as full rows of the index, which add up faster.
-FREQUENT = 8
+FREQUENT = 16
+
+#: Share of the rests in an index that is still unused when the others are taken out of it.
+KEPT = 0.8
 
 #: BM25: how soon repeats of a term stop counting, and how much length counts.
 K1, B = 1.2, 0.75
 
-#: A space after white space: texts with one are split by pattern, others at every space.
-_DOUBLE_SPACE = re.compile(r"\s ")
-_WORD_SPACE = re.compile(r"(?<=\S)(?= )")
+#: Unicode's white space; Python's own class has four more characters.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+#: White space before the last character of its run. That one belongs to what follows, so the text is cut between them,
+#: and the pattern needs no look-ahead, which would take a third more time.
+_LAST_SPACE = re.compile(f"[{_SPACE}](?=[{_SPACE}][^{_SPACE}])")
+
+#: Found much faster, and in every text that has to be cut.
+_TWO_SPACES = re.compile(r"\s\s")
 
 
 def read_byte_pairs(path: str) -> dict:
@@ -69,40 +75,29 @@ def read_byte_pairs(path: str) -> dict:
     return {"ranks": ranks, "special": special}
 
 
-class Tokens(dict):
-    """Packed ids (unsigned 16-bit) by part of a text; missing parts are encoded and remembered.
-
-    A space after a word always starts a new token, so texts are cut there
-    and the parts, which repeat often, are encoded once.
-    """
+class Tokens:
+    """Turns texts into ids (unsigned 16-bit)."""
 
     def __init__(self, vocabulary: dict) -> None:
         from tiktoken import Encoding
 
-        super().__init__()
         self.encoding = Encoding("byte pairs", pat_str=PATTERN, mergeable_ranks=vocabulary["ranks"], special_tokens={})
         self.special = vocabulary["special"]
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
-    def __missing__(self, part: str) -> bytes:
-        ids = array("H", self.encoding.encode_ordinary(part)).tobytes()
-        if len(part) <= 64:
-            if len(self) >= MAX_PARTS:
-                self.clear()
-            self[part] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> array:
         """The text's ids; strings of special tokens are those tokens."""
-        if self.marks and self.marks.search(text):
-            return np.concatenate([np.array([self.special[t]], np.uint16) if t in self.special else self.encode(t)
-                                   for t in self.marks.split(text) if t] or [np.empty(0, np.uint16)])
-        if _DOUBLE_SPACE.search(text):
-            parts = _WORD_SPACE.split(text)
-        else:
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + r for r in rest]]
-        return np.frombuffer(b"".join(map(self.__getitem__, parts)), np.uint16)
+        ids = array("H")
+        for part in self.marks.split(text) if self.marks else [text]:
+            if part in self.special:
+                ids.append(self.special[part])
+                continue
+            start = 0
+            for space in _LAST_SPACE.finditer(part) if _TWO_SPACES.search(part) else ():
+                ids += array("H", self.encoding.encode_ordinary(part[start:space.end()]))
+                start = space.end()
+            ids += array("H", self.encoding.encode_ordinary(part[start:]))
+        return ids
 
 
 def checksum(ids: np.ndarray) -> int:
@@ -117,7 +112,9 @@ def cut_documents(docs: DataFrame, vocabulary: dict, length: int, end: int) -> D
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = np.append(tokens.encode(text or ""), np.uint16(end))
+                ids = tokens.encode(text or "")
+                ids.append(end)
+                ids = np.frombuffer(ids, np.uint16)
                 for at in range(0, len(ids), length):
                     own = ids[at:at + length]
                     whole = len(own) == length
@@ -129,13 +126,20 @@ def cut_documents(docs: DataFrame, vocabulary: dict, length: int, end: int) -> D
         cut, "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 
+def terms_of(rests: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms of each rest, all in one: its number, the term, and how often it has it."""
+    numbers = np.repeat(np.arange(len(rests), dtype=np.uint64) << np.uint64(16), [len(r) for r in rests])
+    held, times = np.unique(numbers | np.concatenate(rests), return_counts=True)
+    return (held >> np.uint64(16)).astype(np.int64), (held & np.uint64(0xFFFF)).astype(np.int64), times
+
+
 def term_weights(rests: DataFrame) -> np.ndarray:
     """BM25's weight of each id, from the number of all rests that have it; 0 if only one has, which then shares it with none."""
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = np.zeros(1 << 16, np.int64)
         for frame in frames:
-            for ids in frame["ids"]:
-                seen[np.unique(np.frombuffer(ids, np.uint16))] += 1
+            if len(frame):
+                seen += np.bincount(terms_of([np.frombuffer(i, np.uint16) for i in frame["ids"]])[1], minlength=len(seen))
         terms = np.flatnonzero(seen)
         yield pd.DataFrame({"term": terms, "docs": seen[terms]})
 
@@ -243,44 +247,48 @@ class Index:
     def __init__(self, rests: list[np.ndarray], weights: np.ndarray) -> None:
         sizes = np.array([len(r) for r in rests])
         usual = K1 * (1 - B + B * sizes / max(1.0, sizes.mean()))
-        terms, owners, gains = [], [], []
-        for i, ids in enumerate(rests):
-            own, times = np.unique(ids, return_counts=True)
-            terms.append(own)
-            owners.append(np.full(len(own), i, np.int32))
-            gains.append(weights[own] * times * (K1 + 1) / (times + usual[i]))
-        term = np.concatenate(terms)
-        order = np.argsort(term, kind="stable")
-        self.owners, self.gains = np.concatenate(owners)[order], np.concatenate(gains)[order]
+        owner, term, times = terms_of(rests)
+        gains = weights[term] * (times * (K1 + 1) / (times + usual[owner]))
+        order = np.argsort(term.astype(np.uint16), kind="stable")
+        self.owners, self.gains = owner[order], gains[order]
         self.first = np.searchsorted(term[order], np.arange((1 << 16) + 1))
-        self.count = len(rests)
-        frequent = np.flatnonzero(np.diff(self.first) * FREQUENT > self.count)
+        self.queries = np.split(term, np.searchsorted(owner, np.arange(1, len(rests))))
+        self.members = np.arange(len(rests))
+        frequent = np.flatnonzero(np.diff(self.first) * FREQUENT > len(rests))
         self.row = np.full(1 << 16, -1)
         self.row[frequent] = np.arange(len(frequent))
-        self.rows = np.zeros((len(frequent), self.count), np.float32)
+        self.rows = np.zeros((len(frequent), len(rests)), np.float32)
         for row, t in zip(self.rows, frequent):
             span = slice(self.first[t], self.first[t + 1])
             row[self.owners[span]] = self.gains[span]
-        self.queries = terms
+
+    def keep(self, unused: np.ndarray) -> None:
+        """Forget the rests that are used up, so that they cost no more time. The scores of the others stay."""
+        kept = unused[self.members]
+        held = kept[self.owners]
+        self.first = np.append(0, np.cumsum(held))[self.first]
+        self.owners, self.gains = (np.cumsum(kept) - 1)[self.owners[held]], self.gains[held]
+        self.rows, self.members = np.compress(kept, self.rows, axis=1), self.members[kept]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every rest for the whole seed."""
+        """The BM25 score of each of ``members`` for the whole seed."""
         own = self.queries[seed]
         row = self.row[own]
-        spans = [slice(self.first[t], self.first[t + 1]) for t in own[row < 0].astype(int)]
+        rare = own[row < 0]
+        spans = list(map(slice, self.first[rare].tolist(), self.first[rare + 1].tolist()))
         found = self.rows[row[row >= 0]].sum(axis=0, dtype=np.float32).astype(np.float64)
         if spans:
             found += np.bincount(np.concatenate([self.owners[s] for s in spans]),
-                                 np.concatenate([self.gains[s] for s in spans]), self.count)
+                                 np.concatenate([self.gains[s] for s in spans]), len(self.members))
         return found
 
     def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
         """The unused rests that match the seed best, the best first."""
         scores = self.scores(seed)
-        scores[~unused] = 0
-        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if self.count > NEIGHBOURS else np.arange(self.count)
+        scores[~unused[self.members]] = 0
+        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
         best = best[scores[best] > 0]
-        return best[np.argsort(-scores[best], kind="stable")]
+        return self.members[best[np.argsort(-scores[best], kind="stable")]]
 
 
 def fill_sequences(rests: list[np.ndarray], weights: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -296,6 +304,8 @@ def fill_sequences(rests: list[np.ndarray], weights: np.ndarray, length: int) ->
     for seed in range(len(rests)):
         if not unused[seed]:
             continue
+        if np.count_nonzero(unused) < KEPT * len(index.members):
+            index.keep(unused)
         unused[seed] = False
         at = len(rests[seed]) - int(done[seed])
         yield seed, int(done[seed]), at, seed, 0
