@@ -36,7 +36,8 @@ def whole_vectors(rows: DataFrame, scale: int) -> DataFrame:
     """``vec_id``, ``label`` and ``vector`` (``floor(scale * x)`` of each component) of the rows that have all of them."""
     x = F.transform("embedding", lambda c: c.cast("double"))
     usable = F.forall(x, lambda c: F.coalesce(F.abs(scale * c) < float("inf"), F.lit(False)))
-    floors = F.transform(x, lambda c: F.rint(scale * c - F.pmod(scale * c, F.lit(1.0))))
+    # Doubles from 2 ** 53 on are whole, and may be beyond what floor returns.
+    floors = F.transform(x, lambda c: F.when(F.abs(scale * c) < 2.0 ** 53, F.floor(scale * c).cast("double")).otherwise(scale * c))
     return (rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull() & usable)
             .select("vec_id", "label", floors.alias("vector")))
 

@@ -78,7 +78,7 @@ def test_negatives_equal_those_of_all_pairs(spark, monkeypatch):
     rows = [(i, draw.randrange(3), [c + draw.gauss(0, 0.5) for c in draw.choice(centres)]) for i in range(300)]
     rows += [(400 + i, draw.randrange(3), rows[i][2]) for i in range(40)] + rows[:20]
     rows += [(500, None, [1.0]), (501, 1, None), (502, 1, [1.0, None]), (503, 1, [math.inf]), (504, 1, [math.nan]), (None, 1, [1.0]),
-             (505, 1, []), (506, 2, [0.5, 0.5]), (507, 0, [1e10] * 20), (508, 1, [-1e10] * 20)]
+             (505, 1, []), (506, 2, [0.5, 0.5]), (507, 0, [1e10] * 20), (508, 1, [-1e10] * 20), (510, 2, [-1e-20] * 20)]
     df = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>").withColumn("rank", F.lit("x"))
     want = plain_negatives(rows, {r[0] for r in rows if r[0] is not None and r[0] % 10 == 0})
     for block in (1 << 21, 200):        # all anchors at once, and in several blocks
