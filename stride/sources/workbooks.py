@@ -14,6 +14,8 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stride.llm.batches import bound_batches
+
 # Sheet headers of the HR workbooks and the column each one feeds.
 HR_HEADERS = {
     "ID salarié": ("employee_id", "bigint"),
@@ -58,13 +60,17 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-def _sheet_decoder():
-    """The per-partition decoder, built here so it ships by value to executors."""
+def _sheet_decoder(rows_at_once: int = 4096):
+    """The per-partition decoder, built here so it ships by value to executors.
+
+    It holds one workbook's texts and ``rows_at_once`` rows, however many files and rows there are.
+    """
     def decode(batches):
         import io
         import re
         import zipfile
         import xml.etree.ElementTree as ET
+        from itertools import islice
 
         import pandas as pd
 
@@ -95,43 +101,69 @@ def _sheet_decoder():
                 pass
             return "xl/worksheets/sheet1.xml" if "xl/worksheets/sheet1.xml" in names else None
 
+        def shared_texts(z):
+            texts = []
+            if "xl/sharedStrings.xml" in z.namelist():
+                for _, node in ET.iterparse(z.open("xl/sharedStrings.xml")):
+                    if node.tag == ns + "si":
+                        texts.append(text_of(node))
+                        node.clear()
+            return texts
+
+        def sheet_values(z, sheet, shared):
+            """Each row's number, and its values by column."""
+            for _, row in ET.iterparse(z.open(sheet)):
+                if row.tag != ns + "row":
+                    continue
+                number = int(row.get("r"))
+                values = {}
+                for cell in row.iter(ns + "c"):
+                    kind = cell.get("t")
+                    v = cell.find(ns + "v")
+                    if kind == "s" and v is not None:
+                        value = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        value = text_of(cell)
+                    else:
+                        value = v.text if v is not None else None
+                    values[column_of(cell.get("r"))] = value
+                row.clear()
+                yield number, values
+
         def rows_of(content):
-            """The header (row 1), then all other rows: number, cells, header in sheet order, whether any cell is filled."""
+            """The header (row 1), then all other rows: number, cells, header in sheet order, whether any cell is filled.
+
+            The whole sheet is read before the first row is given, since a file with an error anywhere has no rows.
+            Only its first rows are kept from that; a longer sheet is read again.
+            """
             with zipfile.ZipFile(io.BytesIO(content)) as z:
-                shared = []
-                if "xl/sharedStrings.xml" in z.namelist():
-                    shared = [text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(ns + "si")]
-                header, found = {}, []
-                for _, row in ET.iterparse(z.open(first_sheet(z))):
-                    if row.tag != ns + "row":
-                        continue
-                    number = int(row.get("r"))
-                    values = {}
-                    for cell in row.iter(ns + "c"):
-                        kind = cell.get("t")
-                        v = cell.find(ns + "v")
-                        if kind == "s" and v is not None:
-                            value = shared[int(v.text)]
-                        elif kind == "inlineStr":
-                            value = text_of(cell)
-                        else:
-                            value = v.text if v is not None else None
-                        values[column_of(cell.get("r"))] = value
-                    row.clear()
+                shared, sheet = shared_texts(z), first_sheet(z)
+                header, kept, longer = {}, [], False
+                for number, values in sheet_values(z, sheet, shared):
                     if number == 1:
                         header = {k: values[k] for k in sorted(values) if values[k]}
-                        continue
-                    found.append((number, {header[k]: v for k, v in values.items() if k in header}, any(values.values())))
-            names = list(header.values())
-            return [(1, {}, names, bool(names)), *((number, cells, names, filled) for number, cells, filled in found)]
-
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    out += [(path, *row) for row in rows_of(content)]
-                except Exception:  # whatever is wrong with a file, the others are read
-                    out.append((path, None, None, None, None))
+                    elif len(kept) < rows_at_once:
+                        kept.append((number, values))
+                    else:
+                        longer = True
+                names = list(header.values())
+                yield 1, {}, names, bool(names)
+                if longer:
+                    kept = (row for row in sheet_values(z, sheet, shared) if row[0] != 1)
+                for number, values in kept:
+                    yield number, {header[k]: v for k, v in values.items() if k in header}, names, any(values.values())
+
+        def all_files():
+            for pdf in batches:
+                for path, content in zip(pdf["path"], pdf["content"]):
+                    try:
+                        for row in rows_of(content):
+                            yield path, *row
+                    except Exception:  # whatever is wrong with a file, the others are read
+                        yield path, None, None, None, None
+
+        rows = all_files()
+        while out := list(islice(rows, rows_at_once)):
             frame = pd.DataFrame(out, columns=["path", "source_row", "cells", "header", "filled"])
             yield frame.astype({"source_row": "Int64", "filled": "boolean"})
     return decode
@@ -144,6 +176,7 @@ def read_sheet_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -
     ``source_row`` is the sheet row number (the header is row 1); ``cells``
     maps header text to cell text. Empty cells are absent from the map.
     """
+    bound_batches(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
     rows = files.mapInPandas(_sheet_decoder(), RAW_SCHEMA).where("source_row > 1")
@@ -179,6 +212,7 @@ def all_rows(files: DataFrame) -> DataFrame:
     A file's header is its row 1; a file that is no readable workbook has one
     row without a number.
     """
+    bound_batches(files.sparkSession)
     return files.select("path", "content").mapInPandas(_sheet_decoder(), RAW_SCHEMA).withColumnRenamed("path", "source_file")
 
 

@@ -12,7 +12,7 @@ import pandas as pd
 from stride.operators import history
 from stride.plans import workbooks
 from stride.session import new_work_dir
-from stride.sources.workbooks import HR_HEADERS, SPORT_HEADERS, delivery_check, sheet_rows, workbook_rows
+from stride.sources.workbooks import HR_HEADERS, SPORT_HEADERS, _sheet_decoder, delivery_check, sheet_rows, workbook_rows
 from stride.streaming.outputs import VersionedTable
 from tests.conftest import data_dir
 
@@ -46,6 +46,25 @@ def test_delivery_check_of_odd_files(spark):
         "none.xlsx": ("unreadable", *nothing), "cut.xlsx": ("unreadable", *nothing)}
 
 
+def test_long_sheets_and_many_files_are_decoded_in_parts():
+    long = workbook(["ID salarié", "BU"], *([i, "x"] for i in range(2, 100)))
+    with zipfile.ZipFile(io.BytesIO(long)) as z:
+        sheet = z.read("xl/worksheets/sheet1.xml")
+    cut = io.BytesIO()
+    with zipfile.ZipFile(cut, "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", sheet[:-40])      # breaks off in its last row
+    files = pd.DataFrame({"path": ["long", "cut", *map(str, range(20))],
+                          "content": [long, cut.getvalue(), *[workbook(["BU"], ["y"])] * 20]})
+    frames = list(_sheet_decoder(rows_at_once=10)(iter([files])))
+    assert max(map(len, frames)) == 10
+    rows = pd.concat(frames)
+    found = rows[rows["path"] == "long"]
+    assert found["source_row"].tolist() == list(range(1, 100))
+    assert found["cells"].tolist()[1:] == [{"ID salarié": str(i), "BU": "x"} for i in range(2, 100)]
+    assert rows[rows["path"] == "cut"]["source_row"].isna().tolist() == [True]
+    assert len(rows) == 99 + 1 + 2 * 20
+
+
 def test_only_hr_workbooks_are_taken_for_hr(spark):
     files = [("a.xlsx", workbook(["ID salarié", "Salaire brut"], [1, 5])), ("b.xlsx", workbook(["ID salarié", "Ville"], [2, "x"])),
              ("c.pdf", b"no workbook"), ("d.xlsx", b"no workbook")]
