@@ -8,6 +8,7 @@ cosine, and is rejected if it lies further from it than the training texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stride.llm.batches import bound_batches
+from stride.session import shared_root
 
 DIMENSIONS = 4096
 NGRAMS = (1, 2, 3)
@@ -101,17 +103,24 @@ def _cluster(rows: np.ndarray, clusters: int, rounds: int = 12, candidates: int
     return centres
 
 
+def _count_rows(packed: pd.Series) -> np.ndarray:
+    """The n-gram counts of some texts, one row each, in an order that does not depend on theirs."""
+    return np.frombuffer(b"".join(sorted(map(zlib.decompress, packed))), np.float32).reshape(-1, DIMENSIONS)
+
+
 def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int = 4000,
                          slack: float = 0.5) -> LanguageModel:
     """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter.
 
     About ``sample_rows`` texts are learned, the same number of each language,
     chosen by a hash of the text and each learned once, however many copies
-    it has; they reach the driver as n-gram counts.
+    it has. Executors cluster them, one language at a time; only the weights
+    and the centroids reach the driver.
     ``slack`` is the part of the training texts' least cosine below which a
     text is rejected. A table without labels gives a model that knows no
     language.
     """
+    shared_root(docs.sparkSession)
     bound_batches(docs.sparkSession)
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     # Only distinct texts are drawn, so copies must not lower the chance of the others.
@@ -126,23 +135,30 @@ def train_language_model(docs: DataFrame, clusters: int = 3, sample_rows: int =
     def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             counts = [ngram_counts(t) for t in frame["text"]]
-            yield pd.DataFrame({"lang": frame["lang"], "counts": [None if c is None else c.tobytes() for c in counts]})
+            yield pd.DataFrame({"lang": frame["lang"], "counts": [None if c is None else zlib.compress(c.tobytes(), 1) for c in counts]})
+
+    def spread(own: pd.DataFrame) -> pd.DataFrame:
+        texts = (_count_rows(own["counts"]) > 0).sum(axis=0)
+        return pd.DataFrame({"rows": [len(own)], "texts": [texts.astype(np.int64).tobytes()]})
 
-    rows = drawn.mapInPandas(counted, "lang string, counts binary").where("counts is not null").toPandas()
-    rows = rows.sort_values(["lang", "counts"], ignore_index=True)
-    if rows.empty:
+    learned = drawn.mapInPandas(counted, "lang string, counts binary").where("counts is not null").checkpoint()
+    found = learned.groupBy("lang").applyInPandas(spread, "rows long, texts binary").collect()
+    if not found:
         return LanguageModel([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
-    counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, DIMENSIONS)
-    weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1).astype(np.float32)
-    vectors = _unit(np.log1p(counts) * weights)
-    languages, centroids, nearest = [], [], []
-    for lang, own in rows.groupby("lang").indices.items():
-        centres = _cluster(vectors[own], clusters)
-        cosines = vectors[own] @ centres.T
-        centroids.append(centres)
-        languages += [lang] * len(centres)
-        nearest += [slack * float(cosines.max(axis=1).min())] * len(centres)
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), weights, np.array(nearest))
+    with_ngram = sum(np.frombuffer(r["texts"], np.int64) for r in found)
+    weights = (np.log((1 + sum(r["rows"] for r in found)) / (1 + with_ngram)) + 0.1).astype(np.float32)
+
+    def clustered(own: pd.DataFrame) -> pd.DataFrame:
+        vectors = _unit(np.log1p(_count_rows(own["counts"])) * weights)
+        centres = _cluster(vectors, clusters)
+        nearest = slack * float((vectors @ centres.T).max(axis=1).min())
+        return pd.DataFrame({"lang": own["lang"].iloc[0], "place": range(len(centres)), "nearest": nearest,
+                             "centre": [c.astype(np.float32).tobytes() for c in centres]})
+
+    centres = learned.groupBy("lang").applyInPandas(clustered, "lang string, place int, nearest double, centre binary").collect()
+    centres.sort(key=lambda r: (r["lang"], r["place"]))
+    return LanguageModel([r["lang"] for r in centres], np.array([np.frombuffer(r["centre"], np.float32) for r in centres]),
+                         weights, np.array([r["nearest"] for r in centres]))
 
 
 def predicted_language(text: Column, model: LanguageModel) -> Column:

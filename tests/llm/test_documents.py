@@ -18,7 +18,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from stride.llm import packing
+from stride.llm import language, packing
 from stride.llm import simhash as simhash_module
 from stride.llm.fingerprints import fingerprint_text, likeness, with_fingerprint
 from stride.llm.jaccard import shingle_set
@@ -188,6 +188,17 @@ def test_copies_of_a_text_are_learned_once(documents):
     assert once.languages == often.languages and np.array_equal(once.centroids, often.centroids)
 
 
+def test_languages_are_clustered_outside_the_calling_process(documents, monkeypatch):
+    caller, cluster = os.getpid(), language._cluster
+
+    def elsewhere(*args):
+        assert os.getpid() != caller
+        return cluster(*args)
+
+    monkeypatch.setattr(language, "_cluster", elsewhere)
+    assert train_language_model(documents.limit(200)).languages
+
+
 def test_a_language_of_many_copies_is_learned(spark):
     """Made-up texts: one language has 50 texts and 20,000 copies of another one."""
     own = {lang: [" ".join(f"{lang}{w[1:]}".translate(str.maketrans("0123456789", letters)) for w in words(i, 40, 60)) for i in range(50)]
