@@ -7,10 +7,12 @@ large sets are looked up in inverted lists of their rarest shingles instead,
 and candidates found there are compared. The size from which on that is
 cheaper is the boundary.
 
-Equal sets are one class from the start. Lists are not expanded into all
-pairs: a list's first members are compared with the others, those they are
-linked with are joined, and only members of different groups meet in later
-rounds.
+Equal sets are one class from the start. All members of a short list meet. A
+long one mostly holds edited copies of one text, which have nearly everything
+in common. So its members are described by what sets them apart from the
+list's middle, the shingles that most of them have. Those close enough to it
+are linked without a look at each other; the rest can only be linked if their
+differences overlap, and is looked up in finer lists of those.
 """
 
 from __future__ import annotations
@@ -35,12 +37,15 @@ COUNTED = (1 << 22) - 1
 #: Documents of one batch that must share a shingle for it to count as common there.
 COMMON = 4
 
-#: Pairs of entries for each entry up to which all meet in the second round, when dense groups are joined already;
-#: sixteen times as many in each later one.
-FEW_PAIRS = 64
+#: Pairs for each member of a list up to which all its members meet; longer lists are split. Splitting moves whole sets,
+#: so it takes as many more pairs as the sets have more than ``USUAL`` shingles.
+FEW_PAIRS, USUAL = 64, 128
 
-#: Members of a list that meet all others in the first round; four times as many in each later one.
-FIRST = 16
+#: Members of a list whose sets tell its middle.
+FIRST = 9
+
+#: How often lists are split before all members meet in those that are still long.
+SPLITS = 3
 
 #: Bits of the smallest and of the largest sketch.
 NARROW, WIDE = 256, 1 << 14
@@ -142,6 +147,32 @@ def rarest(shingles: np.ndarray, common: np.ndarray, count: int) -> np.ndarray:
     return rare[:count] if len(rare) >= count else shingles[np.lexsort((shingles, times))[:count]]
 
 
+def middle(sets: list[np.ndarray]) -> np.ndarray:
+    """The shingles that more than half of the sets have, sorted."""
+    found, counts = np.unique(np.concatenate(sets), return_counts=True)
+    return found[2 * counts > len(sets)]
+
+
+def differences(own: np.ndarray, centre: np.ndarray, common: np.ndarray, percent: int) -> tuple[int, int, int, np.ndarray]:
+    """How a set differs from the middle of its list: ``size``, ``excess``, ``leading`` and the differences to look up.
+
+    Two sets are linked if they differ in at most ``(100 - percent) / (100 +
+    percent)`` of their sizes' sum. Each one's ``excess`` is what its distance
+    to the middle has beyond its own share of that, times ``100 + percent``.
+    Linked sets have at least half of their excesses' sum in common among
+    their differences; if that is not above zero, they are linked for certain.
+    Of two such sets the one with less excess has a common difference among
+    its first ``leading`` ones, the other one among those returned.
+    """
+    added, lost = np.setdiff1d(own, centre, assume_unique=True), np.setdiff1d(centre, own, assume_unique=True)
+    size, whole, share = len(added) + len(lost), 100 + percent, 100 - percent
+    excess = whole * size - share * len(own)
+    largest = share * (100 * len(own) // percent)
+    least = max(-largest, excess - 2 * largest)      # of a set that this one can be linked with
+    leading, count = (size + 1 - max(1, -(-(excess + other) // (2 * whole))) for other in (excess, least))
+    return size, excess, leading, np.concatenate((rarest(added, common, count), lost))[:count]
+
+
 def subset_keys(shingles: np.ndarray, smaller: int, larger: int, percent: int) -> np.ndarray:
     """A hash of each subset that would link sets of these sizes: the sum of its shingles, without those left out."""
     left_out = len(shingles) - common_count(smaller, larger, percent)
@@ -185,6 +216,12 @@ def _entries(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> D
     return docs.select("text").mapInPandas(listed, "key long, owner long, size int, place int, smaller int")
 
 
+def _shared(entries: DataFrame) -> DataFrame:
+    """Entries of lists that several sets are in."""
+    several = entries.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low <> high").select("key")
+    return entries.join(several, "key")
+
+
 def _subset_links(shared: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between sets that share a subset; larger sets are only sure to match one of the smaller size."""
     subsets = shared.where("smaller > 0")
@@ -192,11 +229,22 @@ def _subset_links(shared: DataFrame) -> DataFrame:
     return subsets.join(first, ["key", "smaller"]).select(F.col("first.owner").alias("a"), F.col("owner").alias("b")).where("a <> b").distinct()
 
 
-def _can_match(a: str, b: str, percent: int) -> Column:
-    """Whether two entries of a list leave room for enough common shingles, this one being the first."""
-    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
-    room = F.least(F.col(f"{a}.size") - F.col(f"{a}.place"), F.col(f"{b}.size") - F.col(f"{b}.place"))
-    return room * (100 + percent) >= sizes * percent
+def _can_match(percent: int) -> Column:
+    """Whether two entries of a list leave room for enough common shingles, or differences, these being the first."""
+    room = F.least(F.col("one.size") - F.col("one.place"), F.col("other.size") - F.col("other.place"))
+    return room * (2 * (100 + percent)) >= F.col("one.excess") + F.col("other.excess")
+
+
+def _sets(owners: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The shingles (``set``) of each of the distinct ``owner`` values, from one of its texts."""
+    @F.pandas_udf("binary")
+    def set_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, words).tobytes() for t in texts], dtype=object)
+
+    wanted = owners.join(classes, "owner")
+    own = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"), "text")
+    return (own.join(wanted, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")))
+            .select("owner", "text").dropDuplicates(["owner"]).select("owner", set_of("text").alias("set")).checkpoint())
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -206,10 +254,6 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
         apart = np.array([differing_bits(x, y) for x, y in zip(a, b)], np.int64)
         return pd.Series((sizes.to_numpy() - apart) * (100 + percent) >= 2 * percent * sizes.to_numpy())
 
-    @F.pandas_udf("binary")
-    def set_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, words).tobytes() for t in texts], dtype=object)
-
     @F.pandas_udf("boolean")
     def match(a: pd.Series, b: pd.Series) -> pd.Series:
         told = []
@@ -224,52 +268,63 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
 
     likely = (pairs.join(side("a", classes, "n_shingles", "sketch"), "a").join(side("b", classes, "n_shingles", "sketch"), "b")
               .where(may_match("a_sketch", "b_sketch", F.col("a_n_shingles") + F.col("b_n_shingles"))).select("a", "b").checkpoint())
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("owner")).distinct().join(classes, "owner")
-    own = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"), "text")
-    sets = (own.join(wanted, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")))
-            .select("owner", "text").dropDuplicates(["owner"]).select("owner", set_of("text").alias("set")).checkpoint())
+    sets = _sets(likely.select(F.explode(F.array("a", "b")).alias("owner")).distinct(), classes, docs, words)
     return (likely.join(side("b", sets, "set"), "b").join(side("a", sets, "set"), "a")
             .where(match("a_set", "b_set")).select("a", "b").checkpoint())
 
 
-def _linked(shared: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _split(members: DataFrame, common: np.ndarray, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """For long lists (``key``, ``owner``): links between members close to the middle, and finer lists in which all others meet."""
+    @F.pandas_udf("binary")
+    def middle_of(sets: pd.Series) -> pd.Series:
+        return pd.Series([middle([np.frombuffer(s, np.uint64) for s in own]).tobytes() for own in sets], dtype=object)
+
+    @F.pandas_udf("size int, excess long, leading int, apart array<long>")
+    def described(sets: pd.Series, middles: pd.Series) -> pd.DataFrame:
+        rows = [differences(np.frombuffer(s, np.uint64), np.frombuffer(m, np.uint64), common, percent) for s, m in zip(sets, middles)]
+        return pd.DataFrame([(*row, apart.view(np.int64)) for *row, apart in rows], columns=["size", "excess", "leading", "apart"])
+
+    sets = _sets(members.select("owner").distinct(), classes, docs, words)
+    first = members.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("owner"))).where(F.col("turn") <= FIRST)
+    middles = first.join(sets, "owner").groupBy("key").agg(F.collect_list("set").alias("sets")).select("key", middle_of("sets").alias("middle"))
+    told = (members.join(sets, "owner").join(middles, "key").select("key", "owner", described("set", "middle").alias("told"))
+            .select("key", "owner", "told.*").checkpoint())
+    nearest = told.groupBy("key").agg(F.min(F.struct("excess", "owner")).alias("nearest"))
+    links = (told.join(nearest, "key").where("excess + nearest.excess <= 0 and owner <> nearest.owner")
+             .select(F.col("nearest.owner").alias("a"), F.col("owner").alias("b")).distinct().checkpoint())
+    finer = (told.select("key", "owner", "size", "excess", "leading", F.posexplode("apart").alias("place", "shingle"))
+             .select(F.xxhash64("key", "shingle").alias("key"), "owner", "size", "place", "excess", (F.col("place") < F.col("leading")).alias("leads")))
+    return links, _shared(finer).checkpoint()
+
+
+def _linked(shared: DataFrame, common: np.ndarray, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every set that is linked with another one (``node``), and the ``root`` of its group."""
     links = _subset_links(shared).checkpoint()
     groups = connected(links)
-    left = shared.where("smaller = 0").select("key", "owner", "size", "place")
-    first, few = FIRST, 0
-    usual = FEW_PAIRS * left.count()
-    while True:
-        named = left.join(groups, left["owner"] == groups["node"], "left").select(
-            "key", F.struct("owner", "size", "place", F.coalesce("root", "owner").alias("group")).alias("one"))
-        sizes = named.groupBy("key", "one.group").agg(F.count("*").alias("rows"))
+    lists = shared.where("smaller = 0").select("key", "owner", "size", "place", (F.col("size").cast("long") * (2 * percent)).alias("excess"),
+                                               F.lit(True).alias("leads"))
+    for splits in range(SPLITS + 1):
+        named = lists.join(groups, lists["owner"] == groups["node"], "left").select(
+            "key", "leads", F.struct("excess", "owner", "size", "place", F.coalesce("root", "owner").alias("group")).alias("one"))
         # Lists whose members are all in one group are done.
-        lists = (sizes.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum(F.col("rows") * F.col("rows")).alias("within"),
-                                          F.max(F.struct("rows", "group")).alias("most")).where("rows > most.rows")
-                 .select("key", F.col("most.group").alias("largest"), ((F.col("rows") * F.col("rows") - F.col("within")) / 2).alias("pairs"))
-                 .checkpoint())
-        pairs = lists.agg(F.sum("pairs")).first()[0]
-        if not pairs:
-            return groups
-        named = named.join(lists.select("key", "largest"), "key").checkpoint()
-        last = pairs <= few
-        if last:
-            # Members outside a list's largest group meet all those of other groups.
-            others = named.where("one.group <> largest").select("key", F.col("one").alias("other"))
-            met = named.join(others, "key").where("one.group <> other.group and (one.group = largest or one.owner < other.owner)")
-        else:
-            placed = named.withColumn("turn", F.row_number().over(Window.partitionBy("key").orderBy("one.owner")))
-            others = placed.where(F.col("turn") <= first).select("key", F.col("one").alias("other")).checkpoint()
-            met = named.join(others, "key").where("one.group <> other.group")
-            done = others.select("key", "other.owner")
-            left = named.select("key", "one.owner", "one.size", "one.place").join(done, ["key", "owner"], "left_anti")
-            first, few = 4 * first, max(usual, 16 * few)
-        found = met.where(_can_match("one", "other", percent)).select(
-            F.least("one.owner", "other.owner").alias("a"), F.greatest("one.owner", "other.owner").alias("b")).distinct()
+        mixed = (named.groupBy("key").agg(F.min("one.group").alias("low"), F.max("one.group").alias("high"), F.count_if("leads").alias("leading"),
+                                          F.greatest(F.lit(1.0), F.avg("one.size") / USUAL).alias("weight"))
+                 .where("low <> high").select("key", ((F.col("leading") > FEW_PAIRS * F.col("weight")) & F.lit(splits < SPLITS)).alias("long")))
+        named = named.join(mixed, "key").checkpoint()
+        short = named.where("not long")
+        met = (short.where("leads").select("key", "one").join(short.select("key", F.col("one").alias("other")), "key")
+               .where("one.group <> other.group and (one.excess, one.owner) < (other.excess, other.owner)").where(_can_match(percent)))
+        found = met.select(F.least("one.owner", "other.owner").alias("a"), F.greatest("one.owner", "other.owner").alias("b")).distinct()
         links = links.unionByName(_compared(found, classes, docs, words, percent))
+        members = named.where("long").select("key", "one.owner")
+        done = members.isEmpty()
+        if not done:
+            certain, lists = _split(members, common, classes, docs, words, percent)
+            links = links.unionByName(certain)
         groups = connected(links)
-        if last:
-            return groups
+        if done:
+            break
+    return groups
 
 
 def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -288,10 +343,10 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = described.where("n_shingles > 0").groupBy("owner", "n_shingles").agg(
         F.min("sketch").alias("sketch"), F.min("doc_id").alias("first_id"),
         F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("first_key")).checkpoint()
-    entries = _entries(docs, _how_common(described), words, percent).checkpoint()
-    several = entries.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low <> high").select("key")
-    shared = entries.join(several, "key").distinct().checkpoint()
-    groups = _linked(shared, classes, docs, words, percent)
+    common = _how_common(described)
+    entries = _entries(docs, common, words, percent).checkpoint()
+    shared = _shared(entries).distinct().checkpoint()
+    groups = _linked(shared, common, classes, docs, words, percent)
     named = classes.join(groups, classes["owner"] == groups["node"], "left").select(
         "owner", "first_id", F.coalesce("root", "owner").alias("root"))
     firsts = named.groupBy("root").agg(F.min("first_id").alias("component_id"))

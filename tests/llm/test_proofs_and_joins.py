@@ -145,3 +145,22 @@ def test_jaccard_groups_equal_those_of_all_pairs(spark, monkeypatch, words, perc
     got = jaccard_groups(df, words, percent).collect()
     assert set(map(tuple, got)) == plain_groups(rows, words, percent) and len(got) == len(rows)
     assert jaccard_groups(df.limit(0), words, percent).count() == 0
+
+
+def test_copies_too_far_apart_to_link_hardly_meet(spark, monkeypatch):
+    """Made-up copies of one text, most with so many edits that they are linked with none of the others, and two such copies edited again."""
+    draw, pairs = random.Random(8), []
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(text: list[str], edits: int) -> list[str]:
+        places = set(draw.sample(range(len(text)), edits))
+        return [f"x{draw.randrange(10 ** 9)}" if i in places else word for i, word in enumerate(text)]
+
+    texts = [edited(base, draw.choice((1, 3, 3, 3, 4))) for _ in range(400)]
+    texts += [edited(text, 1) for text in texts[:2] for _ in range(3)]
+    compared = jaccard._compared
+    monkeypatch.setattr(jaccard, "_compared", lambda found, *rest: pairs.append(found.count()) or compared(found, *rest))
+    rows = list(enumerate(map(" ".join, texts)))
+    got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert set(map(tuple, got)) == plain_groups(rows, 3, 90)
+    assert sum(pairs) < 3 * len(rows)
