overlapping_documents: move only the texts and list entries that are needed

Symptom: Finding groups of overlapping documents wrote 6 times its input as shuffle data, and more for each GB as the input grew.
Evidence: Each comparison step sent all texts through a shuffle to pick a few percent of them. List entries were moved twice to find the lists with several sets, and again in each step to count their members.
Fix: A bit table of limited size drops unwanted texts where they are read. Lists are found and counted by windows over one shuffle, and entries that cannot lead to a link no longer start a pair.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 763 -> 718 s, shuffle 3.61 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 357 -> 268 MB; at 6 GB of input CPU 5879 -> 4739 s, shuffle 71.34 -> 14.25 GB, spill 0.00 -> 0.00 GB, read 54.37 -> 54.37 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 407 -> 537 MB; with hot keys, at 0.6 GB of input CPU 933 -> 768 s, shuffle 2.48 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 204 -> 157 MB.

@@ -50,6 +50,10 @@ SPLITS = 3
 #: Bits of the smallest and of the largest sketch.
 NARROW, WIDE = 256, 1 << 14
 
+#: Most rows, of 64 bits each, in the table of wanted texts that every executor gets. It stays small at any size of the corpus;
+#: from some ten million wanted texts on, more and more others pass it too.
+MARK_ROWS = 1 << 18
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -216,17 +220,39 @@ def _entries(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> D
     return docs.select("text").mapInPandas(listed, "key long, owner long, size int, place int, smaller int")
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Entries of lists that several sets are in."""
-    several = entries.groupBy("key").agg(F.min("owner").alias("low"), F.max("owner").alias("high")).where("low <> high").select("key")
-    return entries.join(several, "key")
+def _in_several(entries: DataFrame, column: str) -> DataFrame:
+    """Entries of lists in which ``column`` has several values."""
+    own = Window.partitionBy("key")
+    return (entries.select("*", F.min(column).over(own).alias("low"), F.max(column).over(own).alias("high"))
+            .where("low <> high").drop("low", "high"))
 
 
-def _subset_links(shared: DataFrame) -> DataFrame:
+def _subset_links(entries: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) between sets that share a subset; larger sets are only sure to match one of the smaller size."""
-    subsets = shared.where("smaller > 0")
-    first = subsets.groupBy("key", "smaller").agg(F.min(F.struct("size", "owner")).alias("first")).where("first.size = smaller")
-    return subsets.join(first, ["key", "smaller"]).select(F.col("first.owner").alias("a"), F.col("owner").alias("b")).where("a <> b").distinct()
+    first = F.min(F.struct("size", "owner")).over(Window.partitionBy("key", "smaller"))
+    return (entries.where("smaller > 0").select("owner", "smaller", first.alias("first")).where("first.size = smaller")
+            .select(F.col("first.owner").alias("a"), F.col("owner").alias("b")).where("a <> b").distinct())
+
+
+def _first_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """The lists of shingles that several sets are in. Small sets have met by their subsets, so they count as one ``group``."""
+    group = F.when(F.col("size") < size_boundary(percent), F.lit(0).cast("long")).otherwise(F.col("owner"))
+    return (_in_several(entries.where("smaller = 0").select("key", "owner", "size", "place"), "owner").distinct()
+            .select("*", group.alias("group"), (F.col("size").cast("long") * (2 * percent)).alias("excess"), F.lit(True).alias("leads")))
+
+
+def _open_lists(lists: DataFrame, split: bool, percent: int) -> DataFrame:
+    """Lists in which sets are left to link: ``key``, the entry as ``one``, if it ``leads``, and if the list is ``long`` enough to ``split``.
+
+    Members are in several groups. Of two linked sets the one with less
+    excess leads: its entry leaves room enough for a set of the same excess.
+    """
+    own = Window.partitionBy("key")
+    leads = F.col("leads") & ((F.col("size") - F.col("place")) * (100 + percent) >= F.col("excess"))
+    weight = F.greatest(F.lit(1.0), F.avg("size").over(own) / USUAL)
+    long = F.lit(split) & (F.count_if("leads").over(own) > FEW_PAIRS * weight)
+    return (_in_several(lists, "group").select("*", leads.alias("first"), F.max(leads).over(own).alias("open"), long.alias("long")).where("open")
+            .select("key", F.struct("excess", "owner", "size", "place", "group").alias("one"), F.col("first").alias("leads"), "long"))
 
 
 def _can_match(percent: int) -> Column:
@@ -235,16 +261,27 @@ def _can_match(percent: int) -> Column:
     return room * (2 * (100 + percent)) >= F.col("one.excess") + F.col("other.excess")
 
 
+def _marked(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``row_key``, a hash, is not ``wanted``.
+
+    Each wanted hash sets one bit of a table of limited size. So texts that
+    nobody asks for are dropped where they are read, before they are moved.
+    """
+    place, bit = F.shiftrightunsigned("row_key", 6).bitwiseAND(F.lit(MARK_ROWS - 1)), F.col("row_key").bitwiseAND(F.lit(63)).cast("int")
+    marks = wanted.groupBy(place.alias("place")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    return rows.withColumn("place", place).join(F.broadcast(marks), "place").where(F.getbit("marks", bit) == 1).select(rows.columns)
+
+
 def _sets(owners: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The shingles (``set``) of each of the distinct ``owner`` values, from one of its texts."""
     @F.pandas_udf("binary")
     def set_of(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(t, words).tobytes() for t in texts], dtype=object)
 
-    wanted = owners.join(classes, "owner")
-    own = docs.select(F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"), "text")
-    return (own.join(wanted, F.col("own_id").eqNullSafe(F.col("first_id")) & (F.col("own_key") == F.col("first_key")))
-            .select("owner", "text").dropDuplicates(["owner"]).select("owner", set_of("text").alias("set")).checkpoint())
+    wanted = owners.join(classes, "owner").select("owner", F.xxhash64("first_id", "first_key").alias("row_key")).checkpoint()
+    own = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("row_key"), "text")
+    return (_marked(own, wanted).join(wanted, "row_key").dropDuplicates(["row_key"])
+            .select("owner", set_of("text").alias("set")).checkpoint())
 
 
 def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -294,23 +331,15 @@ def _split(members: DataFrame, common: np.ndarray, classes: DataFrame, docs: Dat
              .select(F.col("nearest.owner").alias("a"), F.col("owner").alias("b")).distinct().checkpoint())
     finer = (told.select("key", "owner", "size", "excess", "leading", F.posexplode("apart").alias("place", "shingle"))
              .select(F.xxhash64("key", "shingle").alias("key"), "owner", "size", "place", "excess", (F.col("place") < F.col("leading")).alias("leads")))
-    return links, _shared(finer).checkpoint()
+    return links, _in_several(finer, "owner").checkpoint()
 
 
-def _linked(shared: DataFrame, common: np.ndarray, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _linked(entries: DataFrame, common: np.ndarray, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Every set that is linked with another one (``node``), and the ``root`` of its group."""
-    links = _subset_links(shared).checkpoint()
-    groups = connected(links)
-    lists = shared.where("smaller = 0").select("key", "owner", "size", "place", (F.col("size").cast("long") * (2 * percent)).alias("excess"),
-                                               F.lit(True).alias("leads"))
+    links = _subset_links(entries).checkpoint()
+    lists = _first_lists(entries, percent)
     for splits in range(SPLITS + 1):
-        named = lists.join(groups, lists["owner"] == groups["node"], "left").select(
-            "key", "leads", F.struct("excess", "owner", "size", "place", F.coalesce("root", "owner").alias("group")).alias("one"))
-        # Lists whose members are all in one group are done.
-        mixed = (named.groupBy("key").agg(F.min("one.group").alias("low"), F.max("one.group").alias("high"), F.count_if("leads").alias("leading"),
-                                          F.greatest(F.lit(1.0), F.avg("one.size") / USUAL).alias("weight"))
-                 .where("low <> high").select("key", ((F.col("leading") > FEW_PAIRS * F.col("weight")) & F.lit(splits < SPLITS)).alias("long")))
-        named = named.join(mixed, "key").checkpoint()
+        named = _open_lists(lists, splits < SPLITS, percent).checkpoint()
         short = named.where("not long")
         met = (short.where("leads").select("key", "one").join(short.select("key", F.col("one").alias("other")), "key")
                .where("one.group <> other.group and (one.excess, one.owner) < (other.excess, other.owner)").where(_can_match(percent)))
@@ -319,11 +348,12 @@ def _linked(shared: DataFrame, common: np.ndarray, classes: DataFrame, docs: Dat
         members = named.where("long").select("key", "one.owner")
         done = members.isEmpty()
         if not done:
-            certain, lists = _split(members, common, classes, docs, words, percent)
+            certain, finer = _split(members, common, classes, docs, words, percent)
             links = links.unionByName(certain)
         groups = connected(links)
         if done:
             break
+        lists = finer.join(groups, finer["owner"] == groups["node"], "left").select(finer["*"], F.coalesce("root", "owner").alias("group"))
     return groups
 
 
@@ -345,8 +375,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         F.coalesce(F.min_by("text_key", "doc_id"), F.min("text_key")).alias("first_key")).checkpoint()
     common = _how_common(described)
     entries = _entries(docs, common, words, percent).checkpoint()
-    shared = _shared(entries).distinct().checkpoint()
-    groups = _linked(shared, common, classes, docs, words, percent)
+    groups = _linked(entries, common, classes, docs, words, percent)
     named = classes.join(groups, classes["owner"] == groups["node"], "left").select(
         "owner", "first_id", F.coalesce("root", "owner").alias("root"))
     firsts = named.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -164,3 +164,23 @@ def test_copies_too_far_apart_to_link_hardly_meet(spark, monkeypatch):
     got = jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
     assert set(map(tuple, got)) == plain_groups(rows, 3, 90)
     assert sum(pairs) < 3 * len(rows)
+
+
+def test_unwanted_texts_stay_where_they_are_read(spark, monkeypatch):
+    """Every wanted row is kept, also when the table of marks is full; with room in it, hardly any other row is."""
+    rows = spark.range(20000).select(F.xxhash64("id").alias("row_key"), F.col("id").cast("string").alias("text"))
+    wanted = rows.where("text % 100 = 0").select("row_key")
+    for most, limit in ((1 << 18, 210), (1, 20000)):
+        monkeypatch.setattr(jaccard, "MARK_ROWS", most)
+        kept = {r["text"] for r in jaccard._marked(rows, wanted).collect()}
+        assert {str(i) for i in range(0, 20000, 100)} <= kept and len(kept) <= limit
+
+
+def test_lists_are_moved_once(spark):
+    """Made-up entries, one listed twice: sets that are alone in a list are dropped, and one shuffle does it all."""
+    rows = [(1, 10, 40, 0, 0), (1, 11, 40, 1, 0), (1, 11, 40, 1, 0), (2, 10, 40, 1, 0), (2, 10, 40, 1, 0), (3, 10, 40, 4, 0), (3, 11, 40, 4, 0)]
+    entries = spark.createDataFrame(rows, "key long, owner long, size int, place int, smaller int")
+    lists = jaccard._open_lists(jaccard._first_lists(entries, 90), True, 90)
+    assert sorted((r["key"], r["one"]["owner"], r["leads"], r["long"]) for r in lists.collect()) == [(1, 10, True, False), (1, 11, True, False)]
+    plan = lists._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
