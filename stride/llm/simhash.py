near_duplicate_groups: compare the pairs of all small buckets at once

Symptom: Comparing fingerprints took 14 of the 102 task seconds over 0.51 GB of documents, though few buckets hold near-duplicates.
Evidence: Every bucket of three or more fingerprints was searched on its own, with about 0.1 ms of overhead for each member, and most of these meet by chance. Such buckets get fuller as documents are added.
Fix: All pairs of buckets with up to 64 members are compared together, a batch at a time. Only buckets with several near pairs, and larger ones, are still searched one by one.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 439 -> 389 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 4986 -> 1805 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 246 -> 39 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 314 -> 338 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -28,6 +28,9 @@ SEED = 42
 #: Fingerprints that one task compares with each other at once; fuller buckets are dealt over several tasks.
 BUCKET = 4096
 
+#: Fingerprints of a bucket up to which all its pairs are compared in one go with those of other buckets.
+FEW = 64
+
 
 def simhash(text: str | None, words: int) -> int:
     """The 64-bit SimHash of a text's shingles, as a signed number.
@@ -153,6 +156,32 @@ def spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[int, int
                 yield from ((int(one), int(x)) for x in found)
 
 
+def bucket_links(buckets: np.ndarray, values: np.ndarray, distance: int) -> np.ndarray:
+    """Links (two columns) that join the fingerprints of each bucket as all near pairs in it do; rows are sorted by bucket.
+
+    Most buckets hold a few fingerprints that are not alike. So each row of a
+    small bucket is compared with the next one, then with the one after that,
+    for all buckets at once. Only those with several near pairs, and large
+    ones, are then looked at one by one.
+    """
+    _, starts, sizes = np.unique(buckets, return_index=True, return_counts=True)
+    own = np.repeat(np.arange(len(starts)), sizes)
+    ends = (starts + sizes)[own]
+    rows = np.flatnonzero(sizes[own] <= FEW)
+    found, apart = [np.empty((0, 2), np.int64)], 1
+    while len(rows := rows[rows + apart < ends[rows]]):
+        close = rows[near(values[rows], values[rows + apart], distance)]
+        found.append(np.stack((close, close + apart), axis=1))
+        apart += 1
+    pairs = np.concatenate(found)
+    count = np.bincount(own[pairs[:, 0]], minlength=len(starts))
+    links = [values[pairs[count[own[pairs[:, 0]]] == 1]]]
+    for bucket in np.flatnonzero((count > 1) | (sizes > FEW)):
+        at = starts[bucket]
+        links.append(np.array(list(spanning_links(np.unique(values[at:at + sizes[bucket]]), distance)), np.uint64).reshape(-1, 2))
+    return np.concatenate(links)
+
+
 def linked_fingerprints(classes: DataFrame, distance: int) -> DataFrame:
     """Pairs (``a``, ``b``) of the distinct ``fingerprint`` values that connect all those within ``distance`` bits."""
     shared_root(classes.sparkSession)
@@ -183,18 +212,7 @@ def linked_fingerprints(classes: DataFrame, distance: int) -> DataFrame:
         yield links(rest)
 
     def links(rows: np.ndarray) -> pd.DataFrame:
-        edges = np.flatnonzero(np.diff(rows[:, 0])) + 1
-        starts, ends = np.concatenate(([0], edges)), np.concatenate((edges, [len(rows)]))
-        values = np.ascontiguousarray(rows[:, 1]).view(np.uint64)
-        pairs = ends - starts == 2
-        x, y = values[starts[pairs]], values[starts[pairs] + 1]
-        close = near(x, y, distance)
-        found = [np.stack((x[close], y[close]), axis=1).astype(np.uint64)]
-        for a, b in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
-            own = list(spanning_links(np.unique(values[a:b]), distance))
-            if own:
-                found.append(np.array(own, np.uint64))
-        both = np.concatenate(found).view(np.int64)
+        both = bucket_links(rows[:, 0], np.ascontiguousarray(rows[:, 1]).view(np.uint64), distance).view(np.int64)
         return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
     return spread.mapInPandas(compare, "a long, b long").where("a <> b").distinct()

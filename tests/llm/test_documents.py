@@ -153,6 +153,22 @@ def test_links_within_a_dense_group_connect_it():
     assert near <= {x for link in links for x in link} and len(links) < len(values)
 
 
+def test_buckets_without_several_near_pairs_are_compared_at_once(monkeypatch):
+    """Made-up fingerprints: buckets of chance company, some with one or several near ones, a repeated one, and a large bucket."""
+    draw, rows = np.random.default_rng(9), []
+    for bucket in range(400):
+        own = draw.integers(0, 1 << 63, 200 if bucket == 7 else 1 + bucket % 6, dtype=np.uint64)
+        near = [own[0] ^ np.uint64(1 << k) for k in range({0: 1, 1: 3}.get(bucket % 20, 0))]
+        rows += [(bucket, v) for v in [*own, *near, *own[:bucket % 50 == 3]]]
+    buckets, values = np.array([b for b, _ in rows]), np.array([v for _, v in rows], np.uint64)
+    looked_at = []
+    monkeypatch.setattr(simhash_module, "spanning_links", lambda values, distance: looked_at.append(1) or spanning_links(values, distance))
+    found = {frozenset(link) for link in simhash_module.bucket_links(buckets, values, 4).tolist() if link[0] != link[1]}
+    want = {frozenset(link) for b in range(400) for link in spanning_links(np.unique(values[buckets == b]), 4)}
+    assert found == want and len(want) > 60 and len(looked_at) < 40
+    assert simhash_module.bucket_links(buckets[:0], values[:0], 4).shape == (0, 2)
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     assert simhash(None, 4) == simhash("", 4) == 0 and simhash("A b", 4) == simhash("a  b\n", 4)
     groups = near_duplicates(odd).collect()
