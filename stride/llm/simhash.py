near_duplicate_groups: hash shingles without a Python step for each

Symptom: Fingerprinting took 81 of the 94 task seconds over 0.51 GB of documents.
Evidence: Each shingle was cut out of the text by computed positions and hashed in a Python loop, about 0.5 microseconds apiece. The same hashes from Spark's own array functions took three times as long as the joining and hashing do now.
Fix: Shingles are joined from the word list, hashed and counted by built-in iterators, in blocks of 16,384. The same function serves the removal of near-duplicates in the pipeline.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 439 -> 389 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 4986 -> 1805 s, shuffle 1.77 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 246 -> 39 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 314 -> 338 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -13,6 +13,7 @@ the full comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -42,18 +43,13 @@ def simhash(text: str | None, words: int) -> int:
     found = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return 0
-    line = b" ".join(found)
-    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
-    last = max(0, len(found) - words)
-    spans = zip(starts[:last + 1].tolist(), ends[min(words, len(found)) - 1:].tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(line[a:b], SEED) for a, b in spans), np.uint64, last + 1)
-    ones = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 1 << 16):
-        bits = np.unpackbits(hashes[at:at + (1 << 16)].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+    shingles = map(b" ".join, zip(*(islice(found, k, None) for k in range(min(words, len(found))))))
+    ones, count = np.zeros(64, np.int64), 0
+    while digests := b"".join(map(xxhash.xxh64_digest, islice(shingles, 1 << 14), repeat(SEED))):
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         ones += bits.sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
+        count += len(bits)
+    return int(np.packbits(2 * ones > count).view(">i8")[0])
 
 
 def fingerprint(text: Column, words: int) -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyspark
 import pytest
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
@@ -139,6 +140,23 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(documents, monkeypatch,
     assert [r["component_id"] for r in rows] == [rows[find(i)]["doc_id"] for i in range(len(rows))]
 
 
+def test_fingerprints_count_bits_of_all_shingles_in_little_memory():
+    """Made-up texts, the last one longer than what is hashed at once."""
+    def plain(text: str, size: int) -> int:
+        found = text.encode("utf-8", "surrogatepass").lower().split()
+        prints = [xxhash.xxh64_intdigest(b" ".join(found[i:i + size]), 42) for i in range(max(1, len(found) - size + 1))]
+        value = sum(1 << bit for bit in range(64) if 2 * sum(p >> bit & 1 for p in prints) > len(prints))
+        return value - (1 << 64 if value >> 63 else 0)
+
+    long = " ".join(words(12, 70_000))
+    for text in ("One", "one Two", "a b c", "a b c d", "Ä É a\x00b  c\r\nd e", "\ud800 x y z w", "same " * 50, long):
+        assert simhash(text, 4) == plain(text, 4)
+    tracemalloc.start()
+    simhash(long, 4)
+    assert tracemalloc.get_traced_memory()[1] < 150 * 70_000
+    tracemalloc.stop()
+
+
 def test_links_within_a_dense_group_connect_it():
     draw = np.random.default_rng(5)
     centre = draw.integers(0, 1 << 63, dtype=np.uint64)
